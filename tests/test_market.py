@@ -1,0 +1,19 @@
+from __future__ import annotations
+
+import pytest
+
+from innsight.plans import market
+from innsight.plans.reference_sql import reference_sql
+from tests.conftest import assert_matches_sql
+
+CASES = [
+    ("property_count", market.property_count),
+    ("market_kpis", market.market_kpis),
+    ("market_kpis_local", market.market_kpis_local),
+    ("us_market_kpis", market.us_market_kpis),
+]
+
+
+@pytest.mark.parametrize("name,fn", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, sf_dir, duck, name, fn):
+    assert_matches_sql(fn(spark, sf_dir), duck, reference_sql(name))
