@@ -85,6 +85,7 @@ def with_geography(props: DataFrame) -> DataFrame:
 
 COHORT_COLUMNS = (
     "property_id", "country", "region", "segment", "hotel_class", "city", "state_code", "state_name",
+    "floor_area",
 )
 
 

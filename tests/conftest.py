@@ -44,15 +44,36 @@ def sf_dir() -> str:
     return scale_dir("0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf_dir):
+def duck_over(folder: str):
+    """A DuckDB connection with one view per source table of ``folder``."""
     con = duckdb.connect()
     for name in TABLE_NAMES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(sf_dir, name)}')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(folder, name)}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf_dir):
+    con = duck_over(sf_dir)
     yield con
     con.close()
 
 
+@pytest.fixture(scope="session")
+def duck_at():
+    """DuckDB connections per scale factor, opened on first use."""
+    opened: dict[str, duckdb.DuckDBPyConnection] = {}
+
+    def get(sf: str):
+        if sf not in opened:
+            opened[sf] = duck_over(scale_dir(sf))
+        return opened[sf]
+
+    yield get
+    for con in opened.values():
+        con.close()
+
+
 def _norm(v):
     if v is None:
         return None
