@@ -223,9 +223,9 @@ def annual_scorecard(
     the total row ('Global') is always kept."""
     report = REPORTS[dimension](spark, source, scope)
     member = F.when(F.col("is_total"), F.lit(TOTAL_MEMBER)).otherwise(F.col(dimension))
-    keep = F.col("is_total")
+    keep = F.lit(True)
     if selected:
-        keep = keep | F.col(dimension).isin(list(selected))
+        keep = F.col("is_total") | F.col(dimension).isin(list(selected))
     long = report.where(keep).select(
         member.alias("member"),
         "year",

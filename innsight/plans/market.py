@@ -254,3 +254,24 @@ def booking_pickup(spark: SparkSession, source: str | Tables, scope: Scope | Non
     scope = resolve(scope)
     t = open_tables(spark, source)
     return booking_pickup_rows(t.properties, t.reservations, scope)
+
+
+def trend_year_pivot(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
+    """Day-of-year by year grid of the smoothed daily RevPAR, one column per scope year."""
+    scope = resolve(scope)
+    daily = daily_trends(spark, source, scope)
+    grid = daily.groupBy("day_of_year").pivot("year", list(scope.years)).agg(F.avg("revpar"))
+    return grid.select("day_of_year", *[F.col(str(y)).alias(f"revpar_{y}") for y in scope.years])
+
+
+def otb_pace_pivot(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
+    """Days-ahead grid of smoothed on-the-books occupancy, this year beside last year."""
+    trends = otb_trends(spark, source, scope)
+
+    def occupancy_of(label: str) -> Column:
+        return F.max(F.when(F.col("year_label") == F.lit(label), F.col("occupancy")))
+
+    return trends.groupBy("days_ahead").agg(
+        occupancy_of(THIS_YEAR_LABEL).alias("occupancy_this_year"),
+        occupancy_of(LAST_YEAR_LABEL).alias("occupancy_last_year"),
+    )
