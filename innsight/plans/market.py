@@ -159,13 +159,16 @@ def otb_growth(spark: SparkSession, source: str | Tables, scope: Scope | None =
     return _comparison(row, status, ("ly", "ty"), [snap.alias("snap_date")])
 
 
-def daily_trend_rows(t: Tables, scope: Scope, dims: tuple[str, ...] = ()) -> DataFrame:
+def daily_trend_rows(t: Tables, scope: Scope, dims: tuple[str, ...] = (), where: Column | None = None) -> DataFrame:
     """Per date (and ``dims``): property_count and metrics, suppressed, smoothed within the year.
 
     Room facts hold one row per property and night, so a day's row count is its property count
-    and no distinct aggregation is needed.
+    and no distinct aggregation is needed.  ``where`` narrows the cohort further.
     """
-    cohort_df = cohort(t.properties, scope).select("property_id", *dims)
+    cohort_df = cohort(t.properties, scope)
+    if where is not None:
+        cohort_df = cohort_df.where(where)
+    cohort_df = cohort_df.select("property_id", *dims)
     rows = room_rows(t.room_days, scope, scope.start, scope.end).join(cohort_df, "property_id")
     is_open = F.col("rooms_occupied") > 0
     rev = F.col(revenue_column(scope))
