@@ -1,6 +1,6 @@
 """DuckDB SQL that states independently what an analysis returns for the default scope.
 
-Each ``<name>.sql`` beside the analysis modules is a plain SQL statement over views named after the
+Each ``<name>.sql`` beside the module that computes it is a plain SQL statement over views named after the
 source tables.  Lookup tables are spliced in from :mod:`innsight.functions.lookups` where the SQL
 writes ``@REGION_MAP@`` (country, region), ``@STATE_MAP@`` (state_code, state_name) or
 ``@DEPARTMENT_MAP@`` (category, department), so both sides use the same vocabularies.
@@ -12,7 +12,8 @@ from pathlib import Path
 
 from innsight.functions import lookups as L
 
-SQL_DIR = Path(__file__).resolve().parent
+PACKAGE_DIR = Path(__file__).resolve().parent.parent
+SQL_DIRS = (PACKAGE_DIR / "plans", PACKAGE_DIR / "sources")
 
 
 def _values(mapping: dict[str, str]) -> str:
@@ -29,12 +30,20 @@ PLACEHOLDERS = {
 }
 
 
+def _path(name: str) -> Path:
+    for folder in SQL_DIRS:
+        candidate = folder / f"{name}.sql"
+        if candidate.exists():
+            return candidate
+    raise KeyError(f"no reference SQL for {name}")
+
+
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted({p.stem for folder in SQL_DIRS for p in folder.glob("*.sql")})
 
 
 def reference_sql(name: str) -> str:
-    text = (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
+    text = _path(name).read_text(encoding="utf-8")
     for marker, values in PLACEHOLDERS.items():
         text = text.replace(marker, values)
     return text
