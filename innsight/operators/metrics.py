@@ -46,14 +46,9 @@ def metric_columns(rev: str = "_rev", occ: str = "_occ", avail: str = "_avail")
     }
 
 
-def with_room_metrics(df: DataFrame, scale: Column | None = None) -> DataFrame:
-    """Replace the raw sums by adr, revpar and occupancy.  ``scale`` multiplies the money ratios
-    (used to convert EUR totals into a local currency)."""
-    cols = metric_columns()
-    if scale is not None:
-        cols["adr"] = cols["adr"] * scale
-        cols["revpar"] = cols["revpar"] * scale
-    return df.withColumns(cols).drop(*SUMS)
+def with_room_metrics(df: DataFrame) -> DataFrame:
+    """Replace the raw sums by adr, revpar and occupancy."""
+    return df.withColumns(metric_columns()).drop(*SUMS)
 
 
 def per_property_sums(rows: DataFrame, keys: Sequence[str | Column], revenue: str | Column) -> DataFrame:
@@ -74,6 +69,18 @@ def room_metrics_by(rows: DataFrame, keys: Sequence[str], revenue: str | Column)
     return with_room_metrics(roll_up(per_property_sums(rows, keys, revenue), keys))
 
 
+def one_row(*frames: DataFrame) -> DataFrame:
+    """Combine one-row frames with distinct columns into a single row.
+
+    The frames are stacked (each column is NULL in the other frames) and reduced by ``max``, so
+    every input is computed once and no join is planned.
+    """
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
+
+
 def suppress(df: DataFrame, k: int, count_col: str = "property_count") -> DataFrame:
     """Drop groups with fewer than ``k`` properties."""
     return df.where(F.col(count_col) >= F.lit(k))

@@ -81,11 +81,12 @@ def benchmark(
         .groupBy(period)
         .agg(F.count(F.lit(1)).alias("property_count"), *M.merge_sums(prefix))
     )
-    scale = None
     if scope.local:
+        # EUR totals are converted by scaling the summed revenue once (one rate lookup).
         selected = cohort(t.properties, scope, anchor, **(member_filters or {})).select("property_id")
-        scale = fx.selected_rate(rows.join(selected, "property_id", "left_semi"), t.fx_rates)
-    totals = M.with_room_metrics(totals, scale).withColumns(
+        rate = fx.selected_rate(rows.join(selected, "property_id", "left_semi"), t.fx_rates)
+        totals = totals.withColumn("_rev", F.col("_rev").cast("double") * rate)
+    totals = M.with_room_metrics(totals).withColumns(
         {d: F.lit(v).cast("string") for d, v in total_values.items()}
     )
     parts.append(totals.withColumn("is_total", F.lit(True)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.functions import lookups as L
+from innsight.operators import metrics as M
 from innsight.operators import reservations as R
 from innsight.operators.cohort import cohort
 from innsight.plans.market import live_reservation_counts
@@ -48,8 +49,10 @@ def online_checkin_split(spark: SparkSession, source: str | Tables, scope: Scope
     scope = resolve(scope)
     t = open_tables(spark, source)
     live = live_reservation_counts(t, scope, members(cohort(t.properties, scope)))
-    total = F.coalesce(live.select("reservations").scalar(), F.lit(0))
-    row = _online_checkins(t, scope).select(F.col("reservations").alias("_yes"), total.alias("_all"))
+    row = M.one_row(
+        _online_checkins(t, scope).select(F.col("reservations").alias("_yes")),
+        live.select(F.coalesce(F.col("reservations"), F.lit(0)).alias("_all")),
+    )
     row = row.where(F.col("_all") > 0)
     items = F.array(
         F.struct(F.lit(OCI_YES).alias("status"), F.col("_yes").alias("reservations")),

@@ -47,11 +47,11 @@ def kpi_row(t: Tables, scope: Scope) -> DataFrame:
     cohort_df = members(cohort(t.properties, scope))
     counts = live_reservation_counts(t, scope, cohort_df)
     rooms = M.with_room_metrics(room_totals(t, scope, cohort_df))
-    metrics = rooms.select(F.struct(*METRICS).alias("m")).scalar()
-    return counts.select(
+    row = M.one_row(counts, rooms)
+    return row.select(
         F.coalesce(F.col("reservations"), F.lit(0)).cast("bigint").alias("reservations"),
-        F.col("enterprises").cast("bigint").alias("enterprises"),
-        *[F.coalesce(metrics[m], F.lit(0.0)).alias(m) for m in METRICS],
+        F.coalesce(F.col("enterprises"), F.lit(0)).cast("bigint").alias("enterprises"),
+        *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in METRICS],
     )
 
 
@@ -127,14 +127,20 @@ def ytd_growth(spark: SparkSession, source: str | Tables, scope: Scope | None =
     return _comparison(row, status, ("prior", "current"), lead)
 
 
-def latest_snapshot(otb: DataFrame) -> Column:
-    """Latest snapshot date of the whole, unfiltered table, as a scalar subquery."""
-    return otb.agg(F.max("snapshot_date")).scalar()
+def latest_snapshot(otb: DataFrame) -> date | None:
+    """Latest snapshot date of the whole, unfiltered table.
+
+    It is looked up once, while the plan is built, so that the two snapshot dates reach the
+    Parquet scan as literals: row groups (or partitions, if the table is partitioned by snapshot)
+    of every other snapshot are skipped instead of read and filtered.  The lookup reads only the
+    snapshot_date column.
+    """
+    return otb.agg(F.max("snapshot_date")).first()[0]
 
 
 def otb_rows(t: Tables, scope: Scope, anchor: date) -> tuple[DataFrame, Column]:
     """Forward nights of the latest snapshot and of the one a year earlier, labelled by period."""
-    snap = latest_snapshot(t.otb_snapshots)
+    snap = F.lit(latest_snapshot(t.otb_snapshots)).cast("date")
     year_ago = F.add_months(snap, -12)
     ahead = F.datediff("stay_date", "snapshot_date")
     rows = t.otb_snapshots.where(
