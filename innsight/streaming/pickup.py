@@ -78,7 +78,8 @@ def run_pickup_stream(
     max_files_per_trigger: int = 1,
     max_batches: int | None = None,
 ) -> DataFrame:
-    """Process every reservation file available under ``landing_dir`` and return the result.
+    """Process every reservation file available under ``landing_dir`` (at any folder depth) and
+    return the result.
 
     ``out_dir`` holds the checkpoint, the partial table and the result table; running again with
     the same ``out_dir`` resumes from the checkpoint.  ``max_batches`` stops the job early (after
@@ -86,7 +87,11 @@ def run_pickup_stream(
     """
     scope = resolve(scope)
     active = properties.where(active_test()).select("property_id")
-    reader = spark.readStream.schema(SCHEMAS["reservations"]).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = (
+        spark.readStream.schema(SCHEMAS["reservations"])
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("recursiveFileLookup", "true")
+    )
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     stream = pickup_rows(reader.parquet(landing_dir), scope)
