@@ -73,6 +73,9 @@ def scope_test(
 
 
 def with_geography(props: DataFrame) -> DataFrame:
+    """Add region, state_code and state_name (no-op when they are already there)."""
+    if "region" in props.columns:
+        return props
     code = C.state_code_of(F.col("address_json"))
     return props.withColumns(
         {

@@ -38,7 +38,7 @@ def summary_rows(t: Tables, scope: Scope, dims: tuple[str, ...] = ()) -> DataFra
     rows = t.booking_summary.where(
         R.in_window("arrival_at", scope.start, scope.end) & (F.col("state") != F.lit(CANCELED_SUMMARY_STATE))
     )
-    return rows.join(cohort(t.properties, scope).select("property_id", *dims), "property_id")
+    return rows.join(cohort(t.geography, scope).select("property_id", *dims), "property_id")
 
 
 def distribution(rows: DataFrame, metric: str, dims: tuple[str, ...] = ()) -> DataFrame:
@@ -78,7 +78,7 @@ def group_size_distribution(spark: SparkSession, source: str | Tables, scope: Sc
 
 
 def live_in_cohort(t: Tables, scope: Scope, dims: tuple[str, ...] = ()) -> DataFrame:
-    return R.live(t.reservations, scope).join(cohort(t.properties, scope).select("property_id", *dims), "property_id")
+    return R.live(t.reservations, scope).join(cohort(t.geography, scope).select("property_id", *dims), "property_id")
 
 
 def _channel_counts(t: Tables, scope: Scope, scheme: str) -> DataFrame:
@@ -120,7 +120,7 @@ def yearly_reservations(t: Tables, scope: Scope, date_col: str, keep: tuple[str,
         cond = cond & R.not_cancelled()
     res = t.reservations.where(cond).select("reservation_id", "property_id", date_col, *keep)
     res = R.distinct_reservations(res).withColumn("year", F.year(date_col).cast("int"))
-    members = yearly_cohort(t.properties, scope).select("year", "property_id")
+    members = yearly_cohort(t.geography, scope).select("year", "property_id")
     return res.join(members, ["property_id", "year"])
 
 
@@ -176,7 +176,7 @@ def charged_payments(t: Tables, scope: Scope) -> DataFrame:
     rows = t.transactions.where(
         (F.col("state") == F.lit(CHARGED)) & R.in_window("created_at", scope.start, scope.end)
     )
-    return rows.join(cohort(t.properties, scope).select("property_id"), "property_id", "left_semi")
+    return rows.join(cohort(t.geography, scope).select("property_id"), "property_id", "left_semi")
 
 
 def payment_type_mix(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:

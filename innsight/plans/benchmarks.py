@@ -63,7 +63,7 @@ def benchmark(
 
     parts = []
     if with_members:
-        member_cohort = cohort(t.properties, scope, anchor, **(member_filters or {}))
+        member_cohort = cohort(t.geography, scope, anchor, **(member_filters or {}))
         if member_where is not None:
             member_cohort = member_cohort.where(member_where)
         members = (
@@ -74,7 +74,7 @@ def benchmark(
         members = M.suppress(M.with_room_metrics(members), scope.min_properties)
         parts.append(members.withColumn("is_total", F.lit(False)))
 
-    total_cohort = cohort(t.properties, scope, anchor, **(total_filters or {})).select("property_id")
+    total_cohort = cohort(t.geography, scope, anchor, **(total_filters or {})).select("property_id")
     prefix = "_eur" if total_rev != member_rev else ""
     totals = (
         per_property.join(total_cohort, "property_id")
@@ -83,7 +83,7 @@ def benchmark(
     )
     if scope.local:
         # EUR totals are converted by scaling the summed revenue once (one rate lookup).
-        selected = cohort(t.properties, scope, anchor, **(member_filters or {})).select("property_id")
+        selected = cohort(t.geography, scope, anchor, **(member_filters or {})).select("property_id")
         rate = fx.selected_rate(rows.join(selected, "property_id", "left_semi"), t.fx_rates)
         totals = totals.withColumn("_rev", F.col("_rev").cast("double") * rate)
     totals = M.with_room_metrics(totals).withColumns(

@@ -121,7 +121,7 @@ def channel_adr(spark: SparkSession, source: str | Tables, scope: Scope | None =
     res = t.reservations.where(R.not_cancelled() & R.not_deleted()).select(
         "reservation_id", "property_id", "attributes_key", "arrival_at", "departure_at"
     )
-    res = res.join(cohort(t.properties, scope).select("property_id"), "property_id", "left_semi")
+    res = res.join(cohort(t.geography, scope).select("property_id"), "property_id", "left_semi")
     res = R.attach_channels(R.distinct_reservations(res), t.reservation_attributes, how="inner")
     res = res.where(F.col("two_way").isNotNull()).withColumnRenamed("two_way", "channel")
     per_night = (
@@ -157,7 +157,7 @@ def channel_behaviour(spark: SparkSession, source: str | Tables, scope: Scope |
         {"year": F.year("created_date").cast("int"), "channel": C.channel_of(F.col("origin"), F.col("sub_origin"), "two_way")}
     )
     rows = rows.where(F.col("channel").isNotNull()).join(
-        yearly_cohort(t.properties, scope).select("year", "property_id"), ["property_id", "year"]
+        yearly_cohort(t.geography, scope).select("year", "property_id"), ["property_id", "year"]
     )
     w = F.col("reservation_count")
 

@@ -20,7 +20,7 @@ def cohort_members(spark: SparkSession, source: str | Tables, scope: Scope | Non
     """Cohort properties at the scope's cohort anchor (the window start unless given)."""
     scope = resolve(scope)
     t = open_tables(spark, source)
-    return CO.cohort(t.properties, scope).select(
+    return CO.cohort(t.geography, scope).select(
         "property_id", "country", "region", "segment", "hotel_class"
     )
 
@@ -29,7 +29,7 @@ def yearly_cohort_members(spark: SparkSession, source: str | Tables, scope: Scop
     """For each year, the properties in the cohort anchored on 1 January of that year."""
     scope = resolve(scope)
     t = open_tables(spark, source)
-    return CO.yearly_cohort(t.properties, scope).select(F.col("year").cast("int"), "property_id")
+    return CO.yearly_cohort(t.geography, scope).select(F.col("year").cast("int"), "property_id")
 
 
 def property_geography(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
@@ -96,7 +96,7 @@ def filter_values(props: DataFrame) -> DataFrame:
 def filter_options(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Values a user can pick per dimension, with their display order."""
     t = open_tables(spark, source)
-    values = filter_values(t.properties)
+    values = filter_values(t.geography)
     ranked = values.withColumn(
         "sort_order", F.row_number().over(Window.partitionBy("dimension").orderBy("value")).cast("int")
     )
@@ -111,7 +111,7 @@ def export_metadata(spark: SparkSession, source: str | Tables, scope: Scope | No
     """Header record of a batch export: dates, window, filter lists and cohort size."""
     scope = resolve(scope)
     t = open_tables(spark, source)
-    values = filter_values(t.properties)
+    values = filter_values(t.geography)
 
     def joined(dimension: str):
         return F.array_join(

@@ -27,7 +27,7 @@ def _online_checkins(t: Tables, scope: Scope) -> DataFrame:
     rows = t.reservations.where(
         R.in_window("online_checkin_finished_at", scope.start, scope.end) & R.not_deleted()
     ).select("reservation_id", "property_id")
-    rows = rows.join(members(cohort(t.properties, scope)), "property_id", "left_semi")
+    rows = rows.join(members(cohort(t.geography, scope)), "property_id", "left_semi")
     return rows.agg(F.count_distinct("reservation_id").alias("reservations"))
 
 
@@ -48,7 +48,7 @@ def online_checkin_split(spark: SparkSession, source: str | Tables, scope: Scope
     """
     scope = resolve(scope)
     t = open_tables(spark, source)
-    live = live_reservation_counts(t, scope, members(cohort(t.properties, scope)))
+    live = live_reservation_counts(t, scope, members(cohort(t.geography, scope)))
     row = M.one_row(
         _online_checkins(t, scope).select(F.col("reservations").alias("_yes")),
         live.select(F.coalesce(F.col("reservations"), F.lit(0)).alias("_all")),
@@ -67,7 +67,7 @@ def onsite_checkin_methods(spark: SparkSession, source: str | Tables, scope: Sco
     scope = resolve(scope)
     t = open_tables(spark, source)
     rows = t.checkin_days.where(R.in_date_window("checkin_date", scope.start, scope.end))
-    rows = rows.join(members(cohort(t.properties, scope)), "property_id", "left_semi")
+    rows = rows.join(members(cohort(t.geography, scope)), "property_id", "left_semi")
     sums = rows.agg(
         F.coalesce(F.sum(F.col("n_kiosk") + F.col("n_third_party_kiosk")), F.lit(0)).alias("_kiosk"),
         F.coalesce(F.sum("n_front_desk"), F.lit(0)).alias("_desk"),

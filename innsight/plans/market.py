@@ -22,7 +22,7 @@ def property_count(spark: SparkSession, source: str | Tables, scope: Scope | Non
     """Number of cohort properties at the window start; the gate for showing KPIs."""
     scope = resolve(scope)
     t = open_tables(spark, source)
-    return cohort(t.properties, scope).agg(F.count_distinct("property_id").alias("property_count"))
+    return cohort(t.geography, scope).agg(F.count_distinct("property_id").alias("property_count"))
 
 
 def live_reservation_counts(t: Tables, scope: Scope, cohort_df: DataFrame, dims: tuple[str, ...] = ()) -> DataFrame:
@@ -44,7 +44,7 @@ def room_totals(t: Tables, scope: Scope, cohort_df: DataFrame, dims: tuple[str,
 
 
 def kpi_row(t: Tables, scope: Scope) -> DataFrame:
-    cohort_df = members(cohort(t.properties, scope))
+    cohort_df = members(cohort(t.geography, scope))
     counts = live_reservation_counts(t, scope, cohort_df)
     rooms = M.with_room_metrics(room_totals(t, scope, cohort_df))
     row = M.one_row(counts, rooms)
@@ -118,7 +118,7 @@ def ytd_growth(spark: SparkSession, source: str | Tables, scope: Scope | None =
     t = open_tables(spark, source)
     cur = scope.as_of.year
     years = (cur - 1, cur)
-    cohort_df = members(cohort(t.properties, scope, scope.benchmark_anchor))
+    cohort_df = members(cohort(t.geography, scope, scope.benchmark_anchor))
     rows = ytd_rows(t.room_days, scope, years).join(cohort_df, "property_id", "left_semi")
     per_year = M.room_metrics_by(rows.withColumn("year", F.year("stay_date")), ["year"], revenue_column(scope))
     aggs, status = _two_period_row(per_year, "year", years, ("prior", "current"), scope.min_properties)
@@ -147,7 +147,7 @@ def otb_rows(t: Tables, scope: Scope, anchor: date) -> tuple[DataFrame, Column]:
         ((F.col("snapshot_date") == snap) | (F.col("snapshot_date") == year_ago))
         & ahead.between(0, scope.otb_days)
         & currency_test(scope)
-    ).join(members(cohort(t.properties, scope, anchor)), "property_id", "left_semi")
+    ).join(members(cohort(t.geography, scope, anchor)), "property_id", "left_semi")
     rows = rows.withColumns(
         {"_this_year": F.col("snapshot_date") == snap, "days_ahead": ahead.cast("int")}
     )
@@ -171,7 +171,7 @@ def daily_trend_rows(t: Tables, scope: Scope, dims: tuple[str, ...] = (), where:
     Room facts hold one row per property and night, so a day's row count is its property count
     and no distinct aggregation is needed.  ``where`` narrows the cohort further.
     """
-    cohort_df = cohort(t.properties, scope)
+    cohort_df = cohort(t.geography, scope)
     if where is not None:
         cohort_df = cohort_df.where(where)
     cohort_df = cohort_df.select("property_id", *dims)

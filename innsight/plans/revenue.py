@@ -25,7 +25,7 @@ def operating_revenue(t: Tables, scope: Scope, dims: tuple[str, ...] = ()) -> Da
         & F.col("revenue_type").isNotNull()
         & ~F.col("revenue_type").isin(list(L.NON_OPERATING_REVENUE_TYPES))
     )
-    return rows.join(cohort(t.properties, scope).select("property_id", *dims), "property_id")
+    return rows.join(cohort(t.geography, scope).select("property_id", *dims), "property_id")
 
 
 def _net_column(scope: Scope) -> str:
@@ -146,7 +146,7 @@ def revenue_per_sqm(spark: SparkSession, source: str | Tables, scope: Scope | No
 
 def _upsell_channel_rows(t: Tables, scope: Scope) -> DataFrame:
     rows = t.upsell_channels.where(in_date_window("checkin_date", scope.start, scope.end))
-    return rows.join(cohort(t.properties, scope).select("property_id"), "property_id", "left_semi")
+    return rows.join(cohort(t.geography, scope).select("property_id"), "property_id", "left_semi")
 
 
 def _rows_of_channels(row: DataFrame, value_cols: dict[str, str], value_name: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -180,7 +180,7 @@ def upsell_by_channel(spark: SparkSession, source: str | Tables, scope: Scope |
 
 def _local_rate(t: Tables, scope: Scope) -> Column:
     rows = room_rows(t.room_days, scope, scope.start, scope.end).join(
-        cohort(t.properties, scope).select("property_id"), "property_id", "left_semi"
+        cohort(t.geography, scope).select("property_id"), "property_id", "left_semi"
     )
     return fx.selected_rate(rows, t.fx_rates)
 
@@ -209,7 +209,7 @@ def upsell_categories(t: Tables, scope: Scope, scale: Column) -> DataFrame:
         in_date_window("checkin_date", scope.start, scope.end)
         & F.col("category").isNotNull()
         & ~F.col("category").isin(list(L.NON_UPSELL_CATEGORIES))
-    ).join(cohort(t.properties, scope).select("property_id"), "property_id", "left_semi")
+    ).join(cohort(t.geography, scope).select("property_id"), "property_id", "left_semi")
     grouped = rows.groupBy("category").agg(
         F.sum("upsells").cast("bigint").alias("upsells"), F.sum("gross_base").cast("double").alias("_value")
     )

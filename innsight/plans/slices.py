@@ -22,7 +22,7 @@ from innsight.sources.tables import Tables, open_tables
 
 
 def _segment_list(t: Tables) -> DataFrame:
-    return filter_values(t.properties).where(F.col("dimension") == F.lit("segment")).select(
+    return filter_values(t.geography).where(F.col("dimension") == F.lit("segment")).select(
         F.col("value").alias("segment")
     )
 
@@ -31,7 +31,7 @@ def kpis_by_segment(spark: SparkSession, source: str | Tables, scope: Scope | No
     """The headline figures for every commercial segment; zeros where a segment has no activity."""
     scope = resolve(scope).replace(segments=())
     t = open_tables(spark, source)
-    cohort_df = cohort(t.properties, scope).select("property_id", "segment")
+    cohort_df = cohort(t.geography, scope).select("property_id", "segment")
     counts = live_reservation_counts(t, scope, cohort_df, ("segment",))
     rooms = M.with_room_metrics(room_totals(t, scope, cohort_df, ("segment",)))
     out = _segment_list(t).join(counts, "segment", "left").join(rooms, "segment", "left")
