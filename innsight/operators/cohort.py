@@ -10,6 +10,7 @@ and Spark broadcasts them when its size estimate allows; otherwise it falls back
 from __future__ import annotations
 
 from datetime import date
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +41,19 @@ def tenure_test(anchor: Column, go_live_days: int) -> Column:
     )
 
 
+@lru_cache(maxsize=None)
 def active_test() -> Column:
     """Not deleted and subscribed; no tenure test."""
     return (F.col("is_deleted") == F.lit(False)) & (F.col("subscription_state") == F.lit("Enabled"))
 
 
+@lru_cache(maxsize=256)
+def tenure_at(anchor: date, go_live_days: int) -> Column:
+    """:func:`tenure_test` at a fixed day, built once per day and buffer."""
+    return tenure_test(F.lit(anchor), go_live_days)
+
+
+@lru_cache(maxsize=256)
 def scope_test(
     scope: Scope,
     *,
@@ -98,12 +107,8 @@ def cohort(props: DataFrame, scope: Scope, anchor: date | None = None, **filters
     Keyword switches (``segments``, ``countries``, ``regions``, ``states``, ``cities``) turn single
     scope filters off, e.g. for benchmark totals that ignore geography.
     """
-    day = F.lit(anchor or scope.anchor)
-    return (
-        with_geography(props)
-        .where(tenure_test(day, scope.go_live_days) & scope_test(scope, **filters))
-        .select(*COHORT_COLUMNS)
-    )
+    test = tenure_at(anchor or scope.anchor, scope.go_live_days) & scope_test(scope, **filters)
+    return with_geography(props).where(test).select(*COHORT_COLUMNS)
 
 
 def yearly_cohort(props: DataFrame, scope: Scope, years: tuple[int, ...] | None = None, **filters: bool) -> DataFrame:

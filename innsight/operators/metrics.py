@@ -14,6 +14,7 @@ of running a distinct aggregate.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,27 +24,45 @@ from innsight.functions.columns import ratio
 SUMS = ("_rev", "_occ", "_avail")
 
 
-def room_sums(revenue: str | Column, prefix: str = "") -> list[Column]:
-    """The three sums over nights with rooms_occupied > 0."""
+# Column expressions are immutable, so the ones that depend only on names are built once per
+# process and reused by every plan (each construction is a round trip to the JVM).
+
+
+@lru_cache(maxsize=None)
+def _room_sums(revenue: str, prefix: str) -> tuple[Column, ...]:
     is_open = F.col("rooms_occupied") > F.lit(0)
-    rev = F.col(revenue) if isinstance(revenue, str) else revenue
-    return [
-        F.sum(F.when(is_open, rev)).alias(prefix + "_rev"),
+    return (
+        F.sum(F.when(is_open, F.col(revenue))).alias(prefix + "_rev"),
         F.sum(F.when(is_open, F.col("rooms_occupied"))).alias(prefix + "_occ"),
         F.sum(F.when(is_open, F.col("rooms_available"))).alias(prefix + "_avail"),
-    ]
+    )
+
+
+def room_sums(revenue: str, prefix: str = "") -> list[Column]:
+    """The three sums over nights with rooms_occupied > 0, revenue read from column ``revenue``."""
+    return list(_room_sums(revenue, prefix))
+
+
+@lru_cache(maxsize=None)
+def _merge_sums(prefix: str) -> tuple[Column, ...]:
+    return tuple(F.sum(prefix + s).alias(s) for s in SUMS)
 
 
 def merge_sums(prefix: str = "") -> list[Column]:
-    return [F.sum(prefix + s).alias(s) for s in SUMS]
+    return list(_merge_sums(prefix))
+
+
+@lru_cache(maxsize=None)
+def _metric_columns(rev: str, occ: str, avail: str) -> tuple[tuple[str, Column], ...]:
+    return (
+        ("adr", ratio(F.col(rev), F.col(occ))),
+        ("revpar", ratio(F.col(rev), F.col(avail))),
+        ("occupancy", F.lit(100.0) * ratio(F.col(occ), F.col(avail))),
+    )
 
 
 def metric_columns(rev: str = "_rev", occ: str = "_occ", avail: str = "_avail") -> dict[str, Column]:
-    return {
-        "adr": ratio(F.col(rev), F.col(occ)),
-        "revpar": ratio(F.col(rev), F.col(avail)),
-        "occupancy": F.lit(100.0) * ratio(F.col(occ), F.col(avail)),
-    }
+    return dict(_metric_columns(rev, occ, avail))
 
 
 def with_room_metrics(df: DataFrame) -> DataFrame:
@@ -51,7 +70,7 @@ def with_room_metrics(df: DataFrame) -> DataFrame:
     return df.withColumns(metric_columns()).drop(*SUMS)
 
 
-def per_property_sums(rows: DataFrame, keys: Sequence[str | Column], revenue: str | Column) -> DataFrame:
+def per_property_sums(rows: DataFrame, keys: Sequence[str | Column], revenue: str) -> DataFrame:
     """First aggregation level: room sums per keys and property."""
     return rows.groupBy(*keys, "property_id").agg(*room_sums(revenue))
 
@@ -63,7 +82,7 @@ def roll_up(per_property: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def room_metrics_by(rows: DataFrame, keys: Sequence[str], revenue: str | Column) -> DataFrame:
+def room_metrics_by(rows: DataFrame, keys: Sequence[str], revenue: str) -> DataFrame:
     """property_count and room metrics per keys (property_count counts every property with a row,
     closed nights included)."""
     return with_room_metrics(roll_up(per_property_sums(rows, keys, revenue), keys))

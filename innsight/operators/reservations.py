@@ -7,6 +7,7 @@ filters can run before de-duplication and counts use distinct reservation ids.
 from __future__ import annotations
 
 from datetime import date
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from innsight.functions import lookups as L
 from innsight.scope import Scope
 
 
+@lru_cache(maxsize=1024)
 def at_midnight(d: date) -> Column:
     """A date as a zone-free timestamp literal, for comparisons the Parquet scan can push down."""
     return F.lit(d).cast("timestamp_ntz")
 
 
+@lru_cache(maxsize=1024)
 def in_window(col: str, start: date | None, end: date | None) -> Column:
     """``start <= col < end`` for a date or zone-free timestamp column (open ends allowed)."""
     cond = F.lit(True)
@@ -31,6 +34,7 @@ def in_window(col: str, start: date | None, end: date | None) -> Column:
     return cond
 
 
+@lru_cache(maxsize=1024)
 def in_date_window(col: str, start: date | None, end: date | None) -> Column:
     cond = F.lit(True)
     if start is not None:
@@ -40,10 +44,12 @@ def in_date_window(col: str, start: date | None, end: date | None) -> Column:
     return cond
 
 
+@lru_cache(maxsize=1024)
 def not_deleted() -> Column:
     return F.col("is_deleted") == F.lit(False)
 
 
+@lru_cache(maxsize=1024)
 def not_cancelled() -> Column:
     return F.col("state_code") != F.lit(L.STATE_CANCELLED)
 
@@ -58,14 +64,16 @@ def distinct_reservations(res: DataFrame) -> DataFrame:
     return res.dropDuplicates(["reservation_id"])
 
 
+@lru_cache(maxsize=None)
+def _channel_columns() -> tuple[tuple[str, Column], ...]:
+    return tuple((s, C.channel_of(F.col("origin"), F.col("sub_origin"), s)) for s in L.CHANNEL_SCHEMES)
+
+
 def attach_channels(res: DataFrame, attrs: DataFrame, how: str = "left") -> DataFrame:
     """Add origin, sub_origin and the three channel columns.  The attribute table is a fixed
     lookup of a dozen rows, so it is broadcast."""
     a = F.broadcast(attrs.select("attributes_key", "origin", "sub_origin"))
-    joined = res.join(a, "attributes_key", how)
-    return joined.withColumns(
-        {s: C.channel_of(F.col("origin"), F.col("sub_origin"), s) for s in L.CHANNEL_SCHEMES}
-    )
+    return res.join(a, "attributes_key", how).withColumns(dict(_channel_columns()))
 
 
 def reservation_channels(res: DataFrame, attrs: DataFrame) -> DataFrame:

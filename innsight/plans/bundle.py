@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,20 +77,28 @@ def export_bundle(
     out_dir: str,
     scope: Scope | None = None,
     datasets: dict[str, Report] | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Write every dataset under ``out_dir/json/<name>`` and ``out_dir/csv/<name>`` and return the
     manifest, which is also written to ``out_dir/manifest``.  A dataset that fails is recorded as
-    'failed' and the others still run; each rerun replaces the dataset folders whole."""
+    'failed' and the others still run; each rerun replaces the dataset folders whole.
+
+    The datasets are independent Spark jobs with small outputs; up to ``parallelism`` of them are
+    submitted at once so the cluster is not left idle between them.
+    """
     scope = resolve(scope)
     t = open_tables(spark, source)
-    rows = []
-    for name, report in (datasets or EXPORT_DATASETS).items():
+    chosen = datasets or EXPORT_DATASETS
+
+    def write_one(name: str) -> tuple[str, int | None, str]:
         try:
-            df = report(spark, t, scope)
-            n = sinks.export(spark, df, f"{out_dir}/json/{name}", f"{out_dir}/csv/{name}")
-            rows.append((name, n, "ok"))
+            df = chosen[name](spark, t, scope)
+            return name, sinks.export(spark, df, f"{out_dir}/json/{name}", f"{out_dir}/csv/{name}"), "ok"
         except Exception:
-            rows.append((name, None, "failed"))
+            return name, None, "failed"
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(write_one, chosen))
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     sinks.write_json(manifest.coalesce(1), f"{out_dir}/manifest")
     sinks.write_csv(manifest.coalesce(1), f"{out_dir}/manifest_csv")

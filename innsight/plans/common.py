@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ def revenue_column(scope: Scope, base: str = "revenue_base", local: str = "reven
     return local if scope.uses_native_revenue else base
 
 
+@lru_cache(maxsize=256)
 def currency_test(scope: Scope) -> Column:
     """United States reports count only facts kept in dollars."""
     if scope.us:

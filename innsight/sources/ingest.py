@@ -10,6 +10,8 @@ gives the same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,28 +42,45 @@ def read_checked(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def curate_table(spark: SparkSession, folder: str, name: str, out_dir: str) -> tuple[int, int, int, int]:
-    """Curate one table; returns (read, quarantined, removed, written)."""
+    """Curate one table; returns (read, quarantined, removed, written).
+
+    Counts come from the Parquet footers of the source and of the two written outputs, so the
+    table is scanned only by the two writes.
+    """
     raw = read_checked(spark, folder, name)
     key = SCHEMAS[name].fields[0].name
-    counts = raw.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(key).isNull()).alias("q")).first()
-    raw.where(F.col(key).isNull()).write.mode("overwrite").parquet(table_path(f"{out_dir}/quarantine", name))
+    quarantine_path = table_path(f"{out_dir}/quarantine", name)
+    raw.where(F.col(key).isNull()).write.mode("overwrite").parquet(quarantine_path)
     kept = raw.where(F.col(key).isNotNull())
     if name in DEDUPLICATED:
         kept = kept.dropDuplicates()
     curated_path = table_path(f"{out_dir}/curated", name)
     kept.write.mode("overwrite").parquet(curated_path)
-    written = spark.read.parquet(curated_path).count()
-    read, quarantined = int(counts["n"]), int(counts["q"])
+    read = spark.read.parquet(table_path(folder, name)).count()
+    quarantined = spark.read.schema(SCHEMAS[name]).parquet(quarantine_path).count()
+    written = spark.read.schema(SCHEMAS[name]).parquet(curated_path).count()
     return read, quarantined, read - quarantined - written, written
 
 
-def curate(spark: SparkSession, folder: str, out_dir: str, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
+def curate(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    tables: tuple[str, ...] = TABLE_NAMES,
+    parallelism: int = 4,
+) -> DataFrame:
     """Curate every table of ``folder`` into ``out_dir``; one report row per table.
 
-    The curated tables land in ``out_dir/curated`` with the same layout as the source folder, so
-    ``Tables(spark, out_dir + '/curated')`` reads them back.
+    Every table is checked against its schema before anything is written, so a mismatch fails the
+    job without partial output.  Tables are then curated as independent jobs, up to
+    ``parallelism`` at a time.  The curated tables land in ``out_dir/curated`` with the same layout
+    as the source folder, so ``Tables(spark, out_dir + '/curated')`` reads them back.
     """
-    rows = [(name, *curate_table(spark, folder, name, out_dir)) for name in tables]
+    for name in tables:
+        read_checked(spark, folder, name)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counts = list(pool.map(lambda name: curate_table(spark, folder, name, out_dir), tables))
+    rows = [(name, *c) for name, c in zip(tables, counts)]
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     report.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/ingest_report.parquet")
     return spark.read.parquet(f"{out_dir}/ingest_report.parquet")
