@@ -33,21 +33,34 @@ def _bucket_value(metric: str) -> Column:
     return col
 
 
-def summary_rows(t: Tables, scope: Scope, dims: tuple[str, ...] = ()) -> DataFrame:
-    """Weighted booking groups of cohort properties arriving in the window, not cancelled."""
-    rows = t.booking_summary.where(
+def summary_rows(t: Tables, scope: Scope) -> DataFrame:
+    """Weighted booking groups arriving in the window that are not cancelled (any property)."""
+    return t.booking_summary.where(
         R.in_window("arrival_at", scope.start, scope.end) & (F.col("state") != F.lit(CANCELED_SUMMARY_STATE))
     )
-    return rows.join(cohort(t.geography, scope).select("property_id", *dims), "property_id")
 
 
-def distribution(rows: DataFrame, metric: str, dims: tuple[str, ...] = ()) -> DataFrame:
+def in_cohort(per_property: DataFrame, t: Tables, scope: Scope, dims: tuple[str, ...] = ()) -> DataFrame:
+    """Join facts already aggregated per property to the cohort, adding its ``dims``.
+
+    Every analysis aggregates per property (map-side combined) before this join, so the join sees
+    one row per property and group, whatever the cohort's size or its largest property's share.
+    """
+    return per_property.join(cohort(t.geography, scope).select("property_id", *dims), "property_id")
+
+
+def distribution(t: Tables, scope: Scope, metric: str, dims: tuple[str, ...] = ()) -> DataFrame:
     buckets = DISTRIBUTIONS[metric][1]
-    labelled = rows.select(*dims, C.bucket_of(_bucket_value(metric), buckets).alias("bucket"), "reservation_count")
-    grouped = (
+    labelled = summary_rows(t, scope).select(
+        "property_id", C.bucket_of(_bucket_value(metric), buckets).alias("bucket"), "reservation_count"
+    )
+    per_property = (
         labelled.where(F.col("bucket").isNotNull())
-        .groupBy(*dims, "bucket")
-        .agg(F.sum("reservation_count").cast("bigint").alias("reservations"))
+        .groupBy("property_id", "bucket")
+        .agg(F.sum("reservation_count").alias("_w"))
+    )
+    grouped = in_cohort(per_property, t, scope, dims).groupBy(*dims, "bucket").agg(
+        F.sum("_w").cast("bigint").alias("reservations")
     )
     return grouped.select(
         *dims,
@@ -59,7 +72,7 @@ def distribution(rows: DataFrame, metric: str, dims: tuple[str, ...] = ()) -> Da
 
 
 def _distribution(spark: SparkSession, source: str | Tables, scope: Scope | None, metric: str) -> DataFrame:
-    return distribution(summary_rows(open_tables(spark, source), resolve(scope)), metric)
+    return distribution(open_tables(spark, source), resolve(scope), metric)
 
 
 def lead_time_distribution(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
@@ -77,18 +90,18 @@ def group_size_distribution(spark: SparkSession, source: str | Tables, scope: Sc
     return _distribution(spark, source, scope, "group_size")
 
 
-def live_in_cohort(t: Tables, scope: Scope, dims: tuple[str, ...] = ()) -> DataFrame:
-    return R.live(t.reservations, scope).join(cohort(t.geography, scope).select("property_id", *dims), "property_id")
+def live_reservations(t: Tables, scope: Scope) -> DataFrame:
+    """Live reservations of the window at any property (cohort applied after aggregation)."""
+    return R.live(t.reservations, scope)
 
 
 def _channel_counts(t: Tables, scope: Scope, scheme: str) -> DataFrame:
-    res = live_in_cohort(t, scope).select("reservation_id", "attributes_key")
-    labelled = R.attach_channels(res, t.reservation_attributes, how="inner")
-    return (
-        labelled.where(F.col(scheme).isNotNull())
-        .groupBy(F.col(scheme).alias("channel"))
-        .agg(F.count_distinct("reservation_id").alias("reservations"))
+    res = live_reservations(t, scope).select("reservation_id", "property_id", "attributes_key")
+    labelled = R.attach_channels(res, t.reservation_attributes, how="inner").where(F.col(scheme).isNotNull())
+    per_property = labelled.groupBy("property_id", F.col(scheme).alias("channel")).agg(
+        F.count_distinct("reservation_id").alias("_n")
     )
+    return in_cohort(per_property, t, scope).groupBy("channel").agg(F.sum("_n").cast("bigint").alias("reservations"))
 
 
 def channel_mix(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
@@ -112,16 +125,21 @@ def years_window(years: tuple[int, ...]) -> tuple[date, date]:
 
 
 def yearly_reservations(t: Tables, scope: Scope, date_col: str, keep: tuple[str, ...], cancelled: bool) -> DataFrame:
-    """Distinct non-deleted reservations whose ``date_col`` year is listed, at properties of the
-    cohort anchored on 1 January of that year.  ``cancelled=False`` drops cancellations."""
+    """Distinct non-deleted reservations whose ``date_col`` year is listed, with that year.
+    ``cancelled=False`` drops cancellations.  Callers aggregate per (year, property) and then
+    join :func:`in_yearly_cohort`."""
     lo, hi = years_window(scope.years)
     cond = R.not_deleted() & R.in_window(date_col, lo, hi)
     if not cancelled:
         cond = cond & R.not_cancelled()
     res = t.reservations.where(cond).select("reservation_id", "property_id", date_col, *keep)
-    res = R.distinct_reservations(res).withColumn("year", F.year(date_col).cast("int"))
+    return R.distinct_reservations(res).withColumn("year", F.year(date_col).cast("int"))
+
+
+def in_yearly_cohort(per_property: DataFrame, t: Tables, scope: Scope) -> DataFrame:
+    """Keep (year, property) aggregates of properties in the cohort of 1 January of that year."""
     members = yearly_cohort(t.geography, scope).select("year", "property_id")
-    return res.join(members, ["property_id", "year"])
+    return per_property.join(members, ["property_id", "year"])
 
 
 def behaviour_annual(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
@@ -129,11 +147,18 @@ def behaviour_annual(spark: SparkSession, source: str | Tables, scope: Scope | N
     scope = resolve(scope)
     t = open_tables(spark, source)
     res = yearly_reservations(t, scope, "arrival_at", ("departure_at", "created_at", "guests"), cancelled=False)
-    per_year = res.groupBy("year").agg(
-        F.count_distinct("property_id").alias("property_count"),
-        F.avg(C.days_between(F.col("departure_at"), F.col("arrival_at"))).alias("avg_los"),
-        F.avg("guests").alias("avg_group_size"),
-        F.avg(C.days_between(F.col("arrival_at"), F.col("created_at"))).alias("avg_lead_time"),
+    per_property = res.groupBy("year", "property_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(C.days_between(F.col("departure_at"), F.col("arrival_at"))).alias("_los"),
+        F.sum("guests").alias("_guests"),
+        F.count("guests").alias("_guest_rows"),
+        F.sum(C.days_between(F.col("arrival_at"), F.col("created_at"))).alias("_lead"),
+    )
+    per_year = in_yearly_cohort(per_property, t, scope).groupBy("year").agg(
+        F.count(F.lit(1)).alias("property_count"),
+        C.safe_divide(F.sum("_los"), F.sum("_n")).alias("avg_los"),
+        C.safe_divide(F.sum("_guests"), F.sum("_guest_rows")).alias("avg_group_size"),
+        C.safe_divide(F.sum("_lead"), F.sum("_n")).alias("avg_lead_time"),
     )
     return M.suppress(per_year, scope.min_properties)
 
@@ -144,16 +169,24 @@ def channel_share_annual(spark: SparkSession, source: str | Tables, scope: Scope
     t = open_tables(spark, source)
     res = yearly_reservations(t, scope, "arrival_at", ("attributes_key",), cancelled=False)
     labelled = R.attach_channels(res, t.reservation_attributes, how="inner").where(F.col("three_way").isNotNull())
-    counts = labelled.groupBy("year", F.col("three_way").alias("channel")).agg(
-        F.count(F.lit(1)).alias("reservations")
+    per_property = labelled.groupBy("year", "property_id", F.col("three_way").alias("channel")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    counts = in_yearly_cohort(per_property, t, scope).groupBy("year", "channel").agg(
+        F.sum("_n").cast("bigint").alias("reservations")
     )
     return counts.select("year", "channel", "reservations", M.share("reservations", ["year"]).alias("pct"))
 
 
-def weekday_counts(res: DataFrame, date_col: str, dims: tuple[str, ...] = ()) -> DataFrame:
-    grouped = res.groupBy(*dims, C.weekday_name(F.col(date_col)).alias("day_of_week")).agg(
-        F.first(C.weekday_order(F.col(date_col))).alias("sort_order"),
-        F.count_distinct("reservation_id").alias("reservations"),
+def weekday_counts(t: Tables, scope: Scope, date_col: str, dims: tuple[str, ...] = ()) -> DataFrame:
+    res = live_reservations(t, scope)
+    per_property = res.groupBy(
+        "property_id",
+        C.weekday_name(F.col(date_col)).alias("day_of_week"),
+        C.weekday_order(F.col(date_col)).alias("sort_order"),
+    ).agg(F.count_distinct("reservation_id").alias("_n"))
+    grouped = in_cohort(per_property, t, scope, dims).groupBy(*dims, "day_of_week", "sort_order").agg(
+        F.sum("_n").cast("bigint").alias("reservations")
     )
     return grouped.select(
         *dims, "day_of_week", F.col("sort_order").cast("int"), "reservations", M.share("reservations", dims).alias("pct")
@@ -162,36 +195,37 @@ def weekday_counts(res: DataFrame, date_col: str, dims: tuple[str, ...] = ()) ->
 
 def checkin_weekday(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Live reservations by weekday of arrival, Monday first, with percent."""
-    t = open_tables(spark, source)
-    return weekday_counts(live_in_cohort(t, resolve(scope)), "arrival_at")
+    return weekday_counts(open_tables(spark, source), resolve(scope), "arrival_at")
 
 
 def checkout_weekday(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Live reservations arriving in the window by weekday of departure, with percent."""
-    t = open_tables(spark, source)
-    return weekday_counts(live_in_cohort(t, resolve(scope)), "departure_at")
+    return weekday_counts(open_tables(spark, source), resolve(scope), "departure_at")
 
 
 def charged_payments(t: Tables, scope: Scope) -> DataFrame:
-    rows = t.transactions.where(
+    """Charged payments of the window at any property (cohort applied after aggregation)."""
+    return t.transactions.where(
         (F.col("state") == F.lit(CHARGED)) & R.in_window("created_at", scope.start, scope.end)
     )
-    return rows.join(cohort(t.geography, scope).select("property_id"), "property_id", "left_semi")
+
+
+def _count_by(t: Tables, scope: Scope, rows: DataFrame, label: Column, name: str) -> DataFrame:
+    per_property = rows.groupBy("property_id", label.alias(name)).agg(F.count(F.lit(1)).alias("_n"))
+    return in_cohort(per_property, t, scope).groupBy(name).agg(F.sum("_n").cast("bigint").alias("transactions"))
 
 
 def payment_type_mix(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Charged payments in the window per payment category."""
+    scope = resolve(scope)
     t = open_tables(spark, source)
-    rows = charged_payments(t, resolve(scope)).where(F.col("payment_type").isNotNull())
-    return rows.groupBy(C.payment_category(F.col("payment_type")).alias("category")).agg(
-        F.count(F.lit(1)).alias("transactions")
-    )
+    rows = charged_payments(t, scope).where(F.col("payment_type").isNotNull())
+    return _count_by(t, scope, rows, C.payment_category(F.col("payment_type")), "category")
 
 
 def card_network_mix(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Charged card payments in the window per card network family."""
+    scope = resolve(scope)
     t = open_tables(spark, source)
-    rows = charged_payments(t, resolve(scope)).where(F.col("is_card") == F.lit(True))
-    return rows.groupBy(C.card_family(F.col("card_network")).alias("card_network")).agg(
-        F.count(F.lit(1)).alias("transactions")
-    )
+    rows = charged_payments(t, scope).where(F.col("is_card") == F.lit(True))
+    return _count_by(t, scope, rows, C.card_family(F.col("card_network")), "card_network")

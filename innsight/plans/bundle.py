@@ -150,9 +150,15 @@ def dashboard_request_bundle(spark: SparkSession, source: str | Tables, scope: S
         as_json = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
         return df.select(F.lit(name).alias("dataset"), as_json.alias("record"))
 
-    parts = [records("property_count", count)]
-    parts += [records(name, report(spark, t, scope)).where(gate) for name, report in GATED_TAB.items()]
-    parts += [records(name, report(spark, t, scope)) for name, report in OPEN_TABS.items()]
+    def build(item: tuple[str, Report]) -> DataFrame:
+        name, report = item
+        part = records(name, report(spark, t, scope))
+        return part.where(gate) if name in GATED_TAB else part
+
+    # Building ~35 plans is many small calls into the JVM; independent plans are built side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        built = list(pool.map(build, [*GATED_TAB.items(), *OPEN_TABS.items()]))
+    parts = [records("property_count", count), *built]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -13,8 +13,8 @@ from innsight.functions import columns as C
 from innsight.functions import lookups as L
 from innsight.operators import metrics as M
 from innsight.operators import reservations as R
-from innsight.operators.cohort import cohort, yearly_cohort
-from innsight.plans.behaviour import years_window, yearly_reservations
+from innsight.operators.cohort import cohort
+from innsight.plans.behaviour import in_yearly_cohort, years_window, yearly_reservations
 from innsight.plans.common import revenue_column
 from innsight.scope import Scope, resolve
 from innsight.sources.tables import Tables, open_tables
@@ -24,20 +24,27 @@ NO_SHOW_LABEL = "No-show"
 OTHER_LABEL = "Other"
 
 
-def _cancel_aggregates() -> list:
+def _cancel_sums() -> list:
+    """Per (group, property) partial sums of the cancellation figures."""
     is_cancelled = F.col("state_code") == F.lit(L.STATE_CANCELLED)
-    window_days = C.days_between(F.col("arrival_at"), F.col("canceled_at"))
+    notice = C.days_between(F.col("arrival_at"), F.col("canceled_at"))
+    with_notice = is_cancelled & F.col("canceled_at").isNotNull()
     return [
-        F.count_distinct("property_id").alias("property_count"),
-        F.count(F.lit(1)).alias("total_bookings"),
-        F.count_if(is_cancelled).alias("cancellations"),
-        F.avg(F.when(is_cancelled & F.col("canceled_at").isNotNull(), window_days)).alias("avg_cancel_window"),
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(is_cancelled).alias("_cancelled"),
+        F.sum(F.when(with_notice, notice)).alias("_notice"),
+        F.count_if(with_notice).alias("_notice_rows"),
     ]
 
 
-def _with_rate(df: DataFrame) -> DataFrame:
-    rate = F.lit(100.0) * F.try_divide(F.col("cancellations").cast("double"), F.col("total_bookings").cast("double"))
-    return df.withColumn("cancel_rate", rate)
+def _cancel_figures() -> list:
+    return [
+        F.count(F.lit(1)).alias("property_count"),
+        F.sum("_n").cast("bigint").alias("total_bookings"),
+        F.sum("_cancelled").cast("bigint").alias("cancellations"),
+        (F.lit(100.0) * C.safe_divide(F.sum("_cancelled"), F.sum("_n"))).alias("cancel_rate"),
+        C.safe_divide(F.sum("_notice"), F.sum("_notice_rows")).alias("avg_cancel_window"),
+    ]
 
 
 CANCEL_COLUMNS = ("property_count", "total_bookings", "cancellations", "cancel_rate", "avg_cancel_window")
@@ -47,12 +54,17 @@ def _created_rows(t: Tables, scope: Scope, keep: tuple[str, ...]) -> DataFrame:
     return yearly_reservations(t, scope, "created_at", ("arrival_at", "canceled_at", "state_code", *keep), cancelled=True)
 
 
+def _cancellations_by(t: Tables, scope: Scope, rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    per_property = rows.groupBy("year", *keys, "property_id").agg(*_cancel_sums())
+    out = in_yearly_cohort(per_property, t, scope).groupBy("year", *keys).agg(*_cancel_figures())
+    return M.suppress(out, scope.min_properties).select("year", *keys, *CANCEL_COLUMNS)
+
+
 def cancellation_stats(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Per creation year: bookings, cancellations, cancellation rate and mean notice in days."""
     scope = resolve(scope)
-    rows = _created_rows(open_tables(spark, source), scope, ())
-    out = _with_rate(rows.groupBy("year").agg(*_cancel_aggregates()))
-    return M.suppress(out, scope.min_properties).select("year", *CANCEL_COLUMNS)
+    t = open_tables(spark, source)
+    return _cancellations_by(t, scope, _created_rows(t, scope, ()), ())
 
 
 def cancellation_by_channel(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
@@ -61,17 +73,31 @@ def cancellation_by_channel(spark: SparkSession, source: str | Tables, scope: Sc
     t = open_tables(spark, source)
     rows = R.attach_channels(_created_rows(t, scope, ("attributes_key",)), t.reservation_attributes, how="inner")
     rows = rows.where(F.col("two_way").isNotNull()).withColumnRenamed("two_way", "channel")
-    out = _with_rate(rows.groupBy("year", "channel").agg(*_cancel_aggregates()))
-    return M.suppress(out, scope.min_properties).select("year", "channel", *CANCEL_COLUMNS)
+    return _cancellations_by(t, scope, rows, ("channel",))
 
 
 def cancellation_lost_revenue(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Per creation year and type (Cancelled, No-show, Other): notice, lost room nights and lost
     room revenue estimated at the property's ADR on the arrival night.  Scope filters do not
-    apply; only the yearly cohort does."""
+    apply; only the yearly cohort does.
+
+    Reservations are first summed per (year, type, property, arrival night), so the join with the
+    daily room facts sees one row per property night and type; the estimated ADR is the mean over
+    reservations, i.e. the night's ADR weighted by its reservation count.
+    """
     scope = resolve(scope).replace(regions=(), countries=(), segments=(), states=(), cities=(), us=False)
     t = open_tables(spark, source)
-    rows = _created_rows(t, scope, ("departure_at",)).withColumn("stay_date", F.to_date("arrival_at"))
+    rows = _created_rows(t, scope, ("departure_at",))
+    kind = (
+        F.when(F.col("state_code") == F.lit(L.STATE_CANCELLED), F.lit(CANCELLED_LABEL))
+        .when(F.col("state_code") == F.lit(L.STATE_NO_SHOW), F.lit(NO_SHOW_LABEL))
+        .otherwise(F.lit(OTHER_LABEL))
+    )
+    notice = F.coalesce(C.days_between(F.col("arrival_at"), F.col("canceled_at")), F.lit(0))
+    los = C.days_between(F.col("departure_at"), F.col("arrival_at"))
+    per_night = rows.groupBy(
+        "year", kind.alias("cancellation_type"), "property_id", F.to_date("arrival_at").alias("stay_date")
+    ).agg(F.count(F.lit(1)).alias("_n"), F.sum(notice).alias("_notice"), F.sum(los).alias("_los"))
     nights = t.room_days.select(
         "property_id",
         "stay_date",
@@ -80,20 +106,20 @@ def cancellation_lost_revenue(spark: SparkSession, source: str | Tables, scope:
             F.col("revenue_base").cast("double") / F.col("rooms_occupied"),
         ).alias("_night_adr"),
     )
-    joined = rows.join(nights, ["property_id", "stay_date"], "left")
-    kind = (
-        F.when(F.col("state_code") == F.lit(L.STATE_CANCELLED), F.lit(CANCELLED_LABEL))
-        .when(F.col("state_code") == F.lit(L.STATE_NO_SHOW), F.lit(NO_SHOW_LABEL))
-        .otherwise(F.lit(OTHER_LABEL))
+    joined = per_night.join(nights, ["property_id", "stay_date"], "left")
+    per_property = joined.groupBy("year", "cancellation_type", "property_id").agg(
+        F.sum("_n").alias("_n"),
+        F.sum("_notice").alias("_notice"),
+        F.sum("_los").alias("_los"),
+        F.sum(F.col("_night_adr") * F.col("_n")).alias("_adr_sum"),
+        F.sum(F.when(F.col("_night_adr").isNotNull(), F.col("_n"))).alias("_adr_rows"),
     )
-    notice = F.coalesce(C.days_between(F.col("arrival_at"), F.col("canceled_at")), F.lit(0))
-    los = C.days_between(F.col("departure_at"), F.col("arrival_at"))
-    grouped = joined.groupBy("year", kind.alias("cancellation_type")).agg(
-        F.count_distinct("property_id").alias("property_count"),
-        F.count(F.lit(1)).alias("bookings"),
-        F.avg(notice).alias("_notice"),
-        F.sum(los).cast("bigint").alias("_nights"),
-        F.avg("_night_adr").alias("_adr"),
+    grouped = in_yearly_cohort(per_property, t, scope).groupBy("year", "cancellation_type").agg(
+        F.count(F.lit(1)).alias("property_count"),
+        F.sum("_n").cast("bigint").alias("bookings"),
+        C.safe_divide(F.sum("_notice"), F.sum("_n")).alias("_notice"),
+        F.sum("_los").cast("bigint").alias("_nights"),
+        C.safe_divide(F.sum("_adr_sum"), F.sum("_adr_rows")).alias("_adr"),
     )
     lost = F.col("cancellation_type") != F.lit(OTHER_LABEL)
     return grouped.select(
@@ -114,14 +140,14 @@ def channel_adr(spark: SparkSession, source: str | Tables, scope: Scope | None =
     Each kept reservation night inside the window is credited with its property's ADR of that
     night.  Nights are first counted per (property, night, channel) -- a map-side combined
     aggregate -- so the join with the daily room facts sees at most one row per property, night
-    and channel instead of one per reservation night.
+    and channel instead of one per reservation night; the cohort is joined after a further
+    per-property roll-up.
     """
     scope = resolve(scope)
     t = open_tables(spark, source)
     res = t.reservations.where(R.not_cancelled() & R.not_deleted()).select(
         "reservation_id", "property_id", "attributes_key", "arrival_at", "departure_at"
     )
-    res = res.join(cohort(t.geography, scope).select("property_id"), "property_id", "left_semi")
     res = R.attach_channels(R.distinct_reservations(res), t.reservation_attributes, how="inner")
     res = res.where(F.col("two_way").isNotNull()).withColumnRenamed("two_way", "channel")
     per_night = (
@@ -134,10 +160,14 @@ def channel_adr(spark: SparkSession, source: str | Tables, scope: Scope | None =
         "property_id", "stay_date", (F.col(rev).cast("double") / F.col("rooms_occupied")).alias("_night_adr")
     )
     matched = per_night.join(open_nights, ["property_id", "stay_date"])
-    grouped = matched.groupBy(F.year("stay_date").cast("int").alias("year"), "channel").agg(
-        F.count_distinct("property_id").alias("property_count"),
+    per_property = matched.groupBy(F.year("stay_date").cast("int").alias("year"), "channel", "property_id").agg(
+        F.sum("_n").alias("_n"), F.sum(F.col("_night_adr") * F.col("_n")).alias("_adr_sum")
+    )
+    kept = per_property.join(cohort(t.geography, scope).select("property_id"), "property_id", "left_semi")
+    grouped = kept.groupBy("year", "channel").agg(
+        F.count(F.lit(1)).alias("property_count"),
         F.sum("_n").cast("bigint").alias("room_nights"),
-        F.sum(F.col("_night_adr") * F.col("_n")).alias("_adr_sum"),
+        F.sum("_adr_sum").alias("_adr_sum"),
     )
     out = grouped.withColumn("adr", F.col("_adr_sum") / F.col("room_nights"))
     return M.suppress(out, scope.min_properties).select("year", "channel", "property_count", "room_nights", "adr")
@@ -156,19 +186,19 @@ def channel_behaviour(spark: SparkSession, source: str | Tables, scope: Scope |
     ).withColumns(
         {"year": F.year("created_date").cast("int"), "channel": C.channel_of(F.col("origin"), F.col("sub_origin"), "two_way")}
     )
-    rows = rows.where(F.col("channel").isNotNull()).join(
-        yearly_cohort(t.geography, scope).select("year", "property_id"), ["property_id", "year"]
-    )
+    rows = rows.where(F.col("channel").isNotNull())
     w = F.col("reservation_count")
-
-    def weighted(col: str):
-        return F.try_divide(F.sum(F.col(col) * w).cast("double"), F.sum(w).cast("double"))
-
-    grouped = rows.groupBy("year", "channel").agg(
-        F.count_distinct("property_id").alias("property_count"),
-        F.sum(w).cast("bigint").alias("total_reservations"),
-        weighted("nights").alias("avg_los"),
-        weighted("lead_days").alias("avg_lead_time"),
-        weighted("guests").alias("avg_group_size"),
+    per_property = rows.groupBy("year", "channel", "property_id").agg(
+        F.sum(w).alias("_w"),
+        F.sum(F.col("nights") * w).alias("_los"),
+        F.sum(F.col("lead_days") * w).alias("_lead"),
+        F.sum(F.col("guests") * w).alias("_guests"),
+    )
+    grouped = in_yearly_cohort(per_property, t, scope).groupBy("year", "channel").agg(
+        F.count(F.lit(1)).alias("property_count"),
+        F.sum("_w").cast("bigint").alias("total_reservations"),
+        C.safe_divide(F.sum("_los"), F.sum("_w")).alias("avg_los"),
+        C.safe_divide(F.sum("_lead"), F.sum("_w")).alias("avg_lead_time"),
+        C.safe_divide(F.sum("_guests"), F.sum("_w")).alias("avg_group_size"),
     )
     return M.suppress(grouped, scope.min_properties)

@@ -27,8 +27,9 @@ def _online_checkins(t: Tables, scope: Scope) -> DataFrame:
     rows = t.reservations.where(
         R.in_window("online_checkin_finished_at", scope.start, scope.end) & R.not_deleted()
     ).select("reservation_id", "property_id")
-    rows = rows.join(members(cohort(t.geography, scope)), "property_id", "left_semi")
-    return rows.agg(F.count_distinct("reservation_id").alias("reservations"))
+    per_property = rows.groupBy("property_id").agg(F.count_distinct("reservation_id").alias("_n"))
+    kept = per_property.join(members(cohort(t.geography, scope)), "property_id", "left_semi")
+    return kept.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("reservations"))
 
 
 def online_checkin_count(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
@@ -67,12 +68,13 @@ def onsite_checkin_methods(spark: SparkSession, source: str | Tables, scope: Sco
     scope = resolve(scope)
     t = open_tables(spark, source)
     rows = t.checkin_days.where(R.in_date_window("checkin_date", scope.start, scope.end))
-    rows = rows.join(members(cohort(t.geography, scope)), "property_id", "left_semi")
-    sums = rows.agg(
-        F.coalesce(F.sum(F.col("n_kiosk") + F.col("n_third_party_kiosk")), F.lit(0)).alias("_kiosk"),
-        F.coalesce(F.sum("n_front_desk"), F.lit(0)).alias("_desk"),
-        F.coalesce(F.sum("n_digital_key_opened"), F.lit(0)).alias("_key"),
+    per_property = rows.groupBy("property_id").agg(
+        F.sum(F.col("n_kiosk") + F.col("n_third_party_kiosk")).alias("_kiosk"),
+        F.sum("n_front_desk").alias("_desk"),
+        F.sum("n_digital_key_opened").alias("_key"),
     )
+    kept = per_property.join(members(cohort(t.geography, scope)), "property_id", "left_semi")
+    sums = kept.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_kiosk", "_desk", "_key")])
     items = F.array(
         *[
             F.struct(F.lit(label).alias("checkin_method"), F.col(col).cast("bigint").alias("reservations"))

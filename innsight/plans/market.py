@@ -26,10 +26,14 @@ def property_count(spark: SparkSession, source: str | Tables, scope: Scope | Non
 
 
 def live_reservation_counts(t: Tables, scope: Scope, cohort_df: DataFrame, dims: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct live reservations and distinct properties having one, per ``dims``."""
+    """Distinct live reservations and distinct properties having one, per ``dims``.
+
+    Reservations are counted per property before the cohort is joined, so the join sees one row
+    per property whatever the size of the cohort or the share of its largest property.
+    """
     res = live(t.reservations, scope).select("reservation_id", "property_id")
-    res = res.join(cohort_df.select("property_id", *dims), "property_id")
-    per_property = res.groupBy(*dims, "property_id").agg(F.count_distinct("reservation_id").alias("_n"))
+    per_property = res.groupBy("property_id").agg(F.count_distinct("reservation_id").alias("_n"))
+    per_property = per_property.join(cohort_df.select("property_id", *dims), "property_id")
     return per_property.groupBy(*dims).agg(
         F.sum("_n").cast("bigint").alias("reservations"), F.count(F.lit(1)).alias("enterprises")
     )
@@ -119,8 +123,9 @@ def ytd_growth(spark: SparkSession, source: str | Tables, scope: Scope | None =
     cur = scope.as_of.year
     years = (cur - 1, cur)
     cohort_df = members(cohort(t.geography, scope, scope.benchmark_anchor))
-    rows = ytd_rows(t.room_days, scope, years).join(cohort_df, "property_id", "left_semi")
-    per_year = M.room_metrics_by(rows.withColumn("year", F.year("stay_date")), ["year"], revenue_column(scope))
+    rows = ytd_rows(t.room_days, scope, years).withColumn("year", F.year("stay_date"))
+    per_property = M.per_property_sums(rows, ["year"], revenue_column(scope)).join(cohort_df, "property_id", "left_semi")
+    per_year = M.with_room_metrics(M.roll_up(per_property, ["year"]))
     aggs, status = _two_period_row(per_year, "year", years, ("prior", "current"), scope.min_properties)
     row = per_year.agg(*aggs)
     lead = [F.lit(years[0]).alias("prior_year"), F.lit(years[1]).alias("current_year")]
@@ -138,7 +143,7 @@ def latest_snapshot(otb: DataFrame) -> date | None:
     return otb.agg(F.max("snapshot_date")).first()[0]
 
 
-def otb_rows(t: Tables, scope: Scope, anchor: date) -> tuple[DataFrame, Column]:
+def otb_rows(t: Tables, scope: Scope) -> tuple[DataFrame, Column]:
     """Forward nights of the latest snapshot and of the one a year earlier, labelled by period."""
     snap = F.lit(latest_snapshot(t.otb_snapshots)).cast("date")
     year_ago = F.add_months(snap, -12)
@@ -147,7 +152,7 @@ def otb_rows(t: Tables, scope: Scope, anchor: date) -> tuple[DataFrame, Column]:
         ((F.col("snapshot_date") == snap) | (F.col("snapshot_date") == year_ago))
         & ahead.between(0, scope.otb_days)
         & currency_test(scope)
-    ).join(members(cohort(t.geography, scope, anchor)), "property_id", "left_semi")
+    )
     rows = rows.withColumns(
         {"_this_year": F.col("snapshot_date") == snap, "days_ahead": ahead.cast("int")}
     )
@@ -158,8 +163,12 @@ def otb_growth(spark: SparkSession, source: str | Tables, scope: Scope | None =
     """On-the-books metrics of the next 275 nights, latest snapshot against a year earlier."""
     scope = resolve(scope)
     t = open_tables(spark, source)
-    rows, snap = otb_rows(t, scope, scope.benchmark_anchor)
-    per_period = M.room_metrics_by(rows, ["_this_year"], revenue_column(scope))
+    rows, snap = otb_rows(t, scope)
+    cohort_df = members(cohort(t.geography, scope, scope.benchmark_anchor))
+    per_property = M.per_property_sums(rows, ["_this_year"], revenue_column(scope))
+    per_period = M.with_room_metrics(
+        M.roll_up(per_property.join(cohort_df, "property_id", "left_semi"), ["_this_year"])
+    )
     aggs, status = _two_period_row(per_period, "_this_year", (False, True), ("ly", "ty"), scope.min_properties)
     row = per_period.agg(*aggs)
     return _comparison(row, status, ("ly", "ty"), [snap.alias("snap_date")])
@@ -214,7 +223,8 @@ def otb_trends(spark: SparkSession, source: str | Tables, scope: Scope | None =
     """
     scope = resolve(scope)
     t = open_tables(spark, source)
-    rows, snap = otb_rows(t, scope, scope.anchor)
+    rows, snap = otb_rows(t, scope)
+    rows = rows.join(members(cohort(t.geography, scope)), "property_id", "left_semi")
     label = F.when(F.col("_this_year"), F.lit(THIS_YEAR_LABEL)).otherwise(F.lit(LAST_YEAR_LABEL))
     is_open = F.col("rooms_occupied") > 0
     rev = F.col(revenue_column(scope))
@@ -241,7 +251,7 @@ def booking_pickup_rows(props: DataFrame, res: DataFrame, scope: Scope) -> DataF
     since = today - timedelta(days=scope.pickup_days)
     recent = res.where(
         not_deleted() & not_cancelled() & in_window("created_at", since, None) & in_window("arrival_at", today, None)
-    ).join(props.where(active_test()).select("property_id"), "property_id", "left_semi")
+    )
     keyed = recent.select(
         F.to_date("arrival_at").alias("stay_date"),
         F.to_date("created_at").alias("booked_on"),
@@ -251,6 +261,7 @@ def booking_pickup_rows(props: DataFrame, res: DataFrame, scope: Scope) -> DataF
     per_property = keyed.groupBy("stay_date", "booked_on", "property_id").agg(
         F.count_distinct("reservation_id").alias("_n")
     )
+    per_property = per_property.join(props.where(active_test()).select("property_id"), "property_id", "left_semi")
     return per_property.groupBy("stay_date", "booked_on").agg(
         F.datediff("stay_date", "booked_on").cast("int").alias("lead_days"),
         F.sum("_n").cast("bigint").alias("new_bookings"),

@@ -18,24 +18,28 @@ from innsight.sources.tables import Tables, open_tables
 MONEY_SUM = "decimal(28,2)"
 
 
-def operating_revenue(t: Tables, scope: Scope, dims: tuple[str, ...] = ()) -> DataFrame:
-    """Revenue facts of cohort properties in the window, without payment and tax revenue types."""
-    rows = t.revenue_days.where(
+def operating_revenue(t: Tables, scope: Scope) -> DataFrame:
+    """Revenue facts of the window without payment and tax revenue types (any property)."""
+    return t.revenue_days.where(
         in_date_window("revenue_date", scope.start, scope.end)
         & F.col("revenue_type").isNotNull()
         & ~F.col("revenue_type").isin(list(L.NON_OPERATING_REVENUE_TYPES))
     )
-    return rows.join(cohort(t.geography, scope).select("property_id", *dims), "property_id")
 
 
 def _net_column(scope: Scope) -> str:
     return revenue_column(scope, base="net_base", local="net_local")
 
 
-def _net_by(rows: DataFrame, keys: list[str], net: str) -> DataFrame:
-    """property_count and net revenue per keys, via a per-property partial sum."""
-    per_property = rows.groupBy(*keys, "property_id").agg(F.sum(net).alias("_net"))
-    return per_property.groupBy(*keys).agg(
+def _in_cohort(per_property: DataFrame, t: Tables, scope: Scope, dims: tuple[str, ...] = ()) -> DataFrame:
+    return per_property.join(cohort(t.geography, scope).select("property_id", *dims), "property_id")
+
+
+def _net_by(t: Tables, scope: Scope, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """property_count and net revenue per keys: summed per property first, then joined to the
+    cohort and rolled up."""
+    per_property = rows.groupBy(*keys, "property_id").agg(F.sum(_net_column(scope)).alias("_net"))
+    return _in_cohort(per_property, t, scope).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("property_count"), F.sum("_net").cast(MONEY_SUM).alias("net_revenue")
     )
 
@@ -46,7 +50,7 @@ def department_revenue_monthly(spark: SparkSession, source: str | Tables, scope:
     scope = resolve(scope)
     t = open_tables(spark, source)
     rows = operating_revenue(t, scope).withColumn("month", C.month_start(F.col("revenue_date")))
-    grouped = M.suppress(_net_by(rows, ["month", "category"], _net_column(scope)), scope.min_properties)
+    grouped = M.suppress(_net_by(t, scope, rows, ["month", "category"]), scope.min_properties)
     return grouped.select(
         "month",
         C.department_of(F.col("category")).alias("department"),
@@ -61,7 +65,7 @@ def department_revenue_mix(spark: SparkSession, source: str | Tables, scope: Sco
     departments and of the assigned ones."""
     scope = resolve(scope)
     t = open_tables(spark, source)
-    grouped = M.suppress(_net_by(operating_revenue(t, scope), ["category"], _net_column(scope)), scope.min_properties)
+    grouped = M.suppress(_net_by(t, scope, operating_revenue(t, scope), ["category"]), scope.min_properties)
     labelled = grouped.select(C.department_of(F.col("category")).alias("department"), "property_count", "net_revenue")
     assigned = ~F.col("department").eqNullSafe(F.lit(L.NOT_ASSIGNED_LABEL))
     everyone = Window.partitionBy()
@@ -104,7 +108,7 @@ def department_month_grid(spark: SparkSession, source: str | Tables, scope: Scop
 AREA_DEPARTMENTS = tuple(L.CATEGORY_AREA_FIELD)
 
 
-def _row_area() -> Column:
+def _area_of_category() -> Column:
     expr = None
     for category, field in L.CATEGORY_AREA_FIELD.items():
         cond = F.col("category") == F.lit(category)
@@ -117,23 +121,22 @@ def revenue_per_sqm(spark: SparkSession, source: str | Tables, scope: Scope | No
     """Net revenue per square metre for rooms, dining, events, wellness and sport.
 
     The area of a department is added once per revenue row, so the figure is revenue per square
-    metre per reported day rather than per property.
+    metre per reported day rather than per property.  Rows are counted per property and category
+    first; the property's area times that count is the summed area.
     """
     scope = resolve(scope)
     t = open_tables(spark, source)
-    rows = operating_revenue(t, scope, ("floor_area",)).where(
-        F.col("category").isin(list(AREA_DEPARTMENTS))
-        & F.col("floor_area").isNotNull()
-        & (F.col("floor_area.accuracy_grade") >= F.lit(L.MIN_AREA_ACCURACY))
-    )
-    net = _net_column(scope)
+    rows = operating_revenue(t, scope).where(F.col("category").isin(list(AREA_DEPARTMENTS)))
     per_property = rows.groupBy("category", "property_id").agg(
-        F.sum(net).alias("_net"), F.sum(_row_area()).alias("_area")
+        F.sum(_net_column(scope)).alias("_net"), F.count(F.lit(1)).alias("_rows")
     )
-    grouped = per_property.groupBy("category").agg(
+    graded = _in_cohort(per_property, t, scope, ("floor_area",)).where(
+        F.col("floor_area").isNotNull() & (F.col("floor_area.accuracy_grade") >= F.lit(L.MIN_AREA_ACCURACY))
+    )
+    grouped = graded.groupBy("category").agg(
         F.count(F.lit(1)).alias("property_count"),
         F.sum("_net").cast(MONEY_SUM).alias("total_revenue"),
-        F.sum("_area").alias("_area"),
+        F.sum(_area_of_category() * F.col("_rows")).alias("_area"),
     )
     kept = M.suppress(grouped, scope.min_properties)
     return kept.select(
@@ -145,8 +148,7 @@ def revenue_per_sqm(spark: SparkSession, source: str | Tables, scope: Scope | No
 
 
 def _upsell_channel_rows(t: Tables, scope: Scope) -> DataFrame:
-    rows = t.upsell_channels.where(in_date_window("checkin_date", scope.start, scope.end))
-    return rows.join(cohort(t.geography, scope).select("property_id"), "property_id", "left_semi")
+    return t.upsell_channels.where(in_date_window("checkin_date", scope.start, scope.end))
 
 
 def _rows_of_channels(row: DataFrame, value_cols: dict[str, str], value_name: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -166,9 +168,11 @@ def upsell_by_channel(spark: SparkSession, source: str | Tables, scope: Scope |
     scope = resolve(scope)
     t = open_tables(spark, source)
     names = {label: f"_s{i}" for i, (label, _, _) in enumerate(L.UPSELL_CHANNELS)}
-    sums = [F.coalesce(F.sum(count_col), F.lit(0)).cast("bigint").alias(names[label])
-            for label, count_col, _ in L.UPSELL_CHANNELS]
-    row = _upsell_channel_rows(t, scope).agg(F.count_distinct("property_id").alias("_pc"), *sums)
+    per_property = _upsell_channel_rows(t, scope).groupBy("property_id").agg(
+        *[F.sum(count_col).alias(names[label]) for label, count_col, _ in L.UPSELL_CHANNELS]
+    )
+    sums = [F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in names.values()]
+    row = _in_cohort(per_property, t, scope).agg(F.count(F.lit(1)).alias("_pc"), *sums)
     row = row.where(F.col("_pc") >= F.lit(scope.min_properties))
     total = F.lit(0)
     for name in names.values():
@@ -191,9 +195,13 @@ def upsell_value_by_channel(spark: SparkSession, source: str | Tables, scope: Sc
     scope = resolve(scope)
     t = open_tables(spark, source)
     scale = _local_rate(t, scope) if scope.local else F.lit(1.0)
-    means = [F.coalesce(F.avg(avg_col).cast("double"), F.lit(0.0)).alias(f"_a{i}")
-             for i, (_, _, avg_col) in enumerate(L.UPSELL_CHANNELS)]
-    row = _upsell_channel_rows(t, scope).agg(F.count_distinct("property_id").alias("_pc"), *means)
+    per_property = _upsell_channel_rows(t, scope).groupBy("property_id").agg(
+        *[F.sum(avg_col).alias(f"_s{i}") for i, (_, _, avg_col) in enumerate(L.UPSELL_CHANNELS)],
+        *[F.count(avg_col).alias(f"_c{i}") for i, (_, _, avg_col) in enumerate(L.UPSELL_CHANNELS)],
+    )
+    means = [F.coalesce(C.safe_divide(F.sum(f"_s{i}"), F.sum(f"_c{i}")), F.lit(0.0)).alias(f"_a{i}")
+             for i in range(len(L.UPSELL_CHANNELS))]
+    row = _in_cohort(per_property, t, scope).agg(F.count(F.lit(1)).alias("_pc"), *means)
     row = row.where(F.col("_pc") >= F.lit(scope.min_properties))
     long = _rows_of_channels(
         row, {label: f"_a{i}" for i, (label, _, _) in enumerate(L.UPSELL_CHANNELS)}, "avg_value"
@@ -209,9 +217,12 @@ def upsell_categories(t: Tables, scope: Scope, scale: Column) -> DataFrame:
         in_date_window("checkin_date", scope.start, scope.end)
         & F.col("category").isNotNull()
         & ~F.col("category").isin(list(L.NON_UPSELL_CATEGORIES))
-    ).join(cohort(t.geography, scope).select("property_id"), "property_id", "left_semi")
-    grouped = rows.groupBy("category").agg(
-        F.sum("upsells").cast("bigint").alias("upsells"), F.sum("gross_base").cast("double").alias("_value")
+    )
+    per_property = rows.groupBy("category", "property_id").agg(
+        F.sum("upsells").alias("_n"), F.sum("gross_base").alias("_gross")
+    )
+    grouped = _in_cohort(per_property, t, scope).groupBy("category").agg(
+        F.sum("_n").cast("bigint").alias("upsells"), F.sum("_gross").cast("double").alias("_value")
     )
     top = grouped.orderBy(F.col("upsells").desc(), F.col("category").asc()).limit(TOP_CATEGORIES)
     avg_value = F.when(F.col("upsells") == F.lit(0), F.lit(0.0)).otherwise(F.col("_value") / F.col("upsells"))

@@ -14,7 +14,7 @@ from innsight.functions import columns as C
 from innsight.functions import lookups as L
 from innsight.operators import metrics as M
 from innsight.operators.cohort import cohort
-from innsight.plans.behaviour import DISTRIBUTIONS, _bucket_value, live_in_cohort, summary_rows
+from innsight.plans.behaviour import DISTRIBUTIONS, _bucket_value, in_cohort, live_reservations, summary_rows
 from innsight.plans.catalogue import filter_values
 from innsight.plans.market import METRICS, daily_trend_rows, live_reservation_counts, room_totals
 from innsight.scope import Scope, resolve
@@ -62,7 +62,7 @@ def distributions_by_region(spark: SparkSession, source: str | Tables, scope: Sc
     the booking summary: every row is exploded into its three (metric, bucket) pairs."""
     scope = resolve(scope).replace(regions=())
     t = open_tables(spark, source)
-    rows = summary_rows(t, scope, ("region",)).where(F.col("region").isin(NAMED_REGIONS))
+    rows = summary_rows(t, scope)
     pairs = [
         F.struct(
             F.lit(metric).alias("metric"),
@@ -71,13 +71,17 @@ def distributions_by_region(spark: SparkSession, source: str | Tables, scope: Sc
         )
         for metric, (_, buckets) in DISTRIBUTIONS.items()
     ]
-    long = rows.select("region", "reservation_count", F.explode(F.array(*pairs)).alias("_p")).select(
-        "region", "_p.metric", "_p.bucket", "_p.sort_order", "reservation_count"
+    long = rows.select("property_id", "reservation_count", F.explode(F.array(*pairs)).alias("_p")).select(
+        "property_id", "_p.metric", "_p.bucket", "_p.sort_order", "reservation_count"
     )
-    grouped = (
+    per_property = (
         long.where(F.col("bucket").isNotNull())
-        .groupBy("region", "metric", "bucket", "sort_order")
-        .agg(F.sum("reservation_count").cast("bigint").alias("reservations"))
+        .groupBy("property_id", "metric", "bucket", "sort_order")
+        .agg(F.sum("reservation_count").alias("_w"))
+    )
+    named = in_cohort(per_property, t, scope, ("region",)).where(F.col("region").isin(NAMED_REGIONS))
+    grouped = named.groupBy("region", "metric", "bucket", "sort_order").agg(
+        F.sum("_w").cast("bigint").alias("reservations")
     )
     return grouped.select(
         "region", "metric", "bucket", F.col("sort_order").cast("int"), "reservations",
@@ -92,7 +96,7 @@ def weekday_by_region(spark: SparkSession, source: str | Tables, scope: Scope |
     """Arrival and departure weekday profiles for each named region, in one scan."""
     scope = resolve(scope).replace(regions=())
     t = open_tables(spark, source)
-    res = live_in_cohort(t, scope, ("region",)).where(F.col("region").isin(NAMED_REGIONS))
+    res = live_reservations(t, scope)
     pairs = [
         F.struct(
             F.lit(metric).alias("metric"),
@@ -101,11 +105,15 @@ def weekday_by_region(spark: SparkSession, source: str | Tables, scope: Scope |
         )
         for metric, col in WEEKDAY_METRICS.items()
     ]
-    long = res.select("region", "reservation_id", F.explode(F.array(*pairs)).alias("_p")).select(
-        "region", "reservation_id", "_p.*"
+    long = res.select("property_id", "reservation_id", F.explode(F.array(*pairs)).alias("_p")).select(
+        "property_id", "reservation_id", "_p.*"
+    )
+    per_property = long.groupBy("property_id", "metric", "day_of_week", "sort_order").agg(
+        F.count_distinct("reservation_id").alias("_n")
     )
-    grouped = long.groupBy("region", "metric", "day_of_week", "sort_order").agg(
-        F.count_distinct("reservation_id").alias("reservations")
+    named = in_cohort(per_property, t, scope, ("region",)).where(F.col("region").isin(NAMED_REGIONS))
+    grouped = named.groupBy("region", "metric", "day_of_week", "sort_order").agg(
+        F.sum("_n").cast("bigint").alias("reservations")
     )
     return grouped.select(
         "region", "metric", "day_of_week", F.col("sort_order").cast("int"), "reservations",
