@@ -12,6 +12,7 @@ from innsight.functions import lookups as L
 from innsight.operators import metrics as M
 from innsight.operators import reservations as R
 from innsight.operators.cohort import cohort, yearly_cohort
+from innsight.plans.common import presented
 from innsight.scope import Scope, resolve
 from innsight.sources.tables import Tables, open_tables
 
@@ -75,16 +76,19 @@ def _distribution(spark: SparkSession, source: str | Tables, scope: Scope | None
     return distribution(open_tables(spark, source), resolve(scope), metric)
 
 
+@presented("sort_order")
 def lead_time_distribution(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Weighted booked reservations by lead-time bucket for arrivals in the window."""
     return _distribution(spark, source, scope, "lead_time")
 
 
+@presented("sort_order")
 def stay_length_distribution(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Weighted booked reservations by length-of-stay bucket for arrivals in the window."""
     return _distribution(spark, source, scope, "stay_length")
 
 
+@presented("sort_order")
 def group_size_distribution(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Weighted booked reservations by number of guests for arrivals in the window."""
     return _distribution(spark, source, scope, "group_size")
@@ -104,6 +108,7 @@ def _channel_counts(t: Tables, scope: Scope, scheme: str) -> DataFrame:
     return in_cohort(per_property, t, scope).groupBy("channel").agg(F.sum("_n").cast("bigint").alias("reservations"))
 
 
+@presented("-reservations", "channel")
 def channel_mix(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Distinct live reservations per channel under the worldwide scheme."""
     return _channel_counts(open_tables(spark, source), resolve(scope), "mix_worldwide")
@@ -113,6 +118,7 @@ THIRD_PARTY = "Third-Party"
 THIRD_PARTY_DISPLAY = "Third-Party Channels"
 
 
+@presented("-reservations", "channel")
 def us_channel_mix(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Distinct live reservations of United States properties per three-way channel."""
     counts = _channel_counts(open_tables(spark, source), resolve(scope).replace(us=True), "three_way")
@@ -142,6 +148,7 @@ def in_yearly_cohort(per_property: DataFrame, t: Tables, scope: Scope) -> DataFr
     return per_property.join(members, ["property_id", "year"])
 
 
+@presented("year")
 def behaviour_annual(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Per arrival year: average stay length, group size and lead time of kept reservations."""
     scope = resolve(scope)
@@ -163,6 +170,7 @@ def behaviour_annual(spark: SparkSession, source: str | Tables, scope: Scope | N
     return M.suppress(per_year, scope.min_properties)
 
 
+@presented("year", "channel")
 def channel_share_annual(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Per arrival year, each three-way channel's percent of classified kept reservations."""
     scope = resolve(scope)
@@ -193,11 +201,13 @@ def weekday_counts(t: Tables, scope: Scope, date_col: str, dims: tuple[str, ...]
     )
 
 
+@presented("sort_order")
 def checkin_weekday(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Live reservations by weekday of arrival, Monday first, with percent."""
     return weekday_counts(open_tables(spark, source), resolve(scope), "arrival_at")
 
 
+@presented("sort_order")
 def checkout_weekday(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Live reservations arriving in the window by weekday of departure, with percent."""
     return weekday_counts(open_tables(spark, source), resolve(scope), "departure_at")
@@ -215,6 +225,7 @@ def _count_by(t: Tables, scope: Scope, rows: DataFrame, label: Column, name: str
     return in_cohort(per_property, t, scope).groupBy(name).agg(F.sum("_n").cast("bigint").alias("transactions"))
 
 
+@presented("-transactions", "category")
 def payment_type_mix(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Charged payments in the window per payment category."""
     scope = resolve(scope)
@@ -223,6 +234,7 @@ def payment_type_mix(spark: SparkSession, source: str | Tables, scope: Scope | N
     return _count_by(t, scope, rows, C.payment_category(F.col("payment_type")), "category")
 
 
+@presented("-transactions", "card_network")
 def card_network_mix(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Charged card payments in the window per card network family."""
     scope = resolve(scope)

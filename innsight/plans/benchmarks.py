@@ -20,7 +20,7 @@ from innsight.functions import lookups as L
 from innsight.operators import fx
 from innsight.operators import metrics as M
 from innsight.operators.cohort import cohort
-from innsight.plans.common import revenue_column, room_rows, ytd_rows
+from innsight.plans.common import presented, revenue_column, room_rows, ytd_rows
 from innsight.scope import Scope, resolve
 from innsight.sources.tables import Tables, open_tables
 
@@ -104,11 +104,13 @@ def _regional(spark, source, scope, period):
     return out.select("region", "is_total", period, "property_count", *METRICS)
 
 
+@presented("year", "is_total", "region")
 def regional_annual(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Year-to-date room metrics per region, with an unsuppressed global total per year."""
     return _regional(spark, source, scope, "year")
 
 
+@presented("month", "is_total", "region")
 def regional_monthly(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Monthly room metrics per region over the window, with a global total per month."""
     return _regional(spark, source, scope, "month")
@@ -124,11 +126,13 @@ def _country(spark, source, scope, period):
     return out.select("country", "region", "is_total", period, "property_count", *METRICS)
 
 
+@presented("year", "is_total", "country")
 def country_annual(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Year-to-date room metrics per country (with its region) and a global total."""
     return _country(spark, source, scope, "year")
 
 
+@presented("month", "is_total", "country")
 def country_monthly(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Monthly room metrics per country (with its region) and a global total per month."""
     return _country(spark, source, scope, "month")
@@ -148,16 +152,19 @@ def _hotel_class(spark, source, scope, period, total_filters):
     return out.select("hotel_class", "is_total", class_order().alias("sort_order"), period, "property_count", *METRICS)
 
 
+@presented("year", "sort_order", "hotel_class")
 def class_annual(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Year-to-date room metrics per hotel class; the total also counts unclassified properties."""
     return _hotel_class(spark, source, resolve(scope), "year", GEOGRAPHY_OFF)
 
 
+@presented("month", "sort_order", "hotel_class")
 def class_monthly(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Monthly room metrics per hotel class with a total per month."""
     return _hotel_class(spark, source, resolve(scope), "month", GEOGRAPHY_OFF)
 
 
+@presented("year", "sort_order", "hotel_class")
 def us_class_annual(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Year-to-date metrics per hotel class of United States properties in native dollars; the
     total keeps the segment, state and city filters."""
@@ -177,11 +184,13 @@ def _state(spark, source, scope, period):
     return out.select("state_name", "is_total", period, "property_count", *METRICS)
 
 
+@presented("year", "is_total", "state_name")
 def state_annual(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Year-to-date metrics for the selected US states in dollars, plus a 'US Total' row."""
     return _state(spark, source, scope, "year")
 
 
+@presented("month", "is_total", "state_name")
 def state_monthly(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Monthly metrics for the selected US states in dollars, plus a 'US Total' row per month."""
     return _state(spark, source, scope, "month")
@@ -193,6 +202,7 @@ REGION_COLUMNS = {
 }
 
 
+@presented("month")
 def benchmark_month_pivot(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Month by region grid of RevPAR from the monthly regional benchmark."""
     monthly = regional_monthly(spark, source, scope)
@@ -212,6 +222,7 @@ REPORTS = {
 TOTAL_MEMBER = "Global"
 
 
+@presented("member", "metric", "year")
 def annual_scorecard(
     spark: SparkSession,
     source: str | Tables,

@@ -15,7 +15,7 @@ from innsight.operators import metrics as M
 from innsight.operators import reservations as R
 from innsight.operators.cohort import cohort
 from innsight.plans.behaviour import in_yearly_cohort, years_window, yearly_reservations
-from innsight.plans.common import revenue_column
+from innsight.plans.common import presented, revenue_column
 from innsight.scope import Scope, resolve
 from innsight.sources.tables import Tables, open_tables
 
@@ -60,6 +60,7 @@ def _cancellations_by(t: Tables, scope: Scope, rows: DataFrame, keys: tuple[str,
     return M.suppress(out, scope.min_properties).select("year", *keys, *CANCEL_COLUMNS)
 
 
+@presented("year")
 def cancellation_stats(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Per creation year: bookings, cancellations, cancellation rate and mean notice in days."""
     scope = resolve(scope)
@@ -67,6 +68,7 @@ def cancellation_stats(spark: SparkSession, source: str | Tables, scope: Scope |
     return _cancellations_by(t, scope, _created_rows(t, scope, ()), ())
 
 
+@presented("year", "channel")
 def cancellation_by_channel(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Cancellation figures per creation year and two-way booking channel."""
     scope = resolve(scope)
@@ -76,6 +78,7 @@ def cancellation_by_channel(spark: SparkSession, source: str | Tables, scope: Sc
     return _cancellations_by(t, scope, rows, ("channel",))
 
 
+@presented("year", "cancellation_type")
 def cancellation_lost_revenue(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Per creation year and type (Cancelled, No-show, Other): notice, lost room nights and lost
     room revenue estimated at the property's ADR on the arrival night.  Scope filters do not
@@ -134,6 +137,7 @@ def cancellation_lost_revenue(spark: SparkSession, source: str | Tables, scope:
     )
 
 
+@presented("year", "channel")
 def channel_adr(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Room-night-weighted ADR per night's year and two-way channel.
 
@@ -173,6 +177,7 @@ def channel_adr(spark: SparkSession, source: str | Tables, scope: Scope | None =
     return M.suppress(out, scope.min_properties).select("year", "channel", "property_count", "room_nights", "adr")
 
 
+@presented("year", "channel")
 def channel_behaviour(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Per creation year and two-way channel: weighted stay length, lead time and group size of
     non-cancelled booking groups.  A NULL value keeps its weight in the denominator."""

@@ -12,6 +12,7 @@ from innsight.operators import cohort as CO
 from innsight.operators import fx
 from innsight.operators import reservations as R
 from innsight.plans.market import property_count
+from innsight.plans.common import presented
 from innsight.scope import Scope, resolve
 from innsight.sources.tables import Tables, open_tables
 
@@ -62,6 +63,7 @@ def reservation_nights(
     )
 
 
+@presented("currency_code")
 def current_fx_rates(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """The current rate of every currency the daily room facts use."""
     t = open_tables(spark, source)
@@ -93,6 +95,7 @@ def filter_values(props: DataFrame) -> DataFrame:
     return out.distinct()
 
 
+@presented("dimension", "sort_order")
 def filter_options(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Values a user can pick per dimension, with their display order."""
     t = open_tables(spark, source)

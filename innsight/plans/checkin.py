@@ -10,7 +10,7 @@ from innsight.operators import metrics as M
 from innsight.operators import reservations as R
 from innsight.operators.cohort import cohort
 from innsight.plans.market import live_reservation_counts
-from innsight.plans.common import members
+from innsight.plans.common import members, presented
 from innsight.scope import Scope, resolve
 from innsight.sources.tables import Tables, open_tables
 
@@ -40,6 +40,7 @@ def online_checkin_count(spark: SparkSession, source: str | Tables, scope: Scope
     )
 
 
+@presented("-status")
 def online_checkin_split(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """The window's live reservations split into those with and without an online check-in.
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
-from functools import lru_cache
+from functools import lru_cache, wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,3 +51,23 @@ def ytd_rows(room_days: DataFrame, scope: Scope, years: tuple[int, ...]) -> Data
 
 def members(cohort: DataFrame) -> DataFrame:
     return cohort.select("property_id")
+
+
+def presented(*order: str) -> Callable:
+    """Decorator: the report's rows come back in this business order.
+
+    Names prefixed with '-' sort descending.  Only aggregated reports are ordered; their results
+    are small, so the final sort is one cheap range-partitioned stage.
+    """
+
+    def columns() -> list[Column]:
+        return [F.col(o[1:]).desc_nulls_last() if o.startswith("-") else F.col(o).asc_nulls_first() for o in order]
+
+    def wrap(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(report)
+        def run(*args, **kwargs) -> DataFrame:
+            return report(*args, **kwargs).orderBy(*columns())
+
+        return run
+
+    return wrap

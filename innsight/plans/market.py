@@ -11,7 +11,7 @@ from innsight.functions import columns as C
 from innsight.operators import metrics as M
 from innsight.operators.cohort import active_test, cohort
 from innsight.operators.reservations import in_window, live, not_cancelled, not_deleted
-from innsight.plans.common import currency_test, members, revenue_column, room_rows, ytd_rows
+from innsight.plans.common import currency_test, members, presented, revenue_column, room_rows, ytd_rows
 from innsight.scope import Scope, resolve
 from innsight.sources.tables import Tables, open_tables
 
@@ -206,6 +206,7 @@ def daily_trend_rows(t: Tables, scope: Scope, dims: tuple[str, ...] = (), where:
     )
 
 
+@presented("date")
 def daily_trends(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Daily market ADR, RevPAR and occupancy, small days dropped, seven-row mean per year."""
     return daily_trend_rows(open_tables(spark, source), resolve(scope))
@@ -215,6 +216,7 @@ THIS_YEAR_LABEL = "This Year (OTB)"
 LAST_YEAR_LABEL = "Last Year (OTB)"
 
 
+@presented("year_label", "days_ahead")
 def otb_trends(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Forward-booking pace: metrics by days ahead for both snapshots, suppressed and smoothed.
 
@@ -269,6 +271,7 @@ def booking_pickup_rows(props: DataFrame, res: DataFrame, scope: Scope) -> DataF
     )
 
 
+@presented("stay_date", "booked_on")
 def booking_pickup(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Reservations created in the last 30 days for arrivals from today on."""
     scope = resolve(scope)
@@ -276,6 +279,7 @@ def booking_pickup(spark: SparkSession, source: str | Tables, scope: Scope | Non
     return booking_pickup_rows(t.properties, t.reservations, scope)
 
 
+@presented("day_of_year")
 def trend_year_pivot(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Day-of-year by year grid of the smoothed daily RevPAR, one column per scope year."""
     scope = resolve(scope)
@@ -284,6 +288,7 @@ def trend_year_pivot(spark: SparkSession, source: str | Tables, scope: Scope | N
     return grid.select("day_of_year", *[F.col(str(y)).alias(f"revpar_{y}") for y in scope.years])
 
 
+@presented("days_ahead")
 def otb_pace_pivot(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Days-ahead grid of smoothed on-the-books occupancy, this year beside last year."""
     trends = otb_trends(spark, source, scope)

@@ -11,7 +11,7 @@ from innsight.operators import fx
 from innsight.operators import metrics as M
 from innsight.operators.cohort import cohort
 from innsight.operators.reservations import in_date_window
-from innsight.plans.common import revenue_column, room_rows
+from innsight.plans.common import presented, revenue_column, room_rows
 from innsight.scope import Scope, resolve
 from innsight.sources.tables import Tables, open_tables
 
@@ -44,6 +44,7 @@ def _net_by(t: Tables, scope: Scope, rows: DataFrame, keys: list[str]) -> DataFr
     )
 
 
+@presented("month", "-net_revenue")
 def department_revenue_monthly(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Net operating revenue per month and department, small groups dropped, with each
     department's share of its month's surviving revenue."""
@@ -60,6 +61,7 @@ def department_revenue_monthly(spark: SparkSession, source: str | Tables, scope:
     )
 
 
+@presented("-net_revenue")
 def department_revenue_mix(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Net operating revenue per department over the window, with its share of all surviving
     departments and of the assigned ones."""
@@ -82,6 +84,7 @@ def department_revenue_mix(spark: SparkSession, source: str | Tables, scope: Sco
     )
 
 
+@presented("month", "department")
 def department_month_grid(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Every month by every department of the monthly department report, zero where the report
     has no figure.  The report is already aggregated (months times departments rows at most), so
@@ -117,6 +120,7 @@ def _area_of_category() -> Column:
     return expr
 
 
+@presented("department")
 def revenue_per_sqm(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Net revenue per square metre for rooms, dining, events, wellness and sport.
 
@@ -162,6 +166,7 @@ def _rows_of_channels(row: DataFrame, value_cols: dict[str, str], value_name: st
     )
 
 
+@presented("sort_order")
 def upsell_by_channel(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Upsells sold in the window per sales channel with percent share; empty when fewer than k
     properties report."""
@@ -189,6 +194,7 @@ def _local_rate(t: Tables, scope: Scope) -> Column:
     return fx.selected_rate(rows, t.fx_rates)
 
 
+@presented("sort_order")
 def upsell_value_by_channel(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Plain mean of the stored per-reservation upsell averages per sales channel; empty when
     fewer than k properties report."""
@@ -235,6 +241,7 @@ def upsell_categories(t: Tables, scope: Scope, scale: Column) -> DataFrame:
     )
 
 
+@presented("-upsells", "category")
 def upsell_by_category(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Top ten upsell categories by number sold in the window, with value and share of the ten."""
     scope = resolve(scope)
@@ -243,6 +250,7 @@ def upsell_by_category(spark: SparkSession, source: str | Tables, scope: Scope |
     return upsell_categories(t, scope, scale)
 
 
+@presented("-upsells", "category")
 def us_upsell_by_category(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Top ten upsell categories of United States properties, values in dollars at the fixed rate."""
     scope = resolve(scope).replace(us=True)

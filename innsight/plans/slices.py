@@ -17,6 +17,7 @@ from innsight.operators.cohort import cohort
 from innsight.plans.behaviour import DISTRIBUTIONS, _bucket_value, in_cohort, live_reservations, summary_rows
 from innsight.plans.catalogue import filter_values
 from innsight.plans.market import METRICS, daily_trend_rows, live_reservation_counts, room_totals
+from innsight.plans.common import presented
 from innsight.scope import Scope, resolve
 from innsight.sources.tables import Tables, open_tables
 
@@ -27,6 +28,7 @@ def _segment_list(t: Tables) -> DataFrame:
     )
 
 
+@presented("segment")
 def kpis_by_segment(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """The headline figures for every commercial segment; zeros where a segment has no activity."""
     scope = resolve(scope).replace(segments=())
@@ -43,6 +45,7 @@ def kpis_by_segment(spark: SparkSession, source: str | Tables, scope: Scope | No
     )
 
 
+@presented("segment", "date")
 def trends_by_segment(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Daily smoothed trends per commercial segment, suppressed and smoothed inside the segment.
 
@@ -57,6 +60,7 @@ def trends_by_segment(spark: SparkSession, source: str | Tables, scope: Scope |
 NAMED_REGIONS = list(L.REGION_ORDER)
 
 
+@presented("region", "metric", "sort_order")
 def distributions_by_region(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Lead-time, stay-length and group-size distributions for each named region, in one scan of
     the booking summary: every row is exploded into its three (metric, bucket) pairs."""
@@ -92,6 +96,7 @@ def distributions_by_region(spark: SparkSession, source: str | Tables, scope: Sc
 WEEKDAY_METRICS = {"checkin": "arrival_at", "checkout": "departure_at"}
 
 
+@presented("region", "metric", "sort_order")
 def weekday_by_region(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Arrival and departure weekday profiles for each named region, in one scan."""
     scope = resolve(scope).replace(regions=())
