@@ -7,12 +7,14 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings the results depend on (zone-free timestamps read as local time) or that keep large
-# plans healthy: adaptive execution coalesces small shuffles, splits skewed join partitions and
-# turns joins whose side proves small at run time into broadcast joins.
+# plans healthy: adaptive execution coalesces shuffles to the advisory partition size (not to many
+# tiny tasks), splits skewed join partitions and turns joins whose side proves small at run time
+# into broadcast joins.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
