@@ -147,7 +147,7 @@ def revenue_per_sqm(spark: SparkSession, source: str | Tables, scope: Scope | No
         C.department_of(F.col("category")).alias("department"),
         "property_count",
         "total_revenue",
-        C.ratio(F.col("total_revenue"), F.col("_area")).alias("revenue_per_sqm"),
+        C.safe_divide(F.col("total_revenue"), F.col("_area")).alias("revenue_per_sqm"),
     )
 
 

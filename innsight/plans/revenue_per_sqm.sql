@@ -26,5 +26,5 @@ g AS (
 )
 SELECT COALESCE(m.department, g.category) AS department, g.property_count::BIGINT AS property_count,
        CAST(g.total AS DECIMAL(28, 2)) AS total_revenue,
-       CAST(NULLIF(g.total, 0) AS DOUBLE) / NULLIF(g.area, 0) AS revenue_per_sqm
+       CAST(g.total AS DOUBLE) / NULLIF(g.area, 0) AS revenue_per_sqm
 FROM g LEFT JOIN dep_map m ON g.category = m.category

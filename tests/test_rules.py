@@ -252,3 +252,24 @@ def test_ingest_quarantines_and_deduplicates(spark, tmp_path):
     assert spark.read.parquet(f"{out}/quarantine/reservations.parquet").count() == 1
     again = {r.table_name: r.rows_written for r in raw_table_ingest(spark, folder, out_dir=out).collect()}
     assert again["reservations"] == 1
+
+
+def test_revenue_per_sqm_zero_revenue_is_zero_and_missing_area_is_null(spark):
+    area = (100.0, 50.0, None, 0.0, 3)
+    props = [prop(i, floor_area=area) for i in range(1, 6)] + [prop(9, floor_area=(1.0, 1.0, 1.0, 1.0, 2))]
+    day = D(2024, 3, 1)
+    rows = []
+    for i in list(range(1, 6)) + [9]:
+        rows.append((i, day, "Accommodation", "Revenue", "EUR", Decimal("0.00"), Decimal("0.00")))
+        rows.append((i, day, "FoodAndBeverage", "Revenue", "EUR", Decimal("10.00"), Decimal("10.00")))
+        rows.append((i, day, "Events", "Revenue", "EUR", Decimal("10.00"), Decimal("10.00")))
+        rows.append((i, day, "Wellness", "Revenue", "EUR", Decimal("10.00"), Decimal("10.00")))
+        rows.append((i, day, "Wellness", "TaxesRevenue", "EUR", Decimal("99.00"), Decimal("99.00")))
+    folder = write_tables(spark, properties=props, revenue_days=rows)
+    from innsight.plans import revenue
+
+    got = {r.department: (r.property_count, r.revenue_per_sqm) for r in revenue.revenue_per_sqm(spark, folder).collect()}
+    assert got["Rooms"] == (5, 0.0)
+    assert got["Food & Beverage"] == (5, pytest.approx(50.0 / 250.0))
+    assert got["Events & Meetings"] == (5, None)
+    assert got["Wellness & Spa"] == (5, None)
