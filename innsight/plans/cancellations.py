@@ -160,7 +160,9 @@ def channel_adr(spark: SparkSession, source: str | Tables, scope: Scope | None =
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     rev = revenue_column(scope)
-    open_nights = t.room_days.where(F.col("rooms_occupied") > 0).select(
+    open_nights = t.room_days.where(
+        (F.col("rooms_occupied") > 0) & R.in_date_window("stay_date", scope.start, scope.end)
+    ).select(
         "property_id", "stay_date", (F.col(rev).cast("double") / F.col("rooms_occupied")).alias("_night_adr")
     )
     matched = per_night.join(open_nights, ["property_id", "stay_date"])
