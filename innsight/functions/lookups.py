@@ -162,6 +162,14 @@ GROUP_SIZE_BUCKETS: tuple[tuple[str, int | None, int | None], ...] = (
     ("7+ guests", None, None),
 )
 
+# Notice buckets of cancellations, days from cancelling to the planned arrival date.
+NOTICE_BUCKETS: tuple[tuple[str, int | None, int | None], ...] = (
+    ("Same day", 0, 0), ("1-7 days", 1, 7), ("8-30 days", 8, 30), ("31-90 days", 31, 90),
+    ("90+ days", 91, None),
+)
+NOTICE_AFTER_ARRIVAL = "After arrival"
+NOTICE_UNKNOWN = "Unknown"
+
 # Hotel class display order; other members sort after them and the total first.
 HOTEL_CLASS_ORDER: tuple[str, ...] = ("Luxury", "Upscale", "Midscale", "Economy")
 

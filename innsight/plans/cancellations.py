@@ -6,7 +6,7 @@ use the yearly cohort: a fact of year Y counts only for properties in the cohort
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.functions import columns as C
@@ -209,3 +209,39 @@ def channel_behaviour(spark: SparkSession, source: str | Tables, scope: Scope |
         C.safe_divide(F.sum("_guests"), F.sum("_w")).alias("avg_group_size"),
     )
     return M.suppress(grouped, scope.min_properties)
+
+
+NOTICE_LABELS = (*[b[0] for b in L.NOTICE_BUCKETS], L.NOTICE_AFTER_ARRIVAL, L.NOTICE_UNKNOWN)
+
+
+def _notice_bucket() -> Column:
+    days = C.days_between(F.col("arrival_at"), F.col("canceled_at"))
+    expr = F.when(F.col("canceled_at").isNull(), F.lit(L.NOTICE_UNKNOWN)).when(days < 0, F.lit(L.NOTICE_AFTER_ARRIVAL))
+    for label, lo, hi in L.NOTICE_BUCKETS:
+        expr = expr.when(days >= lo if hi is None else days.between(lo, hi), F.lit(label))
+    return expr
+
+
+@presented("year", "sort_order")
+def cancellation_notice_distribution(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
+    """Per creation year, cancellations by notice: how long before the planned arrival guests
+    cancelled (same day up to 90+ days, after arrival, or unknown when no cancellation time is
+    recorded), with each bucket's percent of the year.  Yearly cohorts; years in which fewer than k
+    properties have a cancellation are dropped."""
+    scope = resolve(scope)
+    t = open_tables(spark, source)
+    rows = _created_rows(t, scope, ()).where(F.col("state_code") == F.lit(L.STATE_CANCELLED))
+    per_property = rows.groupBy("year", "property_id", _notice_bucket().alias("notice")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    kept = in_yearly_cohort(per_property, t, scope)
+    properties = kept.groupBy("year").agg(F.count_distinct("property_id").alias("_pc"))
+    grouped = kept.groupBy("year", "notice").agg(F.sum("_n").cast("bigint").alias("cancellations"))
+    out = grouped.join(properties.where(F.col("_pc") >= F.lit(scope.min_properties)), "year")
+    return out.select(
+        "year",
+        "notice",
+        C.ordinal(F.col("notice"), NOTICE_LABELS).alias("sort_order"),
+        "cancellations",
+        M.share("cancellations", ["year"]).alias("pct"),
+    )

@@ -216,29 +216,31 @@ THIS_YEAR_LABEL = "This Year (OTB)"
 LAST_YEAR_LABEL = "Last Year (OTB)"
 
 
-@presented("year_label", "days_ahead")
-def otb_trends(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
-    """Forward-booking pace: metrics by days ahead for both snapshots, suppressed and smoothed.
+def otb_trend_rows(t: Tables, scope: Scope, dims: tuple[str, ...] = (), where: Column | None = None) -> DataFrame:
+    """Per days ahead, label (and ``dims``): property_count and metrics, suppressed and smoothed
+    within each label (and ``dims``).
 
     A snapshot holds one row per property and booked night, so a group's row count is its
-    property count.
+    property count.  ``where`` narrows the cohort further.
     """
-    scope = resolve(scope)
-    t = open_tables(spark, source)
     rows, snap = otb_rows(t, scope)
-    rows = rows.join(members(cohort(t.geography, scope)), "property_id", "left_semi")
+    cohort_df = cohort(t.geography, scope)
+    if where is not None:
+        cohort_df = cohort_df.where(where)
+    rows = rows.join(cohort_df.select("property_id", *dims), "property_id")
     label = F.when(F.col("_this_year"), F.lit(THIS_YEAR_LABEL)).otherwise(F.lit(LAST_YEAR_LABEL))
     is_open = F.col("rooms_occupied") > 0
     rev = F.col(revenue_column(scope))
-    grouped = rows.groupBy("days_ahead", label.alias("year_label")).agg(
+    grouped = rows.groupBy(*dims, "days_ahead", label.alias("year_label")).agg(
         F.count(F.lit(1)).alias("property_count"),
         F.sum(F.when(is_open, rev)).alias("_rev"),
         F.sum(F.when(is_open, F.col("rooms_occupied"))).alias("_occ"),
         F.sum(F.when(is_open, F.col("rooms_available"))).alias("_avail"),
     )
     kept = M.suppress(M.with_room_metrics(grouped), scope.min_properties)
-    smoothed = M.smooth(kept, ["year_label"], "days_ahead", METRICS)
+    smoothed = M.smooth(kept, [*dims, "year_label"], "days_ahead", METRICS)
     return smoothed.select(
+        *dims,
         "days_ahead",
         "year_label",
         "property_count",
@@ -247,6 +249,13 @@ def otb_trends(spark: SparkSession, source: str | Tables, scope: Scope | None =
     )
 
 
+@presented("year_label", "days_ahead")
+def otb_trends(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
+    """Forward-booking pace: metrics by days ahead for the latest snapshot and the one a year
+    earlier, suppressed and smoothed within each snapshot."""
+    return otb_trend_rows(open_tables(spark, source), resolve(scope))
+
+
 def booking_pickup_rows(props: DataFrame, res: DataFrame, scope: Scope) -> DataFrame:
     """Pickup per arrival date and booking date for reservations of active properties."""
     today = scope.as_of

@@ -16,7 +16,7 @@ from innsight.operators import metrics as M
 from innsight.operators.cohort import cohort
 from innsight.plans.behaviour import DISTRIBUTIONS, _bucket_value, in_cohort, live_reservations, summary_rows
 from innsight.plans.catalogue import filter_values
-from innsight.plans.market import METRICS, daily_trend_rows, live_reservation_counts, room_totals
+from innsight.plans.market import METRICS, daily_trend_rows, live_reservation_counts, otb_trend_rows, room_totals
 from innsight.plans.common import presented
 from innsight.scope import Scope, resolve
 from innsight.sources.tables import Tables, open_tables
@@ -57,6 +57,16 @@ def trends_by_segment(spark: SparkSession, source: str | Tables, scope: Scope |
     return daily_trend_rows(t, scope, ("segment",), where=named)
 
 
+@presented("segment", "year_label", "days_ahead")
+def otb_trends_by_segment(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
+    """Forward-booking pace per commercial segment: the on-the-books curve of each segment,
+    suppressed and smoothed inside the segment and snapshot."""
+    scope = resolve(scope).replace(segments=())
+    t = open_tables(spark, source)
+    named = F.col("segment").isNotNull() & (F.col("segment") != F.lit(""))
+    return otb_trend_rows(t, scope, ("segment",), where=named)
+
+
 NAMED_REGIONS = list(L.REGION_ORDER)
 
 
