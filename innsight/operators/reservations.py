@@ -59,9 +59,15 @@ def live(res: DataFrame, scope: Scope) -> DataFrame:
     return res.where(in_window("arrival_at", scope.start, scope.end) & not_cancelled() & not_deleted())
 
 
-def distinct_reservations(res: DataFrame) -> DataFrame:
-    """One row per reservation id (copies agree, so any one of them represents the reservation)."""
-    return res.dropDuplicates(["reservation_id"])
+def distinct_reservations(res: DataFrame, unique: bool = False) -> DataFrame:
+    """One row per reservation id (copies agree, so any one of them represents the reservation).
+    ``unique`` says the input already has one row per id, and skips the shuffle."""
+    return res if unique else res.dropDuplicates(["reservation_id"])
+
+
+def reservation_count(unique: bool = False) -> Column:
+    """Number of distinct reservations in a group; a plain row count when ids are unique."""
+    return F.count(F.lit(1)) if unique else F.count_distinct("reservation_id")
 
 
 @lru_cache(maxsize=None)
@@ -76,9 +82,9 @@ def attach_channels(res: DataFrame, attrs: DataFrame, how: str = "left") -> Data
     return res.join(a, "attributes_key", how).withColumns(dict(_channel_columns()))
 
 
-def reservation_channels(res: DataFrame, attrs: DataFrame) -> DataFrame:
+def reservation_channels(res: DataFrame, attrs: DataFrame, unique: bool = False) -> DataFrame:
     """Each distinct reservation with its origin and channel under every scheme."""
-    base = distinct_reservations(res.select("reservation_id", "attributes_key"))
+    base = distinct_reservations(res.select("reservation_id", "attributes_key"), unique)
     return attach_channels(base, attrs).select(
         "reservation_id", "origin", "sub_origin", *L.CHANNEL_SCHEMES
     )

@@ -103,7 +103,7 @@ def _channel_counts(t: Tables, scope: Scope, scheme: str) -> DataFrame:
     res = live_reservations(t, scope).select("reservation_id", "property_id", "attributes_key")
     labelled = R.attach_channels(res, t.reservation_attributes, how="inner").where(F.col(scheme).isNotNull())
     per_property = labelled.groupBy("property_id", F.col(scheme).alias("channel")).agg(
-        F.count_distinct("reservation_id").alias("_n")
+        R.reservation_count(t.reservations_unique).alias("_n")
     )
     return in_cohort(per_property, t, scope).groupBy("channel").agg(F.sum("_n").cast("bigint").alias("reservations"))
 
@@ -139,7 +139,7 @@ def yearly_reservations(t: Tables, scope: Scope, date_col: str, keep: tuple[str,
     if not cancelled:
         cond = cond & R.not_cancelled()
     res = t.reservations.where(cond).select("reservation_id", "property_id", date_col, *keep)
-    return R.distinct_reservations(res).withColumn("year", F.year(date_col).cast("int"))
+    return R.distinct_reservations(res, t.reservations_unique).withColumn("year", F.year(date_col).cast("int"))
 
 
 def in_yearly_cohort(per_property: DataFrame, t: Tables, scope: Scope) -> DataFrame:
@@ -192,7 +192,7 @@ def weekday_counts(t: Tables, scope: Scope, date_col: str, dims: tuple[str, ...]
         "property_id",
         C.weekday_name(F.col(date_col)).alias("day_of_week"),
         C.weekday_order(F.col(date_col)).alias("sort_order"),
-    ).agg(F.count_distinct("reservation_id").alias("_n"))
+    ).agg(R.reservation_count(t.reservations_unique).alias("_n"))
     grouped = in_cohort(per_property, t, scope, dims).groupBy(*dims, "day_of_week", "sort_order").agg(
         F.sum("_n").cast("bigint").alias("reservations")
     )

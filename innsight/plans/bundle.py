@@ -13,7 +13,8 @@ from innsight.plans import behaviour, benchmarks, cancellations, catalogue, chec
 from innsight.scope import Scope, resolve
 from innsight.session import work_folder
 from innsight.sources import sinks
-from innsight.sources.tables import Tables, open_tables
+from innsight.sources.ingest import curate
+from innsight.sources.tables import Tables, open_tables, table_path
 
 Report = Callable[[SparkSession, "str | Tables", "Scope | None"], DataFrame]
 
@@ -80,16 +81,23 @@ def export_bundle(
     scope: Scope | None = None,
     datasets: dict[str, Report] | None = None,
     parallelism: int = 4,
+    curate_reservations: bool = True,
 ) -> DataFrame:
     """Write every dataset under ``out_dir/json/<name>`` and ``out_dir/csv/<name>`` and return the
     manifest, which is also written to ``out_dir/manifest``.  A dataset that fails is recorded as
     'failed' and the others still run; each rerun replaces the dataset folders whole.
 
+    With ``curate_reservations`` the reservation table is curated once into ``out_dir/inputs``
+    (redelivered copies removed, see :mod:`innsight.sources.ingest`) and every dataset reads that
+    copy, so the de-duplication shuffle runs once instead of once per dataset.
+
     The datasets are independent Spark jobs with small outputs; up to ``parallelism`` of them are
     submitted at once so the cluster is not left idle between them.
     """
     scope = resolve(scope)
     t = open_tables(spark, source)
+    if curate_reservations and not t.reservations_unique:
+        t = curated_inputs(spark, t, f"{out_dir}/inputs")
     chosen = datasets or EXPORT_DATASETS
 
     def write_one(name: str) -> tuple[str, int | None, str]:
@@ -107,6 +115,16 @@ def export_bundle(
     return sinks.read_json(spark, f"{out_dir}/manifest", manifest)
 
 
+def curated_inputs(spark: SparkSession, t: Tables, folder: str) -> Tables:
+    """Curate the reservation table of ``t`` into ``folder`` and return a handle that reads the
+    curated copy and skips per-analysis de-duplication."""
+    curate(spark, t.folder, folder, tables=("reservations",))
+    return Tables(
+        spark, t.folder, overrides={"reservations": table_path(f"{folder}/curated", "reservations")},
+        reservations_unique=True,
+    )
+
+
 def report_bundle_export(
     spark: SparkSession, source: str | Tables, scope: Scope | None = None, out_dir: str | None = None
 ) -> DataFrame:

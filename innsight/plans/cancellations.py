@@ -152,7 +152,7 @@ def channel_adr(spark: SparkSession, source: str | Tables, scope: Scope | None =
     res = t.reservations.where(R.not_cancelled() & R.not_deleted()).select(
         "reservation_id", "property_id", "attributes_key", "arrival_at", "departure_at"
     )
-    res = R.attach_channels(R.distinct_reservations(res), t.reservation_attributes, how="inner")
+    res = R.attach_channels(R.distinct_reservations(res, t.reservations_unique), t.reservation_attributes, how="inner")
     res = res.where(F.col("two_way").isNotNull()).withColumnRenamed("two_way", "channel")
     per_night = (
         R.nights(res, scope.start, scope.end, keep=("channel",))

@@ -41,7 +41,7 @@ def property_geography(spark: SparkSession, source: str | Tables, scope: Scope |
 def reservation_channels(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Each distinct reservation with its origin and its channel under the three schemes."""
     t = open_tables(spark, source)
-    return R.reservation_channels(t.reservations, t.reservation_attributes)
+    return R.reservation_channels(t.reservations, t.reservation_attributes, t.reservations_unique)
 
 
 def reservation_nights(
@@ -56,7 +56,8 @@ def reservation_nights(
     res = R.distinct_reservations(
         t.reservations.select(
             "reservation_id", "property_id", "arrival_at", "departure_at", "state_code", "is_deleted"
-        )
+        ),
+        t.reservations_unique,
     )
     return R.nights(res, start, end, keep=("state_code", "is_deleted")).select(
         "reservation_id", "property_id", "stay_date", "state_code", "is_deleted"

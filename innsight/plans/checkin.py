@@ -27,7 +27,7 @@ def _online_checkins(t: Tables, scope: Scope) -> DataFrame:
     rows = t.reservations.where(
         R.in_window("online_checkin_finished_at", scope.start, scope.end) & R.not_deleted()
     ).select("reservation_id", "property_id")
-    per_property = rows.groupBy("property_id").agg(F.count_distinct("reservation_id").alias("_n"))
+    per_property = rows.groupBy("property_id").agg(R.reservation_count(t.reservations_unique).alias("_n"))
     kept = per_property.join(members(cohort(t.geography, scope)), "property_id", "left_semi")
     return kept.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("reservations"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from innsight.functions import columns as C
 from innsight.operators import metrics as M
 from innsight.operators.cohort import active_test, cohort
+from innsight.operators import reservations as R
 from innsight.operators.reservations import in_window, live, not_cancelled, not_deleted
 from innsight.plans.common import currency_test, members, presented, revenue_column, room_rows, ytd_rows
 from innsight.scope import Scope, resolve
@@ -32,7 +33,7 @@ def live_reservation_counts(t: Tables, scope: Scope, cohort_df: DataFrame, dims:
     per property whatever the size of the cohort or the share of its largest property.
     """
     res = live(t.reservations, scope).select("reservation_id", "property_id")
-    per_property = res.groupBy("property_id").agg(F.count_distinct("reservation_id").alias("_n"))
+    per_property = res.groupBy("property_id").agg(R.reservation_count(t.reservations_unique).alias("_n"))
     per_property = per_property.join(cohort_df.select("property_id", *dims), "property_id")
     return per_property.groupBy(*dims).agg(
         F.sum("_n").cast("bigint").alias("reservations"), F.count(F.lit(1)).alias("enterprises")
@@ -256,7 +257,7 @@ def otb_trends(spark: SparkSession, source: str | Tables, scope: Scope | None =
     return otb_trend_rows(open_tables(spark, source), resolve(scope))
 
 
-def booking_pickup_rows(props: DataFrame, res: DataFrame, scope: Scope) -> DataFrame:
+def booking_pickup_rows(props: DataFrame, res: DataFrame, scope: Scope, unique: bool = False) -> DataFrame:
     """Pickup per arrival date and booking date for reservations of active properties."""
     today = scope.as_of
     since = today - timedelta(days=scope.pickup_days)
@@ -270,7 +271,7 @@ def booking_pickup_rows(props: DataFrame, res: DataFrame, scope: Scope) -> DataF
         "reservation_id",
     )
     per_property = keyed.groupBy("stay_date", "booked_on", "property_id").agg(
-        F.count_distinct("reservation_id").alias("_n")
+        R.reservation_count(unique).alias("_n")
     )
     per_property = per_property.join(props.where(active_test()).select("property_id"), "property_id", "left_semi")
     return per_property.groupBy("stay_date", "booked_on").agg(
@@ -285,7 +286,7 @@ def booking_pickup(spark: SparkSession, source: str | Tables, scope: Scope | Non
     """Reservations created in the last 30 days for arrivals from today on."""
     scope = resolve(scope)
     t = open_tables(spark, source)
-    return booking_pickup_rows(t.properties, t.reservations, scope)
+    return booking_pickup_rows(t.properties, t.reservations, scope, t.reservations_unique)
 
 
 @presented("day_of_year")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from innsight.functions import columns as C
 from innsight.functions import lookups as L
 from innsight.operators import metrics as M
+from innsight.operators import reservations as R
 from innsight.operators.cohort import cohort
 from innsight.plans.behaviour import DISTRIBUTIONS, _bucket_value, in_cohort, live_reservations, summary_rows
 from innsight.plans.catalogue import filter_values
@@ -124,7 +125,7 @@ def weekday_by_region(spark: SparkSession, source: str | Tables, scope: Scope |
         "property_id", "reservation_id", "_p.*"
     )
     per_property = long.groupBy("property_id", "metric", "day_of_week", "sort_order").agg(
-        F.count_distinct("reservation_id").alias("_n")
+        R.reservation_count(t.reservations_unique).alias("_n")
     )
     named = in_cohort(per_property, t, scope, ("region",)).where(F.col("region").isin(NAMED_REGIONS))
     grouped = named.groupBy("region", "metric", "day_of_week", "sort_order").agg(

@@ -20,18 +20,35 @@ def table_path(folder: str, name: str) -> str:
 
 
 class Tables:
-    """The twelve source tables under one folder (a local path or any Hadoop URI)."""
-
-    def __init__(self, spark: SparkSession, folder: str):
+    """The twelve source tables under one folder (a local path or any Hadoop URI).
+
+    ``overrides`` maps a table name to another dataset path (for example a curated copy).
+    ``reservations_unique`` declares that the reservation table holds no redelivered copies, as
+    after curation; reservation sets are then taken as they are and counted without DISTINCT,
+    which saves one shuffle of the reservations per analysis.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        overrides: dict[str, str] | None = None,
+        reservations_unique: bool = False,
+    ):
         self.spark = spark
         self.folder = folder
+        self.overrides = dict(overrides or {})
+        self.reservations_unique = reservations_unique
         self._cache: dict[str, DataFrame] = {}
 
+    def path_of(self, name: str) -> str:
+        return self.overrides.get(name) or table_path(self.folder, name)
+
     def table(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise KeyError(f"unknown table {name}")
         if name not in self._cache:
-            df = self.spark.read.parquet(table_path(self.folder, name))
+            df = self.spark.read.parquet(self.path_of(name))
             check_schema(name, df.schema)
             self._cache[name] = df.select(*[f.name for f in SCHEMAS[name].fields])
         return self._cache[name]

@@ -72,3 +72,21 @@ def test_stay_nights_equal_a_range_join(spark, sf_dir):
 def test_revpar_is_adr_times_occupancy(spark, sf_dir):
     row = market.market_kpis(spark, sf_dir).first()
     assert row.revpar == pytest.approx(row.adr * row.occupancy / 100)
+
+
+def test_curated_reservations_give_the_same_reports(spark, sf_dir, tmp_path):
+    from innsight.plans import bundle, cancellations, checkin
+    from innsight.sources.tables import Tables
+
+    curated = bundle.curated_inputs(spark, Tables(spark, sf_dir), str(tmp_path / "inputs"))
+    assert curated.reservations_unique
+    raw = Tables(spark, sf_dir)
+    reports = (
+        market.market_kpis, market.booking_pickup, behaviour.channel_mix, behaviour.behaviour_annual,
+        behaviour.checkout_weekday, cancellations.cancellation_lost_revenue, cancellations.channel_adr,
+        checkin.online_checkin_split, slices.weekday_by_region, catalogue.reservation_channels,
+    )
+    for report in reports:
+        a = [tuple(r) for r in report(spark, curated).collect()]
+        b = [tuple(r) for r in report(spark, raw).collect()]
+        assert a and same_rows(a, b) is None, report.__name__
