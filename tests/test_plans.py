@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from innsight.plans import behaviour, benchmarks, cancellations, catalogue, checkin, market, revenue, slices
@@ -99,3 +101,71 @@ def test_headline_figures_scan_each_fact_table_once(spark, sf_dir):
     text = _formatted(spark, market.market_kpis(spark, sf_dir))
     assert text.count("/room_days.parquet]") == 1
     assert text.count("/reservations.parquet]") == 1
+
+
+FACT_TABLES = ("reservations", "room_days", "booking_summary", "revenue_days", "transactions",
+               "upsell_channels", "upsell_products", "checkin_days", "otb_snapshots")
+# Reports whose fact table already holds one row per property and night, the first aggregation
+# level, so their raw rows meet the cohort directly.
+PER_NIGHT_GRAIN = ("daily_trends", "otb_trends")
+
+
+def _tree(plan: str) -> list[tuple[int, str]]:
+    """(depth, node text) per plan line, without tree drawing and code-generation stage marks."""
+    out = []
+    for line in plan.splitlines():
+        stripped = line.lstrip(" :+-")
+        out.append((len(line) - len(stripped), re.sub(r"^\*\(\d+\) ", "", stripped)))
+    return out
+
+
+def _subtree(nodes, i):
+    depth = nodes[i][0]
+    j = i + 1
+    while j < len(nodes) and nodes[j][0] > depth:
+        j += 1
+    return nodes[i + 1:j]
+
+
+def _static_plan(spark, build) -> str:
+    """Physical plan with broadcasting and adaptive re-planning off, as when every side is big."""
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return _plan(build())
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+
+
+def _raw_property_shuffles(plan: str) -> list[str]:
+    """Shuffles on property_id alone that carry fact rows not reduced by an aggregate."""
+    nodes = _tree(plan)
+    found = []
+    for i, (_, text) in enumerate(nodes):
+        if not re.match(r"Exchange hashpartitioning\(property_id#\d+L?, \d+\)", text):
+            continue
+        below = _subtree(nodes, i)
+        scans = [t for _, t in below if "FileScan" in t]
+        if not any(f"/{table}.parquet" in s for s in scans for table in FACT_TABLES):
+            continue
+        if not (below and below[0][1].startswith(("HashAggregate", "ObjectHashAggregate", "SortAggregate"))):
+            found.append(text)
+    return found
+
+
+def test_raw_shuffle_check_catches_a_raw_join(spark, sf_dir):
+    from innsight.sources.tables import open_tables
+
+    t = open_tables(spark, sf_dir)
+    raw = t.reservations.join(t.properties.select("property_id", "segment"), "property_id").groupBy("segment").count()
+    assert _raw_property_shuffles(_static_plan(spark, lambda: raw))
+
+
+@pytest.mark.parametrize("name", sorted(set(REPORTS) - set(PER_NIGHT_GRAIN)))
+def test_no_raw_fact_rows_are_shuffled_by_property(spark, sf_dir, name):
+    """With broadcasting off, every shuffle on property_id alone that carries fact rows is fed by
+    an aggregate, so a property holding a third of the rows reaches it as partial rows."""
+    plan = _static_plan(spark, lambda: REPORTS[name](spark, sf_dir))
+    assert not _raw_property_shuffles(plan), name
