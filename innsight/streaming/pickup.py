@@ -5,8 +5,9 @@ copies are removed by a stateful de-duplication on the reservation id; its state
 watermark on ``loaded_at`` (the landing time the files are ordered by, read as UTC), so a copy landing within the
 delay is recognised and older state is released.  Each micro-batch is reduced to counts per
 (arrival date, booking date, property) and written as that batch's own partition of a partial
-table (overwritten if the batch is replayed after a failure, so it is counted once).  The running
-result is then rebuilt from the partials and replaces the result table.  The checkpoint holds the
+table (overwritten if the batch is replayed after a failure, so it is counted once); every few
+batches the counts so far are compacted into one folder.  The running result is then rebuilt from
+the last compaction and the partials after it, and replaces the result table.  The checkpoint holds the
 source progress and the de-duplication state, so a stopped job resumes where it stopped.
 """
 
@@ -28,6 +29,14 @@ from innsight.sources.schemas import SCHEMAS
 from innsight.sources.tables import Tables, open_tables
 
 KEYS = ("stay_date", "booked_on", "property_id")
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("stay_date", T.DateType()),
+        T.StructField("booked_on", T.DateType()),
+        T.StructField("property_id", T.LongType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
 PARTIAL_SCHEMA = T.StructType(
     [
         T.StructField("stay_date", T.DateType()),
@@ -68,6 +77,11 @@ def roll_up(partials: DataFrame) -> DataFrame:
     )
 
 
+def level_one(parts: DataFrame) -> DataFrame:
+    """Merge partial counts into one row per (arrival, booking, property)."""
+    return parts.groupBy(*KEYS).agg(F.sum("n").alias("n"))
+
+
 def run_pickup_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -77,15 +91,22 @@ def run_pickup_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int = 1,
     max_batches: int | None = None,
+    compact_every: int = 20,
 ) -> DataFrame:
     """Process every reservation file available under ``landing_dir`` (at any folder depth) and
     return the result.
 
-    ``out_dir`` holds the checkpoint, the partial table and the result table; running again with
-    the same ``out_dir`` resumes from the checkpoint.  ``max_batches`` stops the job early (after
-    that many micro-batches), which is how a restart is exercised.
+    ``out_dir`` holds the checkpoint, the per-batch partial counts, the compacted counts and the
+    result table; running again with the same ``out_dir`` resumes from the checkpoint.  Every
+    ``compact_every`` batches the counts so far are merged into one compacted folder, so each batch
+    reads at most one compacted folder and ``compact_every`` partials, however long the stream
+    runs.  Compactions happen at fixed batch ids (``compact_every - 1``, ``2 * compact_every - 1``,
+    ...), so a replayed or resumed batch finds its base without listing folders.  Keep
+    ``compact_every`` fixed for the life of a job folder.  ``max_batches`` stops the job early
+    (after that many micro-batches), which is how a restart is exercised.
     """
     scope = resolve(scope)
+    k = max(1, compact_every)
     active = properties.where(active_test()).select("property_id")
     reader = (
         spark.readStream.schema(SCHEMAS["reservations"])
@@ -97,13 +118,31 @@ def run_pickup_stream(
     stream = pickup_rows(reader.parquet(landing_dir), scope)
     unique = stream.withWatermark("landed_at", REDELIVERY_DELAY).dropDuplicatesWithinWatermark(["reservation_id"])
     partial_dir = f"{out_dir}/partials"
+    compacted_dir = f"{out_dir}/compacted"
     result_dir = f"{out_dir}/result"
 
+    def partials_between(low: int, high: int) -> DataFrame:
+        """Partial counts of batches low < epoch <= high."""
+        parts = spark.read.schema(PARTIAL_SCHEMA).parquet(partial_dir)
+        return parts.where((F.col("epoch") > F.lit(low)) & (F.col("epoch") <= F.lit(high))).drop("epoch")
+
+    def counts_up_to(epoch: int) -> DataFrame:
+        """All counts of batches 0..epoch, from the last compaction at or before it."""
+        base = (epoch + 1) // k * k - 1
+        if base < 0:
+            return partials_between(-1, epoch)
+        compacted = spark.read.schema(STATE_SCHEMA).parquet(f"{compacted_dir}/epoch={base}")
+        return compacted.unionByName(partials_between(base, epoch))
+
     def apply_batch(batch: DataFrame, epoch: int) -> None:
         counts = batch.join(active, "property_id", "left_semi").groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
         counts.write.mode("overwrite").parquet(f"{partial_dir}/epoch={epoch}")
-        partials = spark.read.schema(PARTIAL_SCHEMA).parquet(partial_dir)
-        roll_up(partials).write.mode("overwrite").parquet(result_dir)
+        if (epoch + 1) % k == 0:
+            before = counts_up_to(epoch - k) if epoch >= k else None
+            since = partials_between(epoch - k, epoch) if epoch >= k else partials_between(-1, epoch)
+            merged = since if before is None else before.unionByName(since)
+            level_one(merged).write.mode("overwrite").parquet(f"{compacted_dir}/epoch={epoch}")
+        roll_up(counts_up_to(epoch)).write.mode("overwrite").parquet(result_dir)
 
     query = (
         unique.writeStream.foreachBatch(apply_batch)
@@ -120,7 +159,7 @@ def run_pickup_stream(
     try:
         return spark.read.parquet(result_dir)
     except AnalysisException:
-        return roll_up(spark.createDataFrame([], PARTIAL_SCHEMA))
+        return roll_up(spark.createDataFrame([], STATE_SCHEMA))
 
 
 def booking_pickup_stream(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from innsight.plans.market import booking_pickup
 from innsight.sources.schemas import SCHEMAS
 from innsight.streaming.pickup import run_pickup_stream
@@ -18,7 +20,8 @@ def _landing_files(spark, folder, batches):
         spark.createDataFrame(rows, SCHEMAS["reservations"]).coalesce(1).write.parquet(f"{folder}/part-{i:03d}")
 
 
-def test_stream_equals_batch_and_resumes(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [1, 2, 20])
+def test_stream_equals_batch_and_resumes(spark, tmp_path, compact_every):
     created = TS(2026, 5, 20, 9)
     first = [
         res(1, 1, arrival=TS(2026, 6, 10), departure=TS(2026, 6, 12), created=created, loaded=TS(2026, 5, 20)),
@@ -44,9 +47,9 @@ def test_stream_equals_batch_and_resumes(spark, tmp_path):
     out = str(tmp_path / "job")
     properties = spark.read.parquet(f"{tables}/properties.parquet")
 
-    partial = run_pickup_stream(spark, str(landing), properties, out, max_batches=1).collect()
-    assert partial, "the first batch already produces pickup rows"
-    result = run_pickup_stream(spark, str(landing), properties, out)
+    partial = run_pickup_stream(spark, str(landing), properties, out, max_batches=1, compact_every=compact_every)
+    assert partial.collect(), "the first batch already produces pickup rows"
+    result = run_pickup_stream(spark, str(landing), properties, out, compact_every=compact_every)
     expected = booking_pickup(spark, tables)
     cols = expected.columns
     assert same_rows([tuple(r) for r in result.select(*cols).collect()], [tuple(r) for r in expected.collect()]) is None
@@ -55,5 +58,5 @@ def test_stream_equals_batch_and_resumes(spark, tmp_path):
     assert got[(dt.date(2026, 6, 20), dt.date(2026, 5, 10))] == (1, 1)
     assert (dt.date(2026, 6, 15), dt.date(2026, 5, 20)) not in got
 
-    rerun = run_pickup_stream(spark, str(landing), properties, out)
+    rerun = run_pickup_stream(spark, str(landing), properties, out, compact_every=compact_every)
     assert sorted(map(tuple, rerun.collect())) == sorted(map(tuple, result.collect()))
