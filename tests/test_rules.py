@@ -273,3 +273,66 @@ def test_revenue_per_sqm_zero_revenue_is_zero_and_missing_area_is_null(spark):
     assert got["Food & Beverage"] == (5, pytest.approx(50.0 / 250.0))
     assert got["Events & Meetings"] == (5, None)
     assert got["Wellness & Spa"] == (5, None)
+
+
+def _uk_and_german_hotels():
+    """Five United Kingdom hotels booking in GBP and five German ones in EUR, one night each."""
+    props = [prop(i, country="United Kingdom", hotel_class="Luxury") for i in range(1, 6)]
+    props += [prop(i, country="Germany", hotel_class="Economy") for i in range(6, 11)]
+    day = D(2025, 3, 1)
+    rooms = [room(i, day, 5, 10, revenue=500, currency="GBP", revenue_local=400) for i in range(1, 6)]
+    rooms += [room(i, day, 5, 10, revenue=300) for i in range(6, 11)]
+    fx = [("GBP", Decimal("0.800000"), D(2024, 1, 1), D(9999, 12, 31))]
+    return props, rooms, fx
+
+
+def test_local_mode_benchmark_converts_only_the_total(spark):
+    from innsight.plans import benchmarks
+
+    props, rooms, fx = _uk_and_german_hotels()
+    folder = write_tables(spark, properties=props, room_days=rooms, fx_rates=fx)
+    scope = Scope(countries=("United Kingdom",), local=True)
+    rows = {(r.region, r.is_total): r for r in benchmarks.regional_monthly(spark, folder, scope).collect()}
+    member = rows[("Europe", False)]
+    assert (member.property_count, member.adr, member.occupancy) == (5, pytest.approx(80.0), pytest.approx(50.0))
+    total = rows[(None, True)]
+    assert total.property_count == 10
+    assert total.adr == pytest.approx((2500 + 1500) / 50 * 0.8)
+    assert total.revpar == pytest.approx((2500 + 1500) / 100 * 0.8)
+    assert total.occupancy == pytest.approx(50.0)
+
+
+def test_local_mode_upsell_values_use_the_selected_currency(spark):
+    from innsight.plans import revenue
+
+    props, rooms, fx = _uk_and_german_hotels()
+    products = [(i, D(2025, 3, 1), "Late checkout", "Accommodation", 2, Decimal("20.00")) for i in range(1, 11)]
+    folder = write_tables(spark, properties=props, room_days=rooms, fx_rates=fx, upsell_products=products)
+    base = {r.category: r for r in revenue.upsell_by_category(spark, folder, Scope(countries=("United Kingdom",))).collect()}
+    local = {r.category: r for r in revenue.upsell_by_category(
+        spark, folder, Scope(countries=("United Kingdom",), local=True)).collect()}
+    assert base["Accommodation"].total_value == pytest.approx(100.0)
+    assert local["Accommodation"].total_value == pytest.approx(80.0)
+    assert local["Accommodation"].avg_value == pytest.approx(8.0)
+    us = {r.category: r for r in revenue.us_upsell_by_category(spark, folder).collect()}
+    assert us == {}
+
+
+def test_selected_states_get_member_rows_beside_the_us_total(spark):
+    from innsight.plans import benchmarks
+
+    ca = '{"CountrySubdivisionCode": "US-CA"}'
+    ny = '{"CountrySubdivisionCode": "US-NY"}'
+    props = [prop(i, country="United States", address=ca, city="Los Angeles") for i in range(1, 6)]
+    props += [prop(i, country="United States", address=ny, city="New York") for i in range(6, 9)]
+    day = D(2025, 3, 1)
+    rooms = [room(i, day, 5, 10, revenue=0, currency="USD", revenue_local=600) for i in range(1, 9)]
+    rooms.append(room(9, day, 5, 10, revenue=100, currency="EUR"))  # not a US property
+    folder = write_tables(spark, properties=props, room_days=rooms)
+    picked = {r.state_name: r for r in benchmarks.state_annual(spark, folder, Scope(states=("California", "US-NY"))).collect()}
+    assert set(picked) == {"California", "US Total"}  # New York has only three properties
+    assert picked["California"].property_count == 5 and picked["California"].adr == pytest.approx(120.0)
+    assert picked["US Total"].property_count == 8 and picked["US Total"].is_total
+    only_la = {r.state_name: r.property_count for r in benchmarks.state_annual(
+        spark, folder, Scope(states=("California",), cities=("New York",))).collect()}
+    assert only_la == {"US Total": 3}
