@@ -61,8 +61,6 @@ EXPORT_DATASETS: dict[str, Report] = {
     "trends_by_segment": slices.trends_by_segment,
     "distributions_by_region": slices.distributions_by_region,
     "weekday_by_region": slices.weekday_by_region,
-    "cancellation_notice_distribution": cancellations.cancellation_notice_distribution,
-    "otb_trends_by_segment": slices.otb_trends_by_segment,
 }
 
 MANIFEST_SCHEMA = T.StructType(

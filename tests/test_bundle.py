@@ -64,3 +64,8 @@ def test_dashboard_gates_the_market_tab_on_cohort_size(spark, sf_dir):
     names = {r.dataset for r in served.select("dataset").distinct().collect()}
     assert "property_count" in names and "regional_annual" in names
     assert not names & set(bundle.GATED_TAB)
+
+
+def test_export_lists_the_forty_one_datasets():
+    assert len(bundle.EXPORT_DATASETS) == 41
+    assert list(bundle.EXPORT_DATASETS)[:3] == ["export_metadata", "property_count", "market_kpis"]
