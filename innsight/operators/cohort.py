@@ -9,6 +9,7 @@ and Spark broadcasts them when its size estimate allows; otherwise it falls back
 
 from __future__ import annotations
 
+import weakref
 from datetime import date
 from functools import lru_cache
 
@@ -101,23 +102,41 @@ COHORT_COLUMNS = (
 )
 
 
+# Cohort frames per property frame, reused by every analysis built in the same session (the
+# frames are immutable plans; building one is a series of JVM calls).
+_COHORTS: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
+
+
+def _memo(props: DataFrame, key: tuple, build) -> DataFrame:
+    cache = _COHORTS.setdefault(props, {})
+    if key not in cache:
+        cache[key] = build()
+    return cache[key]
+
+
 def cohort(props: DataFrame, scope: Scope, anchor: date | None = None, **filters: bool) -> DataFrame:
     """Cohort properties at ``anchor`` (default: the scope's cohort anchor) with their attributes.
 
     Keyword switches (``segments``, ``countries``, ``regions``, ``states``, ``cities``) turn single
     scope filters off, e.g. for benchmark totals that ignore geography.
     """
-    test = tenure_at(anchor or scope.anchor, scope.go_live_days) & scope_test(scope, **filters)
-    return with_geography(props).where(test).select(*COHORT_COLUMNS)
+    day = anchor or scope.anchor
+
+    def build() -> DataFrame:
+        test = tenure_at(day, scope.go_live_days) & scope_test(scope, **filters)
+        return with_geography(props).where(test).select(*COHORT_COLUMNS)
+
+    return _memo(props, ("cohort", scope, day, tuple(sorted(filters.items()))), build)
 
 
 def yearly_cohort(props: DataFrame, scope: Scope, years: tuple[int, ...] | None = None, **filters: bool) -> DataFrame:
     """One row per year Y and property in the cohort anchored on 1 January of Y."""
-    ys = list(years or scope.years)
-    expanded = with_geography(props).withColumn(
-        "year", F.explode(F.array(*[F.lit(y) for y in ys]))
-    )
-    anchor = F.make_date(F.col("year"), F.lit(1), F.lit(1))
-    return expanded.where(tenure_test(anchor, scope.go_live_days) & scope_test(scope, **filters)).select(
-        "year", *COHORT_COLUMNS
-    )
+    ys = tuple(years or scope.years)
+
+    def build() -> DataFrame:
+        expanded = with_geography(props).withColumn("year", F.explode(F.array(*[F.lit(y) for y in ys])))
+        anchor = F.make_date(F.col("year"), F.lit(1), F.lit(1))
+        test = tenure_test(anchor, scope.go_live_days) & scope_test(scope, **filters)
+        return expanded.where(test).select("year", *COHORT_COLUMNS)
+
+    return _memo(props, ("yearly", scope, ys, tuple(sorted(filters.items()))), build)
