@@ -126,6 +126,29 @@ def us_channel_mix(spark: SparkSession, source: str | Tables, scope: Scope | Non
     return counts.select(label.alias("channel"), "reservations")
 
 
+@presented("state_name", "-reservations", "channel")
+def state_channel_mix(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
+    """Live reservations of United States properties per state and three-way channel, with each
+    channel's percent of the state.  Properties without a named state are left out; states with
+    fewer than k properties having a classified live reservation are dropped, since a per-state
+    mix can otherwise expose a single hotel."""
+    scope = resolve(scope).replace(us=True)
+    t = open_tables(spark, source)
+    res = live_reservations(t, scope).select("reservation_id", "property_id", "attributes_key")
+    labelled = R.attach_channels(res, t.reservation_attributes, how="inner").where(F.col("three_way").isNotNull())
+    per_property = labelled.groupBy("property_id", F.col("three_way").alias("channel")).agg(
+        R.reservation_count(t.reservations_unique).alias("_n")
+    )
+    named = in_cohort(per_property, t, scope, ("state_name",)).where(F.col("state_name").isNotNull())
+    counts = named.groupBy("state_name", "channel").agg(F.sum("_n").cast("bigint").alias("reservations"))
+    states = named.groupBy("state_name").agg(F.count_distinct("property_id").alias("_pc"))
+    kept = counts.join(states.where(F.col("_pc") >= F.lit(scope.min_properties)), "state_name")
+    label = F.when(F.col("channel") == F.lit(THIRD_PARTY), F.lit(THIRD_PARTY_DISPLAY)).otherwise(F.col("channel"))
+    return kept.select(
+        "state_name", label.alias("channel"), "reservations", M.share("reservations", ["state_name"]).alias("pct")
+    )
+
+
 def years_window(years: tuple[int, ...]) -> tuple[date, date]:
     return date(min(years), 1, 1), date(max(years) + 1, 1, 1)
 
