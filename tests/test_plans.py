@@ -32,6 +32,15 @@ REPORTS = {
     "reservation_nights": catalogue.reservation_nights,
     "filter_options": catalogue.filter_options,
     "weekday_by_region": slices.weekday_by_region,
+    "state_channel_mix": behaviour.state_channel_mix,
+    "cancellation_notice_distribution": cancellations.cancellation_notice_distribution,
+    "otb_trends_by_segment": slices.otb_trends_by_segment,
+    "kpis_by_segment": slices.kpis_by_segment,
+    "distributions_by_region": slices.distributions_by_region,
+    "cancellation_stats": cancellations.cancellation_stats,
+    "payment_type_mix": behaviour.payment_type_mix,
+    "onsite_checkin_methods": checkin.onsite_checkin_methods,
+    "upsell_by_channel": revenue.upsell_by_channel,
 }
 
 
@@ -107,7 +116,7 @@ FACT_TABLES = ("reservations", "room_days", "booking_summary", "revenue_days", "
                "upsell_channels", "upsell_products", "checkin_days", "otb_snapshots")
 # Reports whose fact table already holds one row per property and night, the first aggregation
 # level, so their raw rows meet the cohort directly.
-PER_NIGHT_GRAIN = ("daily_trends", "otb_trends")
+PER_NIGHT_GRAIN = ("daily_trends", "otb_trends", "otb_trends_by_segment")
 
 
 def _tree(plan: str) -> list[tuple[int, str]]:
