@@ -13,6 +13,9 @@ from datetime import date
 from innsight.functions.lookups import STATE_CODE_TO_NAME
 
 
+SEQUENCE_FIELDS = ("years", "regions", "countries", "segments", "states", "cities")
+
+
 @dataclass(frozen=True)
 class Scope:
     """Filters and parameters of one request.
@@ -42,14 +45,19 @@ class Scope:
     otb_days: int = 274
     pickup_days: int = 30
 
+    def __post_init__(self) -> None:
+        # Filters may be given as any sequence; tuples keep the scope hashable and immutable.
+        for key in SEQUENCE_FIELDS:
+            value = getattr(self, key)
+            if isinstance(value, str):
+                value = (value,)
+            object.__setattr__(self, key, tuple(value or ()))
+
     @property
     def anchor(self) -> date:
         return self.cohort_anchor or self.start
 
     def replace(self, **changes) -> "Scope":
-        for key in ("years", "regions", "countries", "segments", "states", "cities"):
-            if key in changes and changes[key] is not None:
-                changes[key] = tuple(changes[key])
         return dataclasses.replace(self, **changes)
 
     def state_codes(self) -> tuple[str, ...]:
