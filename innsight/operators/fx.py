@@ -2,8 +2,7 @@
 
 The rate table is versioned: the current row of a currency has ``valid_to = 9999-12-31``.  Among
 several open rows the largest non-NULL rate wins; EUR, a currency without an open row and one whose
-open rows are all NULL get 1.0, and the last two are flagged with ``is_default``.  The rate table
-is a fixed lookup of a few dozen rows and is broadcast.
+open rows are all NULL get 1.0, and the last two are flagged with ``is_default``.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ def open_rates(fx: DataFrame) -> DataFrame:
 def rates_for(currencies: DataFrame, fx: DataFrame) -> DataFrame:
     """Current rate for each distinct ``currency_code`` of ``currencies``."""
     codes = currencies.select("currency_code").distinct()
-    joined = codes.join(F.broadcast(open_rates(fx)), "currency_code", "left")
+    joined = codes.join(open_rates(fx), "currency_code", "left")
     is_base = F.col("currency_code") == F.lit(L.BASE_CURRENCY)
     return joined.select(
         "currency_code",

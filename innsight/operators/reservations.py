@@ -6,7 +6,7 @@ filters can run before de-duplication and counts use distinct reservation ids.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
@@ -90,6 +90,17 @@ def reservation_channels(res: DataFrame, attrs: DataFrame, unique: bool = False)
     )
 
 
+def may_stay_in(start: date | None = None, end: date | None = None) -> Column:
+    """Whether a stay can have a night inside ``[start, end)``; unlike the clipping of
+    :func:`nights`, these plain comparisons reach the Parquet scan."""
+    test = F.lit(True)
+    if end is not None:
+        test = test & (F.col("arrival_at") < F.lit(end).cast("timestamp_ntz"))
+    if start is not None:
+        test = test & (F.col("departure_at") >= F.lit(start + timedelta(days=1)).cast("timestamp_ntz"))
+    return test
+
+
 def nights(res: DataFrame, start: date | None = None, end: date | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per reservation and night stayed inside ``[start, end)``.
 

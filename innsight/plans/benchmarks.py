@@ -178,7 +178,7 @@ def _state(spark, source, scope, period):
     out = benchmark(
         t, scope, period, ["state_name"], {"state_name": L.US_TOTAL_LABEL},
         total_filters={"states": False},
-        member_where=F.col("state_code").isin(codes) if codes else None,
+        member_where=(F.col("state_code").isin(codes) & F.col("state_name").isNotNull()) if codes else None,
         with_members=bool(codes),
     )
     return out.select("state_name", "is_total", period, "property_count", *METRICS)

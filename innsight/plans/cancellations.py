@@ -15,7 +15,7 @@ from innsight.operators import metrics as M
 from innsight.operators import reservations as R
 from innsight.operators.cohort import cohort
 from innsight.plans.behaviour import in_yearly_cohort, years_window, yearly_reservations
-from innsight.plans.common import presented, revenue_column
+from innsight.plans.common import currency_test, presented, revenue_column
 from innsight.scope import Scope, resolve
 from innsight.sources.tables import Tables, open_tables
 
@@ -149,7 +149,9 @@ def channel_adr(spark: SparkSession, source: str | Tables, scope: Scope | None =
     """
     scope = resolve(scope)
     t = open_tables(spark, source)
-    res = t.reservations.where(R.not_cancelled() & R.not_deleted()).select(
+    res = t.reservations.where(
+        R.not_cancelled() & R.not_deleted() & R.may_stay_in(scope.start, scope.end)
+    ).select(
         "reservation_id", "property_id", "attributes_key", "arrival_at", "departure_at"
     )
     res = R.attach_channels(R.distinct_reservations(res, t.reservations_unique), t.reservation_attributes, how="inner")
@@ -161,7 +163,9 @@ def channel_adr(spark: SparkSession, source: str | Tables, scope: Scope | None =
     )
     rev = revenue_column(scope)
     open_nights = t.room_days.where(
-        (F.col("rooms_occupied") > 0) & R.in_date_window("stay_date", scope.start, scope.end)
+        (F.col("rooms_occupied") > 0)
+        & R.in_date_window("stay_date", scope.start, scope.end)
+        & currency_test(scope)
     ).select(
         "property_id", "stay_date", (F.col(rev).cast("double") / F.col("rooms_occupied")).alias("_night_adr")
     )

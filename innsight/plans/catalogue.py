@@ -54,7 +54,7 @@ def reservation_nights(
     """One row per distinct reservation and night stayed, optionally inside ``[start, end)``."""
     t = open_tables(spark, source)
     res = R.distinct_reservations(
-        t.reservations.select(
+        t.reservations.where(R.may_stay_in(start, end)).select(
             "reservation_id", "property_id", "arrival_at", "departure_at", "state_code", "is_deleted"
         ),
         t.reservations_unique,

@@ -11,7 +11,7 @@ from innsight.operators import fx
 from innsight.operators import metrics as M
 from innsight.operators.cohort import cohort
 from innsight.operators.reservations import in_date_window
-from innsight.plans.common import presented, revenue_column, room_rows
+from innsight.plans.common import currency_test, presented, revenue_column, room_rows
 from innsight.scope import Scope, resolve
 from innsight.sources.tables import Tables, open_tables
 
@@ -19,11 +19,13 @@ MONEY_SUM = "decimal(28,2)"
 
 
 def operating_revenue(t: Tables, scope: Scope) -> DataFrame:
-    """Revenue facts of the window without payment and tax revenue types (any property)."""
+    """Revenue facts of the window without payment and tax revenue types (any property); United States
+    scopes keep dollar rows only."""
     return t.revenue_days.where(
         in_date_window("revenue_date", scope.start, scope.end)
         & F.col("revenue_type").isNotNull()
         & ~F.col("revenue_type").isin(list(L.NON_OPERATING_REVENUE_TYPES))
+        & currency_test(scope)
     )
 
 
@@ -194,13 +196,20 @@ def _local_rate(t: Tables, scope: Scope) -> Column:
     return fx.selected_rate(rows, t.fx_rates)
 
 
+def _upsell_scale(t: Tables, scope: Scope) -> Column:
+    """Factor from the stored EUR upsell values to the money of the scope."""
+    if scope.us:
+        return F.lit(L.EUR_TO_USD_FIXED)
+    return _local_rate(t, scope) if scope.local else F.lit(1.0)
+
+
 @presented("sort_order")
 def upsell_value_by_channel(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Plain mean of the stored per-reservation upsell averages per sales channel; empty when
     fewer than k properties report."""
     scope = resolve(scope)
     t = open_tables(spark, source)
-    scale = _local_rate(t, scope) if scope.local else F.lit(1.0)
+    scale = _upsell_scale(t, scope)
     per_property = _upsell_channel_rows(t, scope).groupBy("property_id").agg(
         *[F.sum(avg_col).alias(f"_s{i}") for i, (_, _, avg_col) in enumerate(L.UPSELL_CHANNELS)],
         *[F.count(avg_col).alias(f"_c{i}") for i, (_, _, avg_col) in enumerate(L.UPSELL_CHANNELS)],
@@ -246,12 +255,12 @@ def upsell_by_category(spark: SparkSession, source: str | Tables, scope: Scope |
     """Top ten upsell categories by number sold in the window, with value and share of the ten."""
     scope = resolve(scope)
     t = open_tables(spark, source)
-    scale = _local_rate(t, scope) if scope.local else F.lit(1.0)
-    return upsell_categories(t, scope, scale)
+    return upsell_categories(t, scope, _upsell_scale(t, scope))
 
 
 @presented("-upsells", "category")
 def us_upsell_by_category(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Top ten upsell categories of United States properties, values in dollars at the fixed rate."""
     scope = resolve(scope).replace(us=True)
-    return upsell_categories(open_tables(spark, source), scope, F.lit(L.EUR_TO_USD_FIXED))
+    t = open_tables(spark, source)
+    return upsell_categories(t, scope, _upsell_scale(t, scope))

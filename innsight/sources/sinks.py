@@ -10,7 +10,15 @@ JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss",
     "encoding": "UTF-8",
 }
-CSV_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss"}
+# Quotes are doubled, as spreadsheets expect, and text keeps its outer spaces.
+CSV_OPTIONS = {
+    "header": "true",
+    "dateFormat": "yyyy-MM-dd",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_json(df: DataFrame, path: str) -> None:

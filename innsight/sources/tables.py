@@ -2,10 +2,9 @@
 
 ``Tables(spark, folder)`` reads ``<folder>/<name>.parquet`` for each table, checks the file against
 its declared schema and selects the declared columns, so later projections prune the Parquet scan.
-Reads are lazy; nothing is scanned until an action runs.  :func:`open_tables` keeps one handle per
-session and folder, so the file listing, footer reads and schema checks happen once per folder and
-later analyses reuse the same relations (a long-lived session serving many requests plans each one
-in milliseconds instead of re-reading metadata).  Pass ``fresh=True`` after the folder changed.
+Reads are lazy; nothing is scanned until an action runs.  An analysis given a folder name lists its
+files anew, so appended rows count.  Callers that run many analyses on one state of the folder open
+a :class:`Tables` handle and pass it instead of the name; files are then listed once.
 """
 
 from __future__ import annotations
@@ -111,15 +110,6 @@ class Tables:
         return self.table("fx_rates")
 
 
-_OPENED: dict[tuple[int, str], Tables] = {}
-
-
-def open_tables(spark: SparkSession, source: "str | Tables", fresh: bool = False) -> Tables:
-    """Accept either a folder or an already opened :class:`Tables`; folders are opened once per
-    session unless ``fresh`` is set."""
-    if isinstance(source, Tables):
-        return source
-    key = (id(spark), source)
-    if fresh or key not in _OPENED or _OPENED[key].spark is not spark:
-        _OPENED[key] = Tables(spark, source)
-    return _OPENED[key]
+def open_tables(spark: SparkSession, source: "str | Tables") -> Tables:
+    """Accept either a folder, which is opened anew, or an already opened :class:`Tables`."""
+    return source if isinstance(source, Tables) else Tables(spark, source)

@@ -1,14 +1,11 @@
 """Booking pickup kept current while reservation rows keep landing.
 
-Reservation files are read as an append stream (Structured Streaming file source).  Redelivered
-copies are removed by a stateful de-duplication on the reservation id; its state is bounded by a
-watermark on ``loaded_at`` (the landing time the files are ordered by, read as UTC), so a copy landing within the
-delay is recognised and older state is released.  Each micro-batch is reduced to counts per
-(arrival date, booking date, property) and written as that batch's own partition of a partial
-table (overwritten if the batch is replayed after a failure, so it is counted once); every few
-batches the counts so far are compacted into one folder.  The running result is then rebuilt from
-the last compaction and the partials after it, and replaces the result table.  The checkpoint holds the
-source progress and the de-duplication state, so a stopped job resumes where it stopped.
+Reservation files are read as an append stream (Structured Streaming file source), in any order.
+Each micro-batch keeps the rows that count for pickup and writes their keys as that batch's own
+folder, overwritten if the batch is replayed after a failure.  The pickup table is computed from
+these keys: redelivered copies share their reservation id and are counted once, however late or
+out of order they land.  The checkpoint holds the source progress, so a stopped job resumes where
+it stopped.
 """
 
 from __future__ import annotations
@@ -16,10 +13,9 @@ from __future__ import annotations
 import hashlib
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from innsight.operators import reservations as R
 from innsight.operators.cohort import active_test
@@ -28,25 +24,7 @@ from innsight.session import work_folder
 from innsight.sources.schemas import SCHEMAS
 from innsight.sources.tables import Tables, open_tables
 
-KEYS = ("stay_date", "booked_on", "property_id")
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("stay_date", T.DateType()),
-        T.StructField("booked_on", T.DateType()),
-        T.StructField("property_id", T.LongType()),
-        T.StructField("n", T.LongType()),
-    ]
-)
-PARTIAL_SCHEMA = T.StructType(
-    [
-        T.StructField("stay_date", T.DateType()),
-        T.StructField("booked_on", T.DateType()),
-        T.StructField("property_id", T.LongType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("epoch", T.LongType()),
-    ]
-)
-REDELIVERY_DELAY = "60 days"
+KEYS_SCHEMA = "stay_date date, booked_on date, property_id bigint, reservation_id bigint"
 
 
 def pickup_rows(rows: DataFrame, scope: Scope) -> DataFrame:
@@ -63,13 +41,18 @@ def pickup_rows(rows: DataFrame, scope: Scope) -> DataFrame:
         F.to_date("created_at").alias("booked_on"),
         "property_id",
         "reservation_id",
-        F.col("loaded_at").cast("timestamp").alias("landed_at"),
     )
 
 
-def roll_up(partials: DataFrame) -> DataFrame:
-    """Final pickup rows from per-(arrival, booking, property) partial counts."""
-    per_property = partials.groupBy(*KEYS).agg(F.sum("n").alias("n"))
+def roll_up(keys: DataFrame, properties: DataFrame) -> DataFrame:
+    """Pickup per arrival and booking date from the reservation keys landed so far."""
+    active = properties.where(active_test()).select("property_id")
+    per_property = (
+        keys.dropDuplicates(["reservation_id"])
+        .groupBy("stay_date", "booked_on", "property_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(active, "property_id", "left_semi")
+    )
     return per_property.groupBy("stay_date", "booked_on").agg(
         F.datediff("stay_date", "booked_on").cast("int").alias("lead_days"),
         F.sum("n").cast("bigint").alias("new_bookings"),
@@ -77,75 +60,37 @@ def roll_up(partials: DataFrame) -> DataFrame:
     )
 
 
-def level_one(parts: DataFrame) -> DataFrame:
-    """Merge partial counts into one row per (arrival, booking, property)."""
-    return parts.groupBy(*KEYS).agg(F.sum("n").alias("n"))
-
-
 def run_pickup_stream(
     spark: SparkSession,
-    landing_dir: str,
+    landing: str,
     properties: DataFrame,
     out_dir: str,
     scope: Scope | None = None,
-    file_glob: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     max_batches: int | None = None,
-    compact_every: int = 20,
 ) -> DataFrame:
-    """Process every reservation file available under ``landing_dir`` (at any folder depth) and
-    return the result.
-
-    ``out_dir`` holds the checkpoint, the per-batch partial counts, the compacted counts and the
-    result table; running again with the same ``out_dir`` resumes from the checkpoint.  Every
-    ``compact_every`` batches the counts so far are merged into one compacted folder, so each batch
-    reads at most one compacted folder and ``compact_every`` partials, however long the stream
-    runs.  Compactions happen at fixed batch ids (``compact_every - 1``, ``2 * compact_every - 1``,
-    ...), so a replayed or resumed batch finds its base without listing folders.  Keep
-    ``compact_every`` fixed for the life of a job folder.  ``max_batches`` stops the job early
-    (after that many micro-batches), which is how a restart is exercised.
+    """Process every reservation file at ``landing`` (one file, or a folder of any depth) and
+    return the pickup over all rows landed so far.
+
+    ``out_dir`` holds the checkpoint and the keys of each batch; running again with the same
+    ``out_dir`` resumes from the checkpoint and reads new files only.  ``max_batches`` stops the
+    job early, after that many micro-batches.  Raises ``FileNotFoundError`` when no file has ever
+    been found.
     """
     scope = resolve(scope)
-    k = max(1, compact_every)
-    active = properties.where(active_test()).select("property_id")
     reader = (
         spark.readStream.schema(SCHEMAS["reservations"])
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("recursiveFileLookup", "true")
     )
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    stream = pickup_rows(reader.parquet(landing_dir), scope)
-    unique = stream.withWatermark("landed_at", REDELIVERY_DELAY).dropDuplicatesWithinWatermark(["reservation_id"])
-    partial_dir = f"{out_dir}/partials"
-    compacted_dir = f"{out_dir}/compacted"
-    result_dir = f"{out_dir}/result"
-
-    def partials_between(low: int, high: int) -> DataFrame:
-        """Partial counts of batches low < epoch <= high."""
-        parts = spark.read.schema(PARTIAL_SCHEMA).parquet(partial_dir)
-        return parts.where((F.col("epoch") > F.lit(low)) & (F.col("epoch") <= F.lit(high))).drop("epoch")
-
-    def counts_up_to(epoch: int) -> DataFrame:
-        """All counts of batches 0..epoch, from the last compaction at or before it."""
-        base = (epoch + 1) // k * k - 1
-        if base < 0:
-            return partials_between(-1, epoch)
-        compacted = spark.read.schema(STATE_SCHEMA).parquet(f"{compacted_dir}/epoch={base}")
-        return compacted.unionByName(partials_between(base, epoch))
-
-    def apply_batch(batch: DataFrame, epoch: int) -> None:
-        counts = batch.join(active, "property_id", "left_semi").groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
-        counts.write.mode("overwrite").parquet(f"{partial_dir}/epoch={epoch}")
-        if (epoch + 1) % k == 0:
-            before = counts_up_to(epoch - k) if epoch >= k else None
-            since = partials_between(epoch - k, epoch) if epoch >= k else partials_between(-1, epoch)
-            merged = since if before is None else before.unionByName(since)
-            level_one(merged).write.mode("overwrite").parquet(f"{compacted_dir}/epoch={epoch}")
-        roll_up(counts_up_to(epoch)).write.mode("overwrite").parquet(result_dir)
+    keys_dir = f"{out_dir}/keys"
+
+    def keep_keys(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{keys_dir}/epoch={epoch}")
 
     query = (
-        unique.writeStream.foreachBatch(apply_batch)
+        pickup_rows(reader.parquet(landing), scope)
+        .writeStream.foreachBatch(keep_keys)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -157,9 +102,10 @@ def run_pickup_stream(
             query.awaitTermination(0.2)
         query.stop()
     try:
-        return spark.read.parquet(result_dir)
-    except AnalysisException:
-        return roll_up(spark.createDataFrame([], STATE_SCHEMA))
+        keys = spark.read.schema(KEYS_SCHEMA).parquet(keys_dir)
+    except AnalysisException as missing:
+        raise FileNotFoundError(f"no reservation file found at {landing}") from missing
+    return roll_up(keys, properties)
 
 
 def booking_pickup_stream(
@@ -168,13 +114,11 @@ def booking_pickup_stream(
     """Booking pickup over the reservation table of ``source`` read as a stream.
 
     The job folder defaults to one inside the session's shared work folder named after the source
-    and reference day, so running again resumes the same job instead of starting over.
+    and the pickup window, so running again resumes the same job instead of starting over.
     """
     scope = resolve(scope)
     t = open_tables(spark, source)
     if out_dir is None:
-        tag = hashlib.sha1(f"{t.folder}|{scope.as_of}".encode()).hexdigest()[:12]
+        tag = hashlib.sha1(f"{t.folder}|{scope.as_of}|{scope.pickup_days}".encode()).hexdigest()[:12]
         out_dir = f"{work_folder(spark)}/pickup_stream_{tag}"
-    return run_pickup_stream(
-        spark, t.folder, t.properties, out_dir, scope, file_glob="reservations.parquet"
-    )
+    return run_pickup_stream(spark, t.path_of("reservations"), t.properties, out_dir, scope)
