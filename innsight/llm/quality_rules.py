@@ -44,7 +44,7 @@ def repeated_words(words: Sequence[str]) -> int:
 
 
 def mostly_symbols(text: str, words: Sequence[str]) -> bool:
-    return len(SYMBOL.findall(text)) > len(words)
+    return 10 * len(SYMBOL.findall(text)) > 3 * len(words)
 
 
 def mostly_repeated_lines(text: str, words: Sequence[str]) -> bool:
