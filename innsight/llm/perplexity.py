@@ -7,6 +7,8 @@ the model nor the vocabulary has to fit into one machine.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,13 +22,20 @@ MARGIN = 1.1
 HELD_OUT = 5
 
 
-def bigrams(docs: DataFrame) -> DataFrame:
-    """``(doc_id, v, w)``: each word of ``docs(doc_id, text)`` after its predecessor, as hashes; the
-    first word follows 0."""
+START, END = 0, 1
+
+
+def word_ids(docs: DataFrame) -> DataFrame:
+    """``(doc_id, w)``: the words of ``docs(doc_id, text)`` as hashes, between two marks; texts
+    without a word are left out."""
     ids = docs.select("doc_id", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("w"))
-    before = F.concat(F.array(F.lit(0).cast("bigint")), "w")
-    pairs = F.zip_with(F.slice(before, F.lit(1), F.size("w")), "w", lambda v, w: F.struct(v.alias("v"), w.alias("w")))
-    return ids.select("doc_id", F.explode(pairs).alias("p")).select("doc_id", "p.v", "p.w")
+    mark = [F.array(F.lit(m).cast("bigint")) for m in (START, END)]
+    return ids.where(F.size("w") > 0).select("doc_id", F.concat(mark[0], "w", mark[1]).alias("w"))
+
+
+def following(w: Column, pair: Callable[[Column, Column], Column]) -> Column:
+    """``pair`` of each word with the next."""
+    return F.zip_with(F.slice(w, F.lit(1), F.size(w) - 1), F.slice(w, F.lit(2), F.size(w)), pair)
 
 
 def discounts(counts: DataFrame) -> tuple[float, float, float]:
@@ -45,41 +54,58 @@ def discount(n: Column, by: tuple[float, float, float]) -> Column:
 
 @dataclass
 class Model:
-    """Seen bigrams ``(v, w, p)``, backoff weights ``(v, gamma)``, word probabilities ``(w, q)`` and
-    the probability of an unknown word."""
+    """``weights(key, weight)`` by word or word-pair hash, and the log-probability of an unknown
+    word.
+
+    An unseen pair has the probability gamma(v) * q(w), so its logarithm is one weight per word;
+    a seen pair adds the difference to its own probability.  One join thus scores everything.
+    """
 
-    pairs: DataFrame
-    contexts: DataFrame
-    vocabulary: DataFrame
+    weights: DataFrame
     unknown: float
 
 
 def train(trusted: DataFrame) -> Model:
     """Fit the model on every text of ``trusted(doc_id, text)``."""
     work_folder(trusted.sparkSession)
-    counts = bigrams(trusted).groupBy("v", "w").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    pairs = following(F.col("w"), lambda v, w: F.struct(v.alias("v"), w.alias("w")))
+    counts = word_ids(trusted).select(F.explode(pairs).alias("p")).groupBy("p.v", "p.w").agg(
+        F.count(F.lit(1)).alias("n")
+    ).checkpoint()
     by = discounts(counts)
     n = F.col("n")
     contexts = counts.groupBy("v").agg(
         F.sum("n").alias("total"), (F.sum(discount(n, by)) / F.sum("n")).alias("gamma")
     ).checkpoint()
-    pairs = counts.join(contexts, "v").select("v", "w", ((n - discount(n, by)) / F.col("total")).alias("p"))
     kinds = counts.groupBy("w").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     lower = discounts(kinds)
     size, total, removed = kinds.agg(F.count(F.lit(1)), F.sum("n"), F.sum(discount(n, lower))).first()
     unknown = (removed / total if total else 1.0) / (size + 1)
     vocabulary = kinds.select("w", ((n - discount(n, lower)) / F.lit(total or 1) + unknown).alias("q"))
-    return Model(pairs, contexts.select("v", "gamma"), vocabulary, unknown)
+
+    seen = counts.join(contexts, "v").join(vocabulary, "w")
+    backoff = F.col("gamma") * F.col("q")
+    seen = seen.select(
+        F.xxhash64("v", "w").alias("key"),
+        F.log(((n - discount(n, by)) / F.col("total") + backoff) / backoff).alias("weight"),
+    )
+    single = vocabulary.join(contexts.withColumnRenamed("v", "w"), "w", "full").select(
+        F.col("w").alias("key"),
+        (F.log(F.coalesce("gamma", F.lit(1.0)) * F.coalesce("q", F.lit(1.0))) - math.log(unknown)).alias("weight"),
+    )
+    return Model(seen.union(single), math.log(unknown))
 
 
 def perplexity(docs: DataFrame, model: Model) -> DataFrame:
     """``(doc_id, perplexity)`` of each document that has a word."""
-    found = (
-        bigrams(docs).join(model.pairs, ["v", "w"], "left").join(model.contexts, "v", "left")
-        .join(model.vocabulary, "w", "left")
-    )
-    p = F.coalesce("p", F.lit(0.0)) + F.coalesce("gamma", F.lit(1.0)) * F.coalesce("q", F.lit(model.unknown))
-    return found.groupBy("doc_id").agg(F.exp(-F.avg(F.log(p))).alias("perplexity"))
+    ids = word_ids(docs)
+    keys = F.concat("w", following(F.col("w"), lambda v, w: F.xxhash64(v, w)))
+    known = ids.select("doc_id", F.explode(keys).alias("key")).join(model.weights, "key")
+    known = known.groupBy("doc_id").agg(F.sum("weight").alias("known"))
+    sizes = ids.groupBy("doc_id").agg(F.sum(F.size("w")).alias("n"), F.count(F.lit(1)).alias("texts"))
+    total = F.col("n") * model.unknown + F.coalesce("known", F.lit(0.0))
+    score = F.exp(-total / (F.col("n") - F.col("texts"))).alias("perplexity")
+    return sizes.join(known, "doc_id", "left").select("doc_id", score)
 
 
 def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
