@@ -10,16 +10,16 @@ leaves open is then compared in full, and no link is lost.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.llm.components import components
-from innsight.llm.words import words
+from innsight.llm.selection import only
 from innsight.session import work_folder
 
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
@@ -27,52 +27,85 @@ FREQUENT, MAX_FREQUENT = 20, 100_000
 PIVOT_TURNS = 2
 
 
-def shingle_set(text: Column, size: int) -> Column:
+def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted hashes of the distinct ``size``-word shingles; fewer words are one shingle."""
-    w = words(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    # On bytes, lower() and split() know ASCII letters and white space only.
+    words = (text or "").encode(errors="surrogatepass").lower().split()
+    if not words:
+        return np.array([], "i8")
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), "u8", len(words))
+    size = min(size, len(words))
+    count = len(words) - size + 1
+    mixed = np.full(count, size, "u8")
+    for i in range(size):
+        mixed = (mixed ^ hashes[i:i + count]) * np.uint64(ORDERS[0])
+        mixed ^= mixed >> np.uint64(32)
+    return np.unique(mixed.view("i8"))
+
+
+def prefix(tokens: np.ndarray, order: int, percent: int, frequent: np.ndarray) -> np.ndarray:
+    """The first tokens of a set under an order, one of which every similar set shares."""
+    n = len(tokens)
+    mixed = tokens.view("u8") * np.uint64(order)
+    late = np.isin(tokens, frequent).astype("u8") << np.uint64(63)
+    rank = ((mixed ^ (mixed >> np.uint64(32))) >> np.uint64(1)) | late
+    return tokens[np.lexsort((tokens, rank))[:n - -(-percent * n // 100) + 1]]
+
+
+def per_text(docs: DataFrame, schema: str, row) -> DataFrame:
+    """``doc_id`` and the values of ``row(text)`` for every row of ``docs``."""
+    names = [c.split()[0] for c in schema.split(", ")]
 
-    def shingles(w: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(w) - size, F.lit(0)))
-        return F.transform(starts, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(size)]))
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = pd.DataFrame([row(text) for text in batch["text"]], columns=names)
+            out.insert(0, "doc_id", batch["doc_id"].astype("Int64"))
+            yield out
+
+    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id bigint, {schema}")
 
-    hashed = F.transform(F.array(w), shingles)[0]
-    return F.when(F.size(w) > 0, F.array_sort(F.array_distinct(hashed))).otherwise(F.array().cast("array<bigint>"))
 
+def measured(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Size, 128-bit identity and a first prefix of every document's set."""
+    def row(text: str | None) -> tuple:
+        tokens = shingle_set(text, size)
+        h1, h2 = np.frombuffer(xxhash.xxh3_128_digest(tokens.tobytes()), "i8")
+        return len(tokens), h1, h2, prefix(tokens, ORDERS[0], percent, tokens[:0]) if len(tokens) else tokens
 
-def prefixes(sets: DataFrame, percent: int, frequent: np.ndarray) -> DataFrame:
+    return per_text(docs, "n bigint, h1 bigint, h2 bigint, p0 array<bigint>", row)
+
+
+def prefixes(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
     """``(doc_id, n, p0, p1, ...)``: the prefix of each set under every order."""
-    names = [f"p{i}" for i in range(len(ORDERS))]
+    def row(text: str | None) -> tuple:
+        tokens = shingle_set(text, size)
+        first, *others = (prefix(tokens, order, percent, frequent) for order in ORDERS)
+        # The other orders only filter, for which half of each hash is enough.
+        return len(tokens), first, *(p.astype("i4") for p in others)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for doc_id, tokens in zip(batch["doc_id"], batch["tokens"]):
-                tokens = np.asarray(tokens, "i8")
-                n = len(tokens)
-                length = n - -(-percent * n // 100) + 1
-                late = np.isin(tokens, frequent).astype("u8") << np.uint64(63)
-                row = [doc_id, n]
-                for factor in ORDERS:
-                    mixed = tokens.view("u8") * np.uint64(factor)
-                    rank = ((mixed ^ (mixed >> np.uint64(32))) >> np.uint64(1)) | late
-                    row.append(tokens[np.lexsort((tokens, rank))[:length]])
-                out.append(row)
-            yield pd.DataFrame(out, columns=["doc_id", "n", *names])
-
-    return sets.mapInPandas(run, "doc_id bigint, n bigint, " + ", ".join(f"{p} array<bigint>" for p in names))
-
-
-def verified(pairs: DataFrame, heads: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    others = "".join(f", p{i} array<int>" for i in range(1, len(ORDERS)))
+    return per_text(docs, f"n bigint, p0 array<bigint>{others}", row)
+
+
+def verified(pairs: DataFrame, heads: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` that pass the filter of every order and are similar enough."""
-    others = [f"p{i}" for i in range(1, len(ORDERS))]
+    def with_both(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
+        for key in ("a", "b"):
+            side = [F.col("doc_id").alias(key), *[F.col(c).alias(f"{key}_{c}") for c in columns]]
+            pairs = pairs.join(table.select(*side), key)
+        return pairs
 
-    def side(table: DataFrame, key: str, *columns: str) -> DataFrame:
-        return table.select(F.col("doc_id").alias(key), *[F.col(c).alias(f"{key}_{c}") for c in columns])
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
 
-    pairs = pairs.distinct().join(side(heads, "a", *others), "a").join(side(heads, "b", *others), "b")
+    others = [f"p{i}" for i in range(1, len(ORDERS))]
+    pairs = pairs.distinct().checkpoint()
+    passing = with_both(pairs, only(heads, ends(pairs)), others)
     for p in others:
-        pairs = pairs.where(F.arrays_overlap(f"a_{p}", f"b_{p}"))
-    pairs = pairs.select("a", "b").join(side(sets, "a", "tokens"), "a").join(side(sets, "b", "tokens"), "b")
+        passing = passing.where(F.arrays_overlap(f"a_{p}", f"b_{p}"))
+    pairs = passing.select("a", "b").checkpoint()
+    sets = per_text(only(docs, ends(pairs)), "tokens array<bigint>", lambda text: (shingle_set(text, size),))
+    pairs = with_both(pairs, sets.dropDuplicates(["doc_id"]), ["tokens"])
     shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
     union = F.size("a_tokens") + F.size("b_tokens") - shared
     return pairs.where(100 * shared >= percent * union).select("a", "b")
@@ -84,25 +117,23 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     Documents link when their sets of ``size``-word shingles have a Jaccard similarity of at least
     ``percent`` / 100; a component is named by its smallest id.  A NULL or wordless text links with
     nothing.  Repeated rows are each returned; a row with a NULL id is its own, nameless component.
+    Sets are made anew from the texts where they are needed, as they are larger than the texts.
     """
     work_folder(docs.sparkSession)
-    all_sets = docs.select("doc_id", shingle_set(F.col("text"), size).alias("tokens")).select(
-        "doc_id", "tokens", F.size("tokens").cast("bigint").alias("n_shingles"),
-        F.xxhash64("tokens").alias("h1"), F.xxhash64(F.lit(1), "tokens").alias("h2"),
-    ).checkpoint()
-    filled = all_sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    docs = docs.select("doc_id", "text")
+    all_sets = measured(docs, size, percent).checkpoint()
+    filled = all_sets.where("n > 0 AND doc_id IS NOT NULL")
     classes = filled.groupBy("h1", "h2").agg(F.min("doc_id").alias("first")).checkpoint()
-    sets = filled.select("doc_id", "tokens").join(
-        classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"
-    ).dropDuplicates(["doc_id"]).checkpoint()
+    firsts = classes.select(F.col("first").alias("doc_id"))
 
-    seen = prefixes(sets, percent, np.array([], "i8")).select(F.explode("p0").alias("t")).groupBy("t").count()
+    seen = only(filled, firsts).select(F.explode("p0").alias("t")).groupBy("t").count()
     top = seen.where(F.col("count") > FREQUENT).orderBy(F.desc("count"), "t").limit(MAX_FREQUENT).collect()
-    heads = prefixes(sets, percent, np.array([r["t"] for r in top], "i8")).checkpoint()
+    heads = prefixes(only(docs, firsts), size, percent, np.array([r["t"] for r in top], "i8"))
+    heads = heads.dropDuplicates(["doc_id"]).checkpoint()
     met = heads.select("doc_id", "n", F.explode("p0").alias("t"))
     met = met.join(met.groupBy("t").count().where("count > 1").select("t"), "t", "left_semi").checkpoint()
 
-    links = sets.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
+    links = classes.select(F.col("first").alias("a"), F.col("first").alias("b")).limit(0)
     groups = components(links)
     near = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
 
@@ -116,7 +147,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                                F.col("component").alias("c"))).alias("p")
         pairs = rows.join(rows.groupBy("t").agg(pivot).select("t", "p.b", "p.m", "p.c"), "t")
         pairs = pairs.where((F.col("component") != F.col("c")) & near).select(F.col("doc_id").alias("a"), "b")
-        links = links.union(verified(pairs, heads, sets, percent)).checkpoint()
+        links = links.union(verified(pairs, heads, docs, size, percent)).checkpoint()
         groups = components(links)
 
     rows = labelled()
@@ -124,11 +155,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     rows = rows.join(open_.select("t"), "t", "left_semi").checkpoint()
     right = rows.select("t", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("c"))
     pairs = rows.join(right, "t").where((F.col("component") < F.col("c")) & near)
-    groups = components(links.union(verified(pairs.select(F.col("doc_id").alias("a"), "b"), heads, sets, percent)))
+    pairs = pairs.select(F.col("doc_id").alias("a"), "b")
+    groups = components(links.union(verified(pairs, heads, docs, size, percent)))
 
     named = classes.join(groups.withColumnRenamed("node", "first"), "first", "left")
     named = named.select("h1", "h2", F.coalesce("component", "first").alias("component_id"))
-    own = all_sets.drop("tokens").join(named, ["h1", "h2"], "left")
+    own = all_sets.select("doc_id", F.col("n").alias("n_shingles"), "h1", "h2").join(named, ["h1", "h2"], "left")
     linked = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     return own.select(
         "doc_id", "n_shingles", F.when(linked, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
