@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innsight.llm.selection import only
 from innsight.llm.words import words
 from innsight.session import work_folder
 
@@ -86,14 +87,15 @@ def one_edit(a: Column, b: Column) -> Column:
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``(doc_id, lines)``: the numbers, from 0, of the lines to remove from each document."""
     lines = corpus_lines(docs, min_words)
-    distinct = lines.groupBy("h1", "h2").agg(F.min("at").alias("first")).checkpoint()
-    keys = lines.select("h1", F.explode(half_keys(F.col("w"), F.col("n"))).alias("key"))
+    marks = lines.select("at", "h1", "h2", half_keys(F.col("w"), F.col("n")).alias("keys")).checkpoint()
+    distinct = marks.groupBy("h1", "h2").agg(F.min("at").alias("first")).checkpoint()
+    keys = marks.select("h1", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("h1").alias("lo"), F.max("h1").alias("hi")).where("lo <> hi").select("key")
     suspects = keys.join(shared, "key", "left_semi").select("h1").distinct()
     places = distinct.join(suspects, "h1", "left_semi").select(F.col("first").alias("at"))
-    near = near_repeats(lines.join(places, "at", "left_semi").dropDuplicates(["at"]).checkpoint())
+    near = near_repeats(only(lines, places).dropDuplicates(["at"]).checkpoint())
     judged = distinct.join(near.withColumn("near", F.lit(True)), ["h1", "h2"], "left")
-    repeats = lines.select("at", "h1", "h2").join(judged, ["h1", "h2"]).where("near OR at <> first")
+    repeats = marks.select("at", "h1", "h2").join(judged, ["h1", "h2"]).where("near OR at <> first")
     return repeats.groupBy("at.doc_id").agg(F.sort_array(F.collect_set("at.line")).alias("lines"))
 
 
