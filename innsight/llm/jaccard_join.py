@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from innsight.llm.components import components
 from innsight.llm.selection import only
-from innsight.session import work_folder
+from innsight.llm.storage import saved
 
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 FREQUENT, MAX_FREQUENT = 20, 100_000
@@ -44,10 +44,14 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
 
 
 def prefix(tokens: np.ndarray, order: int, percent: int, frequent: np.ndarray) -> np.ndarray:
-    """The first tokens of a set under an order, one of which every similar set shares."""
+    """The first tokens of a set under an order, one of which every similar set shares.
+    ``frequent`` is sorted; its tokens come last."""
     n = len(tokens)
     mixed = tokens.view("u8") * np.uint64(order)
-    late = np.isin(tokens, frequent).astype("u8") << np.uint64(63)
+    late = np.zeros(n, "u8")
+    if len(frequent):
+        found = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
+        late = found.astype("u8") << np.uint64(63)
     rank = ((mixed ^ (mixed >> np.uint64(32))) >> np.uint64(1)) | late
     return tokens[np.lexsort((tokens, rank))[:n - -(-percent * n // 100) + 1]]
 
@@ -99,11 +103,11 @@ def verified(pairs: DataFrame, heads: DataFrame, docs: DataFrame, size: int, per
         return pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
 
     others = [f"p{i}" for i in range(1, len(ORDERS))]
-    pairs = pairs.distinct().checkpoint()
+    pairs = saved(pairs.distinct())
     passing = with_both(pairs, only(heads, ends(pairs)), others)
     for p in others:
         passing = passing.where(F.arrays_overlap(f"a_{p}", f"b_{p}"))
-    pairs = passing.select("a", "b").checkpoint()
+    pairs = saved(passing.select("a", "b"))
     sets = per_text(only(docs, ends(pairs)), "tokens array<bigint>", lambda text: (shingle_set(text, size),))
     pairs = with_both(pairs, sets.dropDuplicates(["doc_id"]), ["tokens"])
     shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
@@ -119,19 +123,18 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     nothing.  Repeated rows are each returned; a row with a NULL id is its own, nameless component.
     Sets are made anew from the texts where they are needed, as they are larger than the texts.
     """
-    work_folder(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    all_sets = measured(docs, size, percent).checkpoint()
+    all_sets = saved(measured(docs, size, percent))
     filled = all_sets.where("n > 0 AND doc_id IS NOT NULL")
-    classes = filled.groupBy("h1", "h2").agg(F.min("doc_id").alias("first")).checkpoint()
+    classes = saved(filled.groupBy("h1", "h2").agg(F.min("doc_id").alias("first")))
     firsts = classes.select(F.col("first").alias("doc_id"))
 
     seen = only(filled, firsts).select(F.explode("p0").alias("t")).groupBy("t").count()
     top = seen.where(F.col("count") > FREQUENT).orderBy(F.desc("count"), "t").limit(MAX_FREQUENT).collect()
-    heads = prefixes(only(docs, firsts), size, percent, np.array([r["t"] for r in top], "i8"))
-    heads = heads.dropDuplicates(["doc_id"]).checkpoint()
+    heads = prefixes(only(docs, firsts), size, percent, np.array(sorted(r["t"] for r in top), "i8"))
+    heads = saved(heads.dropDuplicates(["doc_id"]))
     met = heads.select("doc_id", "n", F.explode("p0").alias("t"))
-    met = met.join(met.groupBy("t").count().where("count > 1").select("t"), "t", "left_semi").checkpoint()
+    met = saved(met.join(met.groupBy("t").count().where("count > 1").select("t"), "t", "left_semi"))
 
     links = classes.select(F.col("first").alias("a"), F.col("first").alias("b")).limit(0)
     groups = components(links)
@@ -147,12 +150,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                                F.col("component").alias("c"))).alias("p")
         pairs = rows.join(rows.groupBy("t").agg(pivot).select("t", "p.b", "p.m", "p.c"), "t")
         pairs = pairs.where((F.col("component") != F.col("c")) & near).select(F.col("doc_id").alias("a"), "b")
-        links = links.union(verified(pairs, heads, docs, size, percent)).checkpoint()
+        links = saved(links.union(verified(pairs, heads, docs, size, percent)))
         groups = components(links)
 
     rows = labelled()
     open_ = rows.groupBy("t").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
-    rows = rows.join(open_.select("t"), "t", "left_semi").checkpoint()
+    rows = saved(rows.join(open_.select("t"), "t", "left_semi"))
     right = rows.select("t", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("c"))
     pairs = rows.join(right, "t").where((F.col("component") < F.col("c")) & near)
     pairs = pairs.select(F.col("doc_id").alias("a"), "b")

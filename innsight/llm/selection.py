@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innsight.llm.storage import saved
+
 MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -14,6 +16,6 @@ def only(table: DataFrame, keys: DataFrame) -> DataFrame:
     The keys are counted first: up to ``MAX_BROADCAST_KEYS`` are sent to every task, more are
     joined by a shuffle.
     """
-    keys = keys.distinct().checkpoint()
+    keys = saved(keys.distinct())
     few = keys.count() <= MAX_BROADCAST_KEYS
     return table.join(F.broadcast(keys) if few else keys, keys.columns, "left_semi")
