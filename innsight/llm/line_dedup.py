@@ -1,5 +1,7 @@
 """Removal of lines that repeat, exactly or with one word changed, added or left out.
 
+Exact repeats go whatever their length.  Lines of a few words count as repeats only if they are
+equal, as one word is too much of them.
 Near-equal lines are found through their deletion neighbourhoods: every variant of a line with one
 word left out becomes a hashed key, and lines whose keys meet are compared.  Only lines that share
 half of their words in a row with another line can be that close, so only these are varied.
@@ -17,11 +19,11 @@ from innsight.session import work_folder
 MIN_WORDS = 5
 
 
-def corpus_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Lines of at least ``min_words`` words with their place and a 128-bit identity."""
+def corpus_lines(docs: DataFrame) -> DataFrame:
+    """Lines that hold a word, with their place and a 128-bit identity."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "t"))
     lines = lines.select("doc_id", "line", words(F.col("t")).alias("w")).withColumn("n", F.size("w"))
-    return lines.where(F.col("n") >= min_words).select(
+    return lines.where(F.col("n") > 0).select(
         F.struct("doc_id", "line").alias("at"), "w", "n", F.xxhash64("w").alias("h1"),
         F.xxhash64(F.lit(1), "w").alias("h2"),
     )
@@ -86,15 +88,16 @@ def one_edit(a: Column, b: Column) -> Column:
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``(doc_id, lines)``: the numbers, from 0, of the lines to remove from each document."""
-    lines = corpus_lines(docs, min_words)
-    marks = lines.select("at", "h1", "h2", half_keys(F.col("w"), F.col("n")).alias("keys")).checkpoint()
-    distinct = marks.groupBy("h1", "h2").agg(F.min("at").alias("first")).checkpoint()
+    lines = corpus_lines(docs)
+    keys = F.when(F.col("n") >= min_words, half_keys(F.col("w"), F.col("n")))
+    marks = lines.select("at", "h1", "h2", keys.alias("keys")).checkpoint()
+    distinct = marks.groupBy("h1", "h2").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("copies")).checkpoint()
     keys = marks.select("h1", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("h1").alias("lo"), F.max("h1").alias("hi")).where("lo <> hi").select("key")
     suspects = keys.join(shared, "key", "left_semi").select("h1").distinct()
     places = distinct.join(suspects, "h1", "left_semi").select(F.col("first").alias("at"))
     near = near_repeats(only(lines, places).dropDuplicates(["at"]).checkpoint())
-    judged = distinct.join(near.withColumn("near", F.lit(True)), ["h1", "h2"], "left")
+    judged = distinct.join(near.withColumn("near", F.lit(True)), ["h1", "h2"], "left").where("near OR copies > 1")
     repeats = marks.select("at", "h1", "h2").join(judged, ["h1", "h2"]).where("near OR at <> first")
     return repeats.groupBy("at.doc_id").agg(F.sort_array(F.collect_set("at.line")).alias("lines"))
 
@@ -103,7 +106,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     """``docs`` with every line removed that repeats an earlier one, in all its columns.
 
     The earliest is the one with the smallest (doc_id, line number).  Lines of fewer than
-    ``min_words`` words stay.  A document left without a word goes if it had a line removed.
+    ``min_words`` words go only if they are equal to an earlier one.  A document left without a word goes if it had a line removed.
     ``n_chars`` is set to the new length if there is such a column.  Rows sharing an id count as
     one document and are all returned; rows with a NULL id or text stay as they are.
     """
