@@ -3,6 +3,9 @@
 The model is an interpolated modified Kneser-Ney bigram model over words.  Its counts are tables,
 partitioned by their words, and documents are scored by joining their bigrams with them, so neither
 the model nor the vocabulary has to fit into one machine.
+
+Fluent text can still be toxic.  A second model, of the words in toxic text, backs off to the first;
+what a document gains when a few of its words may come from it is the document's toxicity.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from innsight.session import work_folder
 QUANTILE = 0.99
 MARGIN = 1.1
 HELD_OUT = 5
+# Share of words taken to come from the toxic model.
+TOXIC_SHARE = 0.01
 
 
 START, END = 0, 1
@@ -54,8 +59,8 @@ def discount(n: Column, by: tuple[float, float, float]) -> Column:
 
 @dataclass
 class Model:
-    """``weights(key, weight)`` by word or word-pair hash, and the log-probability of an unknown
-    word.
+    """``weights(key, weight, toxic)`` by word or word-pair hash, the log-probability of an unknown
+    word, and the probability ``q`` of each word in ``vocabulary(w, q)``.
 
     An unseen pair has the probability gamma(v) * q(w), so its logarithm is one weight per word;
     a seen pair adds the difference to its own probability.  One join thus scores everything.
@@ -63,15 +68,19 @@ class Model:
 
     weights: DataFrame
     unknown: float
+    vocabulary: DataFrame
+
+
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """``(v, w, n)``: how often word ``w`` follows ``v``."""
+    pairs = following(F.col("w"), lambda v, w: F.struct(v.alias("v"), w.alias("w")))
+    return word_ids(docs).select(F.explode(pairs).alias("p")).groupBy("p.v", "p.w").agg(F.count(F.lit(1)).alias("n"))
 
 
 def train(trusted: DataFrame) -> Model:
     """Fit the model on every text of ``trusted(doc_id, text)``."""
     work_folder(trusted.sparkSession)
-    pairs = following(F.col("w"), lambda v, w: F.struct(v.alias("v"), w.alias("w")))
-    counts = word_ids(trusted).select(F.explode(pairs).alias("p")).groupBy("p.v", "p.w").agg(
-        F.count(F.lit(1)).alias("n")
-    ).checkpoint()
+    counts = pair_counts(trusted).checkpoint()
     by = discounts(counts)
     n = F.col("n")
     contexts = counts.groupBy("v").agg(
@@ -93,28 +102,55 @@ def train(trusted: DataFrame) -> Model:
         F.col("w").alias("key"),
         (F.log(F.coalesce("gamma", F.lit(1.0)) * F.coalesce("q", F.lit(1.0))) - math.log(unknown)).alias("weight"),
     )
-    return Model(seen.union(single), math.log(unknown))
+    return Model(seen.union(single).withColumn("toxic", F.lit(0.0)), math.log(unknown), vocabulary)
+
+
+def with_toxic_words(model: Model, toxic: DataFrame) -> Model:
+    """``model`` with the evidence that each word of ``toxic(doc_id, text)`` gives for toxic text.
+
+    Like the lower order of the model itself, this counts the different words before a word, so one
+    text that repeats itself counts little.
+    """
+    kinds = pair_counts(toxic).groupBy("w").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    by = discounts(kinds)
+    n = F.col("n")
+    total, removed = kinds.agg(F.sum("n"), F.sum(discount(n, by))).first()
+    if not total:
+        return model
+    # A word that toxic text lacks is this much less likely there; it is the zero of the scale.
+    lacking = removed / total
+    ratio = (n - discount(n, by)) / total / F.coalesce("q", F.lit(math.exp(model.unknown))) + lacking
+    gain = F.log((1 - TOXIC_SHARE + TOXIC_SHARE * ratio) / (1 - TOXIC_SHARE + TOXIC_SHARE * lacking))
+    found = kinds.join(model.vocabulary, "w", "left").select(
+        F.col("w").alias("key"), F.lit(0.0).alias("weight"), gain.alias("toxic")
+    )
+    weights = model.weights.union(found).groupBy("key").agg(F.sum("weight").alias("weight"), F.sum("toxic").alias("toxic"))
+    return Model(weights, model.unknown, model.vocabulary)
 
 
 def perplexity(docs: DataFrame, model: Model) -> DataFrame:
-    """``(doc_id, perplexity)`` of each document that has a word."""
+    """``(doc_id, perplexity, toxicity)`` of each document that has a word."""
     ids = word_ids(docs)
     keys = F.concat("w", following(F.col("w"), lambda v, w: F.xxhash64(v, w)))
     known = ids.select("doc_id", F.explode(keys).alias("key")).join(model.weights, "key")
-    known = known.groupBy("doc_id").agg(F.sum("weight").alias("known"))
+    known = known.groupBy("doc_id").agg(F.sum("weight").alias("known"), F.sum("toxic").alias("toxic"))
     sizes = ids.groupBy("doc_id").agg(F.sum(F.size("w")).alias("n"), F.count(F.lit(1)).alias("texts"))
     total = F.col("n") * model.unknown + F.coalesce("known", F.lit(0.0))
-    score = F.exp(-total / (F.col("n") - F.col("texts"))).alias("perplexity")
-    return sizes.join(known, "doc_id", "left").select("doc_id", score)
+    events = F.col("n") - F.col("texts")
+    toxicity = F.coalesce("toxic", F.lit(0.0)) / events
+    return sizes.join(known, "doc_id", "left").select(
+        "doc_id", F.exp(-total / events).alias("perplexity"), toxicity.alias("toxicity")
+    )
 
 
 def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
-    """``(doc_id, perplexity, threshold, kept)`` for each id of ``docs(doc_id, text, lang)``.
+    """``(doc_id, perplexity, threshold, toxic, kept)`` for each id of ``docs(doc_id, text, lang)``.
 
     Texts that ``labels(doc_id, quality, toxic)`` call good and not toxic are trusted.  One in
     ``HELD_OUT`` of them stays out of the training and sets its language's threshold: ``margin``
     times the ``quantile`` of their perplexities.  A language without held-out text uses the
-    threshold over all languages.  Documents without a word are not kept; without any trusted text
+    threshold over all languages.  A document is toxic, and not kept, if its toxicity by the texts
+    labelled toxic is above the ``quantile`` of the held-out ones.  Documents without a word are not kept; without any trusted text
     all others are.  Rows sharing an id count as one document; a NULL id is left out.
     """
     work_folder(docs.sparkSession)
@@ -122,20 +158,22 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, mar
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     model = train(docs.join(good.where(~held_out), "doc_id", "left_semi"))
+    model = with_toxic_words(model, docs.join(labels.where("toxic = 1"), "doc_id", "left_semi"))
     scores = perplexity(docs, model).checkpoint()
     langs = docs.groupBy("doc_id").agg(F.min("lang").alias("lang"))
     scored = langs.join(scores, "doc_id", "left")
     limit = (F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("own")
     sample = scored.join(good.where(held_out), "doc_id", "left_semi")
-    overall = sample.agg(limit).first()["own"]
+    overall, most = sample.agg(limit, F.percentile_approx("toxicity", quantile, 10_000)).first()
     limits = sample.groupBy("lang").agg(limit).withColumnRenamed("lang", "l")
     threshold = F.coalesce("own", F.lit(overall if overall is not None else float("inf")))
     judged = scored.join(limits, F.col("lang").eqNullSafe(F.col("l")), "left").withColumn("threshold", threshold)
-    kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
-    return judged.select("doc_id", "perplexity", "threshold", kept.alias("kept"))
+    toxic = F.coalesce(F.col("toxicity") > F.lit(most if most is not None else float("inf")), F.lit(False))
+    kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)) & ~toxic
+    return judged.select("doc_id", "perplexity", "threshold", toxic.alias("toxic"), kept.alias("kept"))
 
 
 def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
-    """Perplexity of every document and whether it passes its language's threshold."""
+    """Perplexity of every document, whether it is toxic, and whether it is kept."""
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
     return classify(docs, labels)
