@@ -1,10 +1,14 @@
-"""Removal of lines that repeat, exactly or with one word changed, added or left out.
+"""Removal of lines that repeat, exactly or with a few words changed, added or left out.
 
 Exact repeats go whatever their length.  Lines of a few words count as repeats only if they are
 equal, as one word is too much of them.
 Near-equal lines are found through their deletion neighbourhoods: every variant of a line with one
 word left out becomes a hashed key, and lines whose keys meet are compared.  Only lines that share
 half of their words in a row with another line can be that close, so only these are varied.
+
+Long lines may differ in more words, one in every ``WORDS_PER_EDIT``.  So many edits still leave a
+run of ``RUN`` words untouched.  From every such run the word group with the smallest hash becomes a
+key, which both lines choose alike, and lines whose keys meet are compared as a whole.
 """
 
 from __future__ import annotations
@@ -17,6 +21,11 @@ from innsight.llm.words import words
 from innsight.session import work_folder
 
 MIN_WORDS = 5
+WORDS_PER_EDIT = 15
+# Lines of LONG words or more, k = n // WORDS_PER_EDIT edits apart, share (n - k) / (k + 1) words in a
+# row, rounded up, which is never less than RUN.
+LONG = 2 * WORDS_PER_EDIT
+RUN, GROUP = 10, 5
 
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
@@ -41,13 +50,56 @@ def half_keys(w: Column, n: Column) -> Column:
     return F.array_distinct(F.concat(ends(F.floor(n / 2).cast("int")), ends(F.floor((n - 1) / 2).cast("int"))))
 
 
+def run_keys(w: Column, n: Column) -> Column:
+    """For every run of ``RUN`` words, the smallest hash of ``GROUP`` words in a row."""
+    def smallest(hashes: Column) -> Column:
+        span = RUN - GROUP + 1
+        return F.transform(F.sequence(F.lit(1), F.size(hashes) - span + 1), lambda i: F.array_min(F.slice(hashes, i, span)))
+
+    hashes = F.transform(F.sequence(F.lit(1), n - GROUP + 1), lambda i: F.xxhash64(F.slice(w, i, GROUP)))
+    # As the variable of a function, the hashes are computed once and not for every run.
+    return F.array_distinct(F.flatten(F.transform(F.array(hashes), smallest)))
+
+
+def may_be_long(n: Column) -> Column:
+    """Whether a line can be near one of ``LONG`` words: it may lack the two words of the edits."""
+    return n >= LONG - 2
+
+
 def xor(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("bigint"), lambda a, h: a.bitwiseXOR(h))
 
 
 def near_repeats(first: DataFrame) -> DataFrame:
-    """``(h1, h2)`` of the distinct lines ``first(at, w, n, h1, h2)`` that are one edit away from an
-    earlier one."""
+    """``(h1, h2)`` of the distinct lines ``first(at, w, n, h1, h2)`` that are near an earlier one."""
+    short = near_short_repeats(first.where(F.col("n") < LONG))
+    return short.union(near_long_repeats(first.where(may_be_long(F.col("n"))))).distinct()
+
+
+def near_long_repeats(first: DataFrame) -> DataFrame:
+    """``(h1, h2)`` of the lines at most one edit per ``WORDS_PER_EDIT`` words from an earlier one."""
+    # Each word as one character, so that the edit distance of strings counts words.
+    code = F.transform("w", lambda x: F.lpad(F.hex(F.pmod(F.xxhash64(x), F.lit(1 << 20)) + (1 << 16)), 8, "0"))
+    coded = first.select("at", F.decode(F.unhex(F.array_join(code, "")), "UTF-32").alias("code"))
+    keys = first.select("at", "n", F.explode(run_keys(F.col("w"), F.col("n"))).alias("key")).checkpoint()
+    k = F.floor(F.greatest("n", "m") / WORDS_PER_EDIT).cast("int")
+
+    def near(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.where((F.col("other") < F.col("at")) & (F.abs(F.col("n") - F.col("m")) <= k))
+        pairs = pairs.select("at", "other", k.alias("k")).distinct().join(coded, "at")
+        pairs = pairs.join(coded.select(F.col("at").alias("other"), F.col("code").alias("before")), "other")
+        return pairs.where(F.call_function("levenshtein", "code", "before", "k") >= 0).select("at").distinct()
+
+    # Most lines of a large group are near its earliest; only the others are compared with all.
+    earliest = keys.groupBy("key").agg(F.min(F.struct("at", "n")).alias("e"))
+    found = near(keys.join(earliest.select("key", F.col("e.at").alias("other"), F.col("e.n").alias("m")), "key")).checkpoint()
+    others = keys.select("key", F.col("at").alias("other"), F.col("n").alias("m"))
+    found = found.union(near(keys.join(found, "at", "left_anti").join(others, "key")))
+    return first.join(found, "at", "left_semi").select("h1", "h2")
+
+
+def near_short_repeats(first: DataFrame) -> DataFrame:
+    """``(h1, h2)`` of the lines that are one edit away from an earlier one."""
     placed = F.transform("w", lambda x, i: F.xxhash64(x, i))
     bag = F.transform("w", lambda x: F.xxhash64(x))
     lines = first.withColumns({"placed": placed, "bag": bag}).withColumns({"px": xor(F.col("placed")), "bx": xor(F.col("bag"))})
@@ -89,7 +141,10 @@ def one_edit(a: Column, b: Column) -> Column:
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``(doc_id, lines)``: the numbers, from 0, of the lines to remove from each document."""
     lines = corpus_lines(docs)
-    keys = F.when(F.col("n") >= min_words, half_keys(F.col("w"), F.col("n")))
+    w, n = F.col("w"), F.col("n")
+    runs = F.when(may_be_long(n), run_keys(w, n)).otherwise(F.array().cast("array<bigint>"))
+    halves = F.when(n < LONG, half_keys(w, n)).otherwise(F.array().cast("array<bigint>"))
+    keys = F.when(n >= min_words, F.concat(halves, runs))
     marks = lines.select("at", "h1", "h2", keys.alias("keys")).checkpoint()
     distinct = marks.groupBy("h1", "h2").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("copies")).checkpoint()
     keys = marks.select("h1", F.explode("keys").alias("key"))
