@@ -26,10 +26,14 @@ BLOCK_TAGS = frozenset(
 )
 FURNITURE_TAGS = frozenset("nav header footer aside form button select dialog menu".split())
 LABELLED_TAGS = frozenset("div section ul ol p span table".split())
+LABELS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# Whole names: "site-footer" and "share-buttons" are furniture, "has-sidebar" is a page that has some.
 FURNITURE_LABEL = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|"""
-    r"footer|header|menu|nav|navigation|navbar|newsletter|notice|popup|promo|related|share|sidebar|social|"
-    r"sponsored|subscribe)(?![a-z])",
+    r"(?:(?:site|page|main|top|bottom|global|primary|secondary|cookie|social|user|post|article|left|right)[-_])*"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|header|menu|nav|navigation|navbar|newsletter|"
+    r"notice|popup|promo|related|share|sidebar|social|sponsored|subscribe)"
+    r"(?:[-_](?:area|articles|banner|bar|box|buttons?|consent|container|form|inner|items?|left|links?|list|menu|"
+    r"notice|posts|right|section|slot|top|widget|wrapper|\d+))*",
     re.I,
 )
 # Frequent function words of English, German, French and Spanish.
@@ -45,6 +49,11 @@ MAX_LINK_SHARE = 0.5
 MIN_STOP_SHARE = 0.1
 
 
+def is_furniture(attributes: str) -> bool:
+    """Whether a class, id or role among the attributes of a tag names page furniture."""
+    return any(FURNITURE_LABEL.fullmatch(name) for m in LABELS.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split())
+
+
 def blocks(page: str) -> Iterator[tuple[str, int, bool]]:
     """``(text, link characters, inside the article element)`` of each block outside furniture."""
     parts: list[str] = []
@@ -79,7 +88,7 @@ def blocks(page: str) -> Iterator[tuple[str, int, bool]]:
             in_link = not closing
         elif not closing and (
             (name in FURNITURE_TAGS and not (name == "header" and article))
-            or (name in LABELLED_TAGS and FURNITURE_LABEL.search(tag[4]))
+            or (name in LABELLED_TAGS and is_furniture(tag[4]))
         ):
             skipped, depth = name, 1
     take(len(page))
@@ -96,7 +105,8 @@ def first_label(text: str, links: int) -> int:
 
 
 def main_text(page: str) -> str:
-    """Article text, one line per block.  Pages with an article element are judged inside it."""
+    """Article text, one line per block.  Pages with an article element are judged inside it.  Where
+    no block is surely text, as in other languages, all undecided ones are kept."""
     found = list(blocks(page))
     inside = [b for b in found if b[2]]
     labels = [first_label(text, links) for text, links, _ in inside or found]
@@ -110,6 +120,8 @@ def main_text(page: str) -> str:
         last = label or last
         after.append(last)
     default = GOOD if inside else BAD
+    if GOOD not in labels:
+        return "\n".join(text for (text, _, _), label in zip(inside or found, labels) if label == OPEN)
     kept = []
     for (text, _, _), label, left, right in zip(inside or found, labels, before, reversed(after)):
         nearest = GOOD if GOOD in (left, right) else (default if inside else left or right or default)
