@@ -1,7 +1,7 @@
 """Benchmark passages in documents.
 
 Every benchmark item has a SimHash over its words, and so has every document window of the same
-length.  Fingerprints are cut into one block more than the Hamming radius, so two fingerprints
+length; a document shorter than the item is one window.  Fingerprints are cut into one block more than the Hamming radius, so two fingerprints
 within the radius agree in a block; windows that agree with an item in a block and lie within the
 radius are verified by the weighted Jaccard similarity of their shingles.
 """
@@ -93,18 +93,20 @@ class Index:
         best: dict[int, tuple[float, int, int]] = {}
         for length, ranges in self.regions(words).items():
             group = self.lengths[length]
+            size = min(length, len(words))
+            # A window shares at most its own share of the item's shingles.
+            if size < SIMILARITY * length:
+                continue
             for low, high in ranges:
-                if high - low < length:
-                    continue
-                prints = fingerprints(words[low:high], length)
+                prints = fingerprints(words[low:high], size)
                 blocks = block_values(prints)
                 for i, (item_id, wanted) in enumerate(group["items"]):
                     near = np.flatnonzero((blocks == group["blocks"][i]).any(axis=1))
                     apart = np.bitwise_count(prints[near] ^ group["prints"][i]).sum(axis=1)
                     for at in near[apart <= RADIUS] + low:
-                        score = weighted_jaccard(shingles(words[at:at + length]), wanted)
+                        score = weighted_jaccard(shingles(words[at:at + size]), wanted)
                         if score >= SIMILARITY and score > best.get(item_id, (0.0,))[0]:
-                            best[item_id] = (score, int(at), length)
+                            best[item_id] = (score, int(at), size)
         return best
 
 
