@@ -53,17 +53,40 @@ def matching_rule(host_: Column, path_: Column, rules: Sequence[tuple[str, str]]
     return found
 
 
+def without_dots(path_: Column) -> Column:
+    """``path_`` with its "." and ".." steps taken."""
+    steps = F.split(path_, "/")
+
+    def take(done: Column, step: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))
+        return F.when(step == "..", up).when(step == ".", done).otherwise(F.array_append(done, step))
+
+    taken = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), take)
+    end = F.when(F.element_at(steps, -1).isin(".", "..") & (F.size(taken) > 0), "/").otherwise("")
+    return F.concat(F.lit("/"), F.array_join(taken, "/"), end)
+
+
+def resolved(target: Column, page: Column) -> Column:
+    """The absolute url of a link ``target`` found on the url ``page``."""
+    origin = F.regexp_extract(page, r"^(.*?://[^/?#]*)", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path(page), r"(?s)^/(.*/)?", 1))
+    target_path, rest = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)[?#].*", 0)
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.startswith("/"), F.concat(origin, without_dots(target_path), rest))
+        .when(target.startswith("?"), F.concat(origin, path(page), target))
+        .when(target.startswith("#"), page)
+        .otherwise(F.concat(origin, without_dots(F.concat(folder, target_path)), rest))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``(a, b)`` urls joined by a canonical link or a refresh redirect in the page's html."""
-    origin = F.regexp_extract("url", r"^(.*?://[^/?#]*)", 1)
     targets = F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))
-    links = pages.select(F.col("url").alias("a"), origin.alias("o"), F.explode(targets).alias("b")).where("b <> ''")
-    absolute = (
-        F.when(F.col("b").startswith("//"), F.concat(F.lit("http:"), "b"))
-        .when(F.col("b").startswith("/"), F.concat("o", "b"))
-        .otherwise(F.col("b"))
-    )
-    return links.select("a", absolute.alias("b"))
+    links = pages.select(F.col("url").alias("a"), F.explode(targets).alias("b")).where("b <> ''")
+    target = F.regexp_replace("b", "(?i)&amp;", "&")
+    return links.select("a", resolved(target, F.col("a")).alias("b"))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
