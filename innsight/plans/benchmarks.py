@@ -52,7 +52,12 @@ def benchmark(
     ``period`` is 'year' or 'month'.  ``dims`` are cohort columns naming a member;
     ``total_values`` gives their values on total rows.  The filter dicts switch scope filters off
     for members or for the total (see :func:`innsight.operators.cohort.cohort`).
+
+    Local currency needs one country to take it from: with none or several selected, and for a
+    country that uses EUR, the result is the one in EUR.
     """
+    if scope.local and (scope.us or len(scope.countries) != 1):
+        scope = scope.replace(local=False)
     rows, period_col, anchor = _period_rows(t, scope, period)
     member_rev = revenue_column(scope)
     total_rev = "revenue_base" if scope.local else member_rev
@@ -60,17 +65,24 @@ def benchmark(
     if total_rev != member_rev:
         sums += M.room_sums(total_rev, prefix="_eur")
     per_property = rows.groupBy("property_id", period_col.alias(period)).agg(*sums)
+    if scope.local:
+        selected = cohort(t.geography, scope, anchor, **(member_filters or {})).select("property_id")
+        local_rows = rows.join(selected, "property_id", "left_semi")
+        in_base = fx.selected_currency(local_rows) == F.lit(L.BASE_CURRENCY)
 
     parts = []
     if with_members:
+        member_eur = [F.sum("_eur_rev").alias("_base")] if scope.local else []
         member_cohort = cohort(t.geography, scope, anchor, **(member_filters or {}))
         if member_where is not None:
             member_cohort = member_cohort.where(member_where)
         members = (
             per_property.join(member_cohort.select("property_id", *dims), "property_id")
             .groupBy(*dims, period)
-            .agg(F.count(F.lit(1)).alias("property_count"), *M.merge_sums())
+            .agg(F.count(F.lit(1)).alias("property_count"), *M.merge_sums(), *member_eur)
         )
+        if scope.local:
+            members = members.withColumn("_rev", F.when(in_base, F.col("_base")).otherwise(F.col("_rev"))).drop("_base")
         members = M.suppress(M.with_room_metrics(members), scope.min_properties)
         parts.append(members.withColumn("is_total", F.lit(False)))
 
@@ -83,8 +95,7 @@ def benchmark(
     )
     if scope.local:
         # EUR totals are converted by scaling the summed revenue once (one rate lookup).
-        selected = cohort(t.geography, scope, anchor, **(member_filters or {})).select("property_id")
-        rate = fx.selected_rate(rows.join(selected, "property_id", "left_semi"), t.fx_rates)
+        rate = fx.selected_rate(local_rows, t.fx_rates)
         totals = totals.withColumn("_rev", F.col("_rev").cast("double") * rate)
     totals = M.with_room_metrics(totals).withColumns(
         {d: F.lit(v).cast("string") for d, v in total_values.items()}

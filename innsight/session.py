@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -48,3 +49,13 @@ def work_folder(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="innsight-")
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def output_folder(spark: SparkSession, name: str, *parts: object) -> str:
+    """A folder below the work folder for the outputs of one job over one source and request.
+
+    The same job finds the same folder again and replaces its outputs; other sources and requests
+    have folders of their own.
+    """
+    key = hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+    return f"{work_folder(spark)}/{name}-{key}"

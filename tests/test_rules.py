@@ -302,6 +302,19 @@ def test_local_mode_benchmark_converts_only_the_total(spark):
     assert total.occupancy == pytest.approx(50.0)
 
 
+@pytest.mark.parametrize("countries", [(), ("United Kingdom", "Germany"), ("Germany",)])
+@pytest.mark.parametrize("report", ["regional_annual", "country_monthly", "class_annual", "annual_scorecard"])
+def test_local_mode_needs_one_country_with_its_own_currency(spark, countries, report):
+    from innsight.plans import benchmarks
+
+    props, rooms, fx = _uk_and_german_hotels()
+    rooms = [(*r[:6], r[5] * 3) for r in rooms]  # local figures that would show
+    folder = write_tables(spark, properties=props, room_days=rooms, fx_rates=fx)
+    run = getattr(benchmarks, report)
+    local, plain = (run(spark, folder, Scope(countries=countries, local=x)).collect() for x in (True, False))
+    assert local == plain != []
+
+
 def test_local_mode_upsell_values_use_the_selected_currency(spark):
     from innsight.plans import revenue
 
