@@ -37,7 +37,8 @@ def positions_at(res: DataFrame, dates: Sequence[date], horizon: int, unique: bo
     """
     first, last = min(dates), max(dates)
     cancelled = F.col("state_code") == F.lit(L.STATE_CANCELLED)
-    gone_from = F.when(cancelled, F.coalesce("canceled_at", F.lit(date(1, 1, 1)).cast("timestamp_ntz")))
+    # Cancellations without a time are out already.
+    gone_from = F.when(cancelled, F.col("canceled_at"))
     kept = res.where(
         (F.col("created_at") < R.at_midnight(last))
         & R.not_deleted()
