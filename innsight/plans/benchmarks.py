@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.functions import columns as C
 from innsight.functions import lookups as L
 from innsight.operators import fx
 from innsight.operators import metrics as M
+from innsight.operators.changes import yearly_changes
 from innsight.operators.cohort import cohort
 from innsight.plans.common import presented, revenue_column, room_rows, ytd_rows
 from innsight.scope import Scope, resolve
@@ -182,6 +183,13 @@ def us_class_annual(spark: SparkSession, source: str | Tables, scope: Scope | No
     return _hotel_class(spark, source, resolve(scope).replace(us=True), "year", {})
 
 
+@presented("month", "sort_order", "hotel_class")
+def us_class_monthly(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
+    """Monthly metrics per hotel class of United States properties in native dollars; the total
+    keeps the segment, state and city filters."""
+    return _hotel_class(spark, source, resolve(scope).replace(us=True), "month", {})
+
+
 def _state(spark, source, scope, period):
     scope = resolve(scope).replace(us=True)
     t = open_tables(spark, source)
@@ -249,15 +257,31 @@ def annual_scorecard(
     keep = F.lit(True)
     if selected:
         keep = F.col("is_total") | F.col(dimension).isin(list(selected))
-    long = report.where(keep).select(
-        member.alias("member"),
-        "year",
-        F.explode(
-            F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in METRICS])
-        ).alias("_m"),
-    ).select("member", "year", "_m.metric", "_m.value")
-    w = Window.partitionBy("member", "metric").orderBy("year").rangeBetween(-1, -1)
-    prior = F.max("value").over(w)
-    pct = F.when(prior != F.lit(0), F.lit(100.0) * (F.col("value") - prior) / prior)
-    change = F.when(F.col("metric").isin(list(PERCENT_METRICS)), pct).otherwise(F.col("value") - prior)
-    return long.withColumn("change", change.cast("double")).select("member", "year", "metric", "value", "change")
+    rows = report.where(keep).withColumn("member", member)
+    return yearly_changes(rows, ["member"], METRICS, PERCENT_METRICS)
+
+
+STATE_DIMENSION, CLASS_DIMENSION = "state", "hotel_class"
+
+
+@presented("dimension", "member", "metric", "year")
+def us_annual_scorecard(
+    spark: SparkSession, source: str | Tables, scope: Scope | None = None, selected: Sequence[str] = ()
+) -> DataFrame:
+    """Yearly scorecard of every US state and hotel class in dollars, each beside the US total.
+
+    ``selected`` limits the states and classes shown; the total rows are always kept.
+    """
+    scope = resolve(scope)
+    t = open_tables(spark, source)
+    total = F.lit(L.US_TOTAL_LABEL)
+    every_state = scope.replace(states=tuple(L.STATE_CODE_TO_NAME))
+    by_state = state_annual(spark, t, every_state).withColumn("member", F.col("state_name"))
+    by_class = us_class_annual(spark, t, scope).withColumn("member", F.coalesce("hotel_class", total))
+    columns = ["member", "is_total", "year", *METRICS]
+    rows = by_state.select(F.lit(STATE_DIMENSION).alias("dimension"), *columns).unionByName(
+        by_class.select(F.lit(CLASS_DIMENSION).alias("dimension"), *columns)
+    )
+    if selected:
+        rows = rows.where(F.col("is_total") | F.col("member").isin(list(selected)))
+    return yearly_changes(rows, ["dimension", "member"], METRICS, PERCENT_METRICS)

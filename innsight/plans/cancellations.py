@@ -101,7 +101,10 @@ def cancellation_lost_revenue(spark: SparkSession, source: str | Tables, scope:
     per_night = rows.groupBy(
         "year", kind.alias("cancellation_type"), "property_id", F.to_date("arrival_at").alias("stay_date")
     ).agg(F.count(F.lit(1)).alias("_n"), F.sum(notice).alias("_notice"), F.sum(los).alias("_los"))
-    nights = t.room_days.select(
+    # The room facts are read only from the first to the last arrival, looked up in one small job.
+    booked = t.reservations.where(R.not_deleted() & R.in_window("created_at", *years_window(scope.years)))
+    first, last = booked.agg(F.to_date(F.min("arrival_at")), F.to_date(F.max("arrival_at"))).first()
+    nights = t.room_days.where(F.col("stay_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))).select(
         "property_id",
         "stay_date",
         F.when(

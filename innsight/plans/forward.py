@@ -106,7 +106,7 @@ def occupancy_forecast(spark: SparkSession, source: str | Tables, scope: Scope |
     """
     scope = resolve(scope)
     t = open_tables(spark, source)
-    latest = latest_snapshot(t.otb_snapshots)
+    latest = latest_snapshot(t)
     now = F.lit(latest).cast("date")
     before = F.add_months(now, -12)
     is_last = F.col("snapshot_date") == before

@@ -133,20 +133,20 @@ def ytd_growth(spark: SparkSession, source: str | Tables, scope: Scope | None =
     return _comparison(row, status, ("prior", "current"), lead)
 
 
-def latest_snapshot(otb: DataFrame) -> date | None:
-    """Latest snapshot date of the whole, unfiltered table.
+def latest_snapshot(t: Tables) -> date | None:
+    """Latest snapshot date of the whole, unfiltered on-the-books table.
 
     It is looked up once, while the plan is built, so that the two snapshot dates reach the
     Parquet scan as literals: row groups (or partitions, if the table is partitioned by snapshot)
     of every other snapshot are skipped instead of read and filtered.  The lookup reads only the
     snapshot_date column.
     """
-    return otb.agg(F.max("snapshot_date")).first()[0]
+    return t.snapshot_day or t.otb_snapshots.agg(F.max("snapshot_date")).first()[0]
 
 
 def otb_rows(t: Tables, scope: Scope) -> tuple[DataFrame, Column]:
     """Forward nights of the latest snapshot and of the one a year earlier, labelled by period."""
-    snap = F.lit(latest_snapshot(t.otb_snapshots)).cast("date")
+    snap = F.lit(latest_snapshot(t)).cast("date")
     year_ago = F.add_months(snap, -12)
     ahead = F.datediff("stay_date", "snapshot_date")
     rows = t.otb_snapshots.where(

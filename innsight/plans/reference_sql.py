@@ -3,11 +3,13 @@
 Each ``<name>.sql`` beside the module that computes it is a plain SQL statement over views named after the
 source tables.  Lookup tables are spliced in from :mod:`innsight.functions.lookups` where the SQL
 writes ``@REGION_MAP@`` (country, region), ``@STATE_MAP@`` (state_code, state_name) or
-``@DEPARTMENT_MAP@`` (category, department), so both sides use the same vocabularies.
+``@DEPARTMENT_MAP@`` (category, department), so both sides use the same vocabularies.  ``@SQL:name@``
+stands for another statement as a subquery.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from innsight.functions import lookups as L
@@ -46,4 +48,4 @@ def reference_sql(name: str) -> str:
     text = _path(name).read_text(encoding="utf-8")
     for marker, values in PLACEHOLDERS.items():
         text = text.replace(marker, values)
-    return text
+    return re.sub(r"@SQL:(\w+)@", lambda m: f"({reference_sql(m[1])})", text)

@@ -90,24 +90,15 @@ def department_revenue_mix(spark: SparkSession, source: str | Tables, scope: Sco
 def department_month_grid(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Every month by every department of the monthly department report, zero where the report
     has no figure.  The report is already aggregated (months times departments rows at most), so
-    the department list is gathered with a window over it and exploded per month."""
-    monthly = department_revenue_monthly(spark, source, scope).select("month", "department", "net_revenue")
-    everyone = Window.partitionBy()
-    departments = F.collect_set(F.struct("department")).over(everyone)
-    grid = (
-        monthly.select("month", departments.alias("_ds"))
-        .select("month", F.explode("_ds").alias("_d"))
-        .select("month", F.col("_d.department").alias("department"))
-        .distinct()
-    )
-    found = monthly.select(
-        F.col("month").alias("_m"), F.col("department").alias("_dep"), F.col("net_revenue").alias("_net")
-    )
-    cond = (grid["month"] == found["_m"]) & grid["department"].eqNullSafe(found["_dep"])
-    joined = grid.join(found, cond, "left")
-    return joined.select(
-        "month", "department", F.coalesce(F.col("_net"), F.lit(0).cast(MONEY_SUM)).cast(MONEY_SUM).alias("net_revenue")
-    )
+    each month gathers its figures and looks up every department in them."""
+    monthly = department_revenue_monthly(spark, source, scope)
+    figures = monthly.groupBy("month").agg(F.collect_list(F.struct("department", "net_revenue")).alias("_found"))
+    everywhere = F.collect_list("_found.department").over(Window.partitionBy())
+    grid = figures.withColumn("_departments", F.array_distinct(F.flatten(everywhere)))
+    cells = grid.select("month", "_found", F.explode("_departments").alias("department"))
+    own = F.filter("_found", lambda f: f["department"].eqNullSafe(F.col("department")))
+    net = F.coalesce(F.get(own, F.lit(0))["net_revenue"], F.lit(0).cast(MONEY_SUM))
+    return cells.select("month", "department", net.cast(MONEY_SUM).alias("net_revenue"))
 
 
 AREA_DEPARTMENTS = tuple(L.CATEGORY_AREA_FIELD)

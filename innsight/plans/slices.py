@@ -112,21 +112,21 @@ def weekday_by_region(spark: SparkSession, source: str | Tables, scope: Scope |
     """Arrival and departure weekday profiles for each named region, in one scan."""
     scope = resolve(scope).replace(regions=())
     t = open_tables(spark, source)
-    res = live_reservations(t, scope)
-    pairs = [
+    # Each reservation is counted once, by both of its weekdays; only the counts are split.
+    per_property = live_reservations(t, scope).groupBy(
+        "property_id",
+        *[C.weekday_name(F.col(day)).alias(f"_{metric}") for metric, day in WEEKDAY_METRICS.items()],
+        *[C.weekday_order(F.col(day)).alias(f"_{metric}_order") for metric, day in WEEKDAY_METRICS.items()],
+    ).agg(R.reservation_count(t.reservations_unique).alias("_n"))
+    profiles = [
         F.struct(
             F.lit(metric).alias("metric"),
-            C.weekday_name(F.col(col)).alias("day_of_week"),
-            C.weekday_order(F.col(col)).alias("sort_order"),
+            F.col(f"_{metric}").alias("day_of_week"),
+            F.col(f"_{metric}_order").alias("sort_order"),
         )
-        for metric, col in WEEKDAY_METRICS.items()
+        for metric in WEEKDAY_METRICS
     ]
-    long = res.select("property_id", "reservation_id", F.explode(F.array(*pairs)).alias("_p")).select(
-        "property_id", "reservation_id", "_p.*"
-    )
-    per_property = long.groupBy("property_id", "metric", "day_of_week", "sort_order").agg(
-        R.reservation_count(t.reservations_unique).alias("_n")
-    )
+    per_property = per_property.select("property_id", "_n", F.inline(F.array(*profiles)))
     named = in_cohort(per_property, t, scope, ("region",)).where(F.col("region").isin(NAMED_REGIONS))
     grouped = named.groupBy("region", "metric", "day_of_week", "sort_order").agg(
         F.sum("_n").cast("bigint").alias("reservations")

@@ -9,6 +9,8 @@ a :class:`Tables` handle and pass it instead of the name; files are then listed
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from innsight.sources.schemas import SCHEMAS, check_schema
@@ -24,7 +26,8 @@ class Tables:
     ``overrides`` maps a table name to another dataset path (for example a curated copy).
     ``reservations_unique`` declares that the reservation table holds no redelivered copies, as
     after curation; reservation sets are then taken as they are and counted without DISTINCT,
-    which saves one shuffle of the reservations per analysis.
+    which saves one shuffle of the reservations per analysis.  ``snapshot_day`` gives the newest
+    on-the-books snapshot where the handle sees only a part of that table.
     """
 
     def __init__(
@@ -33,11 +36,13 @@ class Tables:
         folder: str,
         overrides: dict[str, str] | None = None,
         reservations_unique: bool = False,
+        snapshot_day: date | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.overrides = dict(overrides or {})
         self.reservations_unique = reservations_unique
+        self.snapshot_day = snapshot_day
         self._cache: dict[str, DataFrame] = {}
 
     def path_of(self, name: str) -> str:
