@@ -7,6 +7,7 @@ fullest closes.  Pieces leave the task as they are placed, so memory does not gr
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import zlib
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,9 @@ END_ID = 2
 PART_CHARS = 1_000_000
 # A tokenizer's word never spans a space that follows other text, so long texts are cut there.
 CUT = re.compile(r"(?<=\S)(?= \S)")
+# How byte-level BPE divides text into words before it merges bytes, and its one special token.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = "<|endoftext|>"
 SCHEMA = (
     "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint, "
     "ids array<int>"
@@ -65,6 +70,14 @@ class OpenBins:
         return found, self.capacity - free
 
 
+def load_tokenizer(ranks_file: str) -> tiktoken.Encoding:
+    """The byte-level BPE of a file with one base64 token and its rank per line."""
+    with open(ranks_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    name = os.path.basename(ranks_file)
+    return tiktoken.Encoding(name, pat_str=WORDS, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+
+
 def text_parts(text: str) -> Iterator[str]:
     start = 0
     while len(text) - start > PART_CHARS:
@@ -88,14 +101,11 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, open_bi
     """Place every document of ``docs(doc_id, text)`` in sequences of ``capacity`` tokens.
 
     Returns one row per piece with its place and token ids.  A NULL or empty text is its end token
-    alone.  Repeated rows are each packed; further columns are ignored.  ``tokenizer_file`` must be
-    readable on every executor.
+    alone.  Repeated rows are each packed; further columns are ignored.  ``tokenizer_file`` holds the
+    ranks of a byte-level BPE and must be readable on every executor.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
+        tokenizer = load_tokenizer(tokenizer_file)
         bins = OpenBins(capacity, open_bins, TaskContext.get().partitionId() << 36)
         columns = [c.split()[0] for c in SCHEMA.split(", ")]
         for batch in batches:
@@ -103,7 +113,7 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, open_bi
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids: list[int] = []
                 for part in text_parts(text or ""):
-                    ids += tokenizer.encode_batch_fast([part], add_special_tokens=False)[0].ids
+                    ids += tokenizer.encode(part, allowed_special="all")
                 ids.append(END_ID)
                 for n, (start, piece) in enumerate(pieces(np.array(ids, "<u4"), capacity)):
                     found, offset = bins.place(len(piece))
@@ -116,5 +126,5 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, open_bi
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Where each document lies in the training sequences, with a checksum of its tokens."""
-    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer).drop("ids")
