@@ -37,6 +37,42 @@ def _period_rows(t: Tables, scope: Scope, period: str) -> tuple[DataFrame, Colum
     return rows, C.month_start(F.col("stay_date")), scope.anchor
 
 
+def property_sums(t: Tables, scope: Scope, period: str) -> DataFrame:
+    """Room sums per property and period, the first level of every benchmark.
+
+    Local currency needs the sums in EUR beside them, for the total.
+    """
+    key = _sums_key(scope, period)
+    if key in t.prepared:
+        return t.prepared[key]
+    rows, period_col, _ = _period_rows(t, scope, period)
+    sums = M.room_sums(revenue_column(scope))
+    if scope.local:
+        sums += M.room_sums("revenue_base", prefix="_eur")
+    return rows.groupBy("property_id", period_col.alias(period)).agg(*sums)
+
+
+def _sums_key(scope: Scope, period: str) -> tuple:
+    span = (scope.years, scope.as_of) if period == "year" else (scope.start, scope.end)
+    return ("room_sums", period, *span, scope.us, scope.local)
+
+
+def share_sums(t: Tables, scope: Scope, folder: str) -> None:
+    """Write the yearly and monthly sums once, for all benchmarks that are then run on ``t``."""
+    scope = effective_currency(scope)
+    for period in ("year", "month"):
+        sums = property_sums(t, scope, period)
+        sums.write.mode("overwrite").parquet(f"{folder}/{period}")
+        t.prepared[_sums_key(scope, period)] = t.spark.read.schema(sums.schema).parquet(f"{folder}/{period}")
+
+
+def effective_currency(scope: Scope) -> Scope:
+    """Local currency needs one country to take it from; otherwise benchmarks are in EUR."""
+    if scope.local and (scope.us or len(scope.countries) != 1):
+        return scope.replace(local=False)
+    return scope
+
+
 def benchmark(
     t: Tables,
     scope: Scope,
@@ -54,18 +90,12 @@ def benchmark(
     ``total_values`` gives their values on total rows.  The filter dicts switch scope filters off
     for members or for the total (see :func:`innsight.operators.cohort.cohort`).
 
-    Local currency needs one country to take it from: with none or several selected, and for a
-    country that uses EUR, the result is the one in EUR.
+    In local currency with none or several countries selected, or one that uses EUR, the result is
+    the one in EUR.
     """
-    if scope.local and (scope.us or len(scope.countries) != 1):
-        scope = scope.replace(local=False)
-    rows, period_col, anchor = _period_rows(t, scope, period)
-    member_rev = revenue_column(scope)
-    total_rev = "revenue_base" if scope.local else member_rev
-    sums = M.room_sums(member_rev)
-    if total_rev != member_rev:
-        sums += M.room_sums(total_rev, prefix="_eur")
-    per_property = rows.groupBy("property_id", period_col.alias(period)).agg(*sums)
+    scope = effective_currency(scope)
+    rows, _, anchor = _period_rows(t, scope, period)
+    per_property = property_sums(t, scope, period)
     if scope.local:
         selected = cohort(t.geography, scope, anchor, **(member_filters or {})).select("property_id")
         local_rows = rows.join(selected, "property_id", "left_semi")
@@ -88,7 +118,7 @@ def benchmark(
         parts.append(members.withColumn("is_total", F.lit(False)))
 
     total_cohort = cohort(t.geography, scope, anchor, **(total_filters or {})).select("property_id")
-    prefix = "_eur" if total_rev != member_rev else ""
+    prefix = "_eur" if scope.local else ""
     totals = (
         per_property.join(total_cohort, "property_id")
         .groupBy(period)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,10 +12,12 @@ from pyspark.sql import types as T
 
 from innsight.plans import behaviour, benchmarks, cancellations, catalogue, checkin, market, revenue, slices
 from innsight.scope import Scope, resolve
-from innsight.session import work_folder
+from innsight.session import output_folder
 from innsight.sources import sinks
 from innsight.sources.ingest import curate
-from innsight.sources.tables import Tables, open_tables, table_path
+from innsight.sources.tables import Tables, open_tables, source_key, table_path
+
+log = logging.getLogger(__name__)
 
 Report = Callable[[SparkSession, "str | Tables", "Scope | None"], DataFrame]
 
@@ -63,6 +66,11 @@ EXPORT_DATASETS: dict[str, Report] = {
     "weekday_by_region": slices.weekday_by_region,
 }
 
+# Benchmarks that start from the same sums per property and period.
+SHARED_SUMS = {
+    "regional_annual", "regional_monthly", "country_annual", "country_monthly", "class_annual", "class_monthly",
+}
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("dataset", T.StringType(), False),
@@ -97,12 +105,16 @@ def export_bundle(
     if curate_reservations and not t.reservations_unique:
         t = curated_inputs(spark, t, f"{out_dir}/inputs")
     chosen = datasets or EXPORT_DATASETS
+    if len(SHARED_SUMS & chosen.keys()) > 1:
+        t = t.copy()
+        benchmarks.share_sums(t, scope, f"{out_dir}/inputs/room_sums")
 
     def write_one(name: str) -> tuple[str, int | None, str]:
         try:
             df = chosen[name](spark, t, scope)
             return name, sinks.export(spark, df, f"{out_dir}/json/{name}", f"{out_dir}/csv/{name}"), "ok"
         except Exception:
+            log.exception("dataset %s failed", name)
             return name, None, "failed"
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -117,10 +129,7 @@ def curated_inputs(spark: SparkSession, t: Tables, folder: str) -> Tables:
     """Curate the reservation table of ``t`` into ``folder`` and return a handle that reads the
     curated copy and skips per-analysis de-duplication."""
     curate(spark, t.folder, folder, tables=("reservations",))
-    return Tables(
-        spark, t.folder, overrides={"reservations": table_path(f"{folder}/curated", "reservations")},
-        reservations_unique=True,
-    )
+    return t.copy({"reservations": table_path(f"{folder}/curated", "reservations")}, reservations_unique=True)
 
 
 def report_bundle_export(
@@ -128,7 +137,7 @@ def report_bundle_export(
 ) -> DataFrame:
     """Batch export of every benchmark dataset for the request (default: the default scope) into
     ``out_dir`` (default: a folder in the session's shared work folder); returns the manifest."""
-    return export_bundle(spark, source, out_dir or f"{work_folder(spark)}/report_bundle", scope)
+    return export_bundle(spark, source, out_dir or output_folder(spark, "report-bundle", source_key(source), scope), scope)
 
 
 # Datasets of one interactive request, per dashboard tab; the market tab is gated on cohort size.
@@ -157,8 +166,8 @@ OPEN_TABS["online_checkin_split"] = checkin.online_checkin_split
 def dashboard_request_bundle(spark: SparkSession, source: str | Tables, scope: Scope | None = None) -> DataFrame:
     """Everything one dashboard request shows, as (dataset, record) rows with each record as a
     JSON object.  The cohort size is served first; the market tab appears only when the cohort
-    holds at least ``min_properties`` properties.  The result is one lazy plan: nothing runs until
-    the caller reads it."""
+    holds at least ``min_properties`` properties.  The result is one lazy plan; only the newest
+    snapshot and the span of arrivals are looked up before the caller reads it."""
     scope = resolve(scope)
     t = open_tables(spark, source)
     count = market.property_count(spark, t, scope)

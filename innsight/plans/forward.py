@@ -17,7 +17,7 @@ from innsight.plans.common import currency_test, presented, room_rows
 from innsight.plans.market import latest_snapshot
 from innsight.scope import Scope, resolve
 from innsight.session import output_folder
-from innsight.sources.tables import Tables, open_tables
+from innsight.sources.tables import Tables, open_tables, source_key
 
 
 def month_starts(first: date, last: date) -> list[date]:
@@ -79,7 +79,7 @@ def otb_snapshot_build(
     scope = resolve(scope)
     t = open_tables(spark, source)
     dates = sorted(set(dates)) or month_starts(scope.start, scope.as_of)
-    out = out or output_folder(spark, "otb-snapshots", t.path_of("reservations"))
+    out = out or output_folder(spark, "otb-snapshots", source_key(source))
     found = positions_at(t.reservations, dates, scope.otb_days, t.reservations_unique)
     table = found.select(
         "property_id",

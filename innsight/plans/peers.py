@@ -14,7 +14,7 @@ from innsight.plans.common import revenue_column, room_rows
 from innsight.scope import Scope, resolve
 from innsight.session import output_folder
 from innsight.sources import sinks
-from innsight.sources.tables import Tables, open_tables
+from innsight.sources.tables import Tables, open_tables, source_key
 
 METRICS = ("adr", "revpar", "occupancy")
 TOTAL_REGION = "Global"
@@ -107,6 +107,6 @@ def public_benchmark_release(
     total = M.suppress(merged.where(is_total), scope.min_properties)
     release = safe_regions(merged.where(~is_total), scope.min_properties).join(total.select("month"), "month", "left_semi")
     release = release.unionByName(total).select("month", "region", "property_count", *METRICS)
-    out = out or output_folder(spark, "public-benchmarks", t.folder, start, end)
+    out = out or output_folder(spark, "public-benchmarks", source_key(source), scope)
     sinks.write_json(release.coalesce(1).sortWithinPartitions("month", "region"), out)
     return sinks.read_json(spark, out, release)

@@ -13,7 +13,7 @@ from innsight.operators.cohort import active_test, scope_test
 from innsight.plans import behaviour, benchmarks, cancellations, checkin, market, revenue
 from innsight.scope import Scope, resolve
 from innsight.session import output_folder
-from innsight.sources.tables import Tables, open_tables, table_path
+from innsight.sources.tables import Tables, open_tables, source_key, table_path
 
 FIGURES = "dataset string, item string, metric string, value double"
 PARALLEL_JOBS = 4
@@ -93,8 +93,7 @@ def cut_to_request(t: Tables, scope: Scope, folder: str) -> Tables:
         list(pool.map(cut, FACTS))
     copies = {name: table_path(folder, name) for name in FACTS}
     # The newest snapshot is that of the whole table, whoever is in it.
-    newest = market.latest_snapshot(t)
-    return Tables(t.spark, t.folder, {**t.overrides, **copies}, reservations_unique=True, snapshot_day=newest)
+    return t.copy(copies, reservations_unique=True, snapshot_day=market.latest_snapshot(t))
 
 
 def us_dashboard_request(
@@ -109,10 +108,11 @@ def us_dashboard_request(
     """
     scope = resolve(scope).replace(us=True, local=False, regions=(), countries=())
     t = open_tables(spark, source)
-    out = out or output_folder(spark, "us-request", t.folder, scope)
+    out = out or output_folder(spark, "us-request", source_key(source), scope)
     size = market.property_count(spark, t, scope)
     large_enough = size.first().property_count >= scope.min_properties
     part = cut_to_request(t, scope, f"{out}/facts")
+    benchmarks.share_sums(part, scope, f"{out}/sums")
 
     def build(item: tuple) -> str:
         name, (report, keys) = item

@@ -26,7 +26,7 @@ from innsight.plans.common import members
 from innsight.scope import Scope, resolve
 from innsight.session import output_folder
 from innsight.sources import sinks
-from innsight.sources.tables import Tables, open_tables
+from innsight.sources.tables import Tables, open_tables, source_key
 
 log = logging.getLogger(__name__)
 
@@ -108,7 +108,7 @@ def cancellation_risk(
     """
     scope = resolve(scope)
     t = open_tables(spark, source)
-    out = out or output_folder(spark, "cancellation-risk", t.path_of("reservations"), scope)
+    out = out or output_folder(spark, "cancellation-risk", source_key(source), scope)
     cutoff = R.at_midnight(scope.as_of - timedelta(days=HOLDOUT_DAYS))
     today = R.at_midnight(scope.as_of)
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innsight.scope import Scope
-from innsight.session import work_folder
+from innsight.session import output_folder
 from innsight.sources.schemas import SCHEMAS, TABLE_NAMES, check_schema
-from innsight.sources.tables import Tables, table_path
+from innsight.sources.tables import Tables, source_key, table_path
 
 # Tables whose exact repeats are redeliveries of one fact rather than separate facts.
 DEDUPLICATED = ("reservations",)
@@ -92,4 +92,4 @@ def raw_table_ingest(
     """Curate all raw tables of ``source`` into ``out_dir`` (default: the session's shared work
     folder) and return the per-table count report."""
     folder = source.folder if isinstance(source, Tables) else source
-    return curate(spark, folder, out_dir or f"{work_folder(spark)}/ingest")
+    return curate(spark, folder, out_dir or output_folder(spark, "ingest", source_key(source)))

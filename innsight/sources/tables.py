@@ -44,6 +44,13 @@ class Tables:
         self.reservations_unique = reservations_unique
         self.snapshot_day = snapshot_day
         self._cache: dict[str, DataFrame] = {}
+        # Aggregates written once for several analyses of this handle, by what they hold.
+        self.prepared: dict[tuple, DataFrame] = {}
+
+    def copy(self, overrides: dict[str, str] | None = None, **changes) -> "Tables":
+        """A new handle on the same tables, some of them read from elsewhere."""
+        same = {"reservations_unique": self.reservations_unique, "snapshot_day": self.snapshot_day}
+        return Tables(self.spark, self.folder, {**self.overrides, **(overrides or {})}, **{**same, **changes})
 
     def path_of(self, name: str) -> str:
         return self.overrides.get(name) or table_path(self.folder, name)
@@ -118,3 +125,8 @@ class Tables:
 def open_tables(spark: SparkSession, source: "str | Tables") -> Tables:
     """Accept either a folder, which is opened anew, or an already opened :class:`Tables`."""
     return source if isinstance(source, Tables) else Tables(spark, source)
+
+
+def source_key(source: "str | Tables") -> tuple:
+    """What tells one source from another, for naming its outputs."""
+    return (source.folder, sorted(source.overrides.items())) if isinstance(source, Tables) else (source.rstrip("/"), [])
