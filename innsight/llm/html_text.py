@@ -25,7 +25,8 @@ BLOCK_TAGS = frozenset(
     "header hr li main nav ol p pre section table td th tr ul".split()
 )
 FURNITURE_TAGS = frozenset("nav header footer aside form button select dialog menu".split())
-LABELLED_TAGS = frozenset("div section ul ol p span table".split())
+# Containers that their class, id or role can name as furniture; a paragraph is text whatever its class.
+LABELLED_TAGS = frozenset("article div section ul ol table".split())
 LABELS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Whole names: "site-footer" and "share-buttons" are furniture, "has-sidebar" is a page that has some.
 FURNITURE_LABEL = re.compile(
@@ -77,27 +78,28 @@ def blocks(page: str) -> Iterator[tuple[str, int, bool]]:
             parts, links = [], 0
         elif name == "br":
             parts.append(" ")
-        if name in ("article", "main"):
-            skipped = ""
-            article = max(0, article - 1) if closing else article + 1
-        elif skipped:
+        if skipped and name == "main" and not closing:
+            skipped = ""  # a page has one main part, so furniture before it was left open
+        if skipped:
             if name == skipped:
                 depth += -1 if closing else 1
                 skipped = skipped if depth else ""
+        elif not closing and name in LABELLED_TAGS and is_furniture(tag[4]):
+            skipped, depth = name, 1
+        elif name in ("article", "main"):
+            article = max(0, article - 1) if closing else article + 1
         elif name == "a":
             in_link = not closing
-        elif not closing and (
-            (name in FURNITURE_TAGS and not (name == "header" and article))
-            or (name in LABELLED_TAGS and is_furniture(tag[4]))
-        ):
+        elif not closing and name in FURNITURE_TAGS and not (name == "header" and article):
             skipped, depth = name, 1
     take(len(page))
     if text := " ".join("".join(parts).split()):
         yield text, links, article > 0
 
 
-def first_label(text: str, links: int) -> int:
-    if links > MAX_LINK_SHARE * len(text):
+def first_label(text: str, links: int, inside: bool) -> int:
+    """Label of a block by itself.  Links are no sign of furniture inside the article."""
+    if links > MAX_LINK_SHARE * len(text) and not inside:
         return BAD
     words = [w.strip(".,;:!?\"'()#*$%&|").lower() for w in text.split()]
     dense = sum(w in STOP_WORDS for w in words) >= MIN_STOP_SHARE * len(words)
@@ -109,7 +111,7 @@ def main_text(page: str) -> str:
     no block is surely text, as in other languages, all undecided ones are kept."""
     found = list(blocks(page))
     inside = [b for b in found if b[2]]
-    labels = [first_label(text, links) for text, links, _ in inside or found]
+    labels = [first_label(*block) for block in inside or found]
     before, after = [], []
     last = OPEN
     for label in labels:
