@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.functions import columns as C
@@ -154,3 +154,80 @@ def occupancy_forecast(spark: SparkSession, source: str | Tables, scope: Scope |
         "capacity",
         (F.lit(100.0) * C.safe_divide(F.col("expected_rooms"), F.col("capacity"))).alias("expected_occupancy"),
     )
+
+
+def held_later(res: DataFrame, origins: Sequence[date], horizon: int, unique: bool = False) -> DataFrame:
+    """Rooms that were in the end held per property and night, for every origin's nights ahead and
+    for the matching nights a year earlier: ``(property_id, origin_date, ahead, actual, last_final)``."""
+    first, last = min(origins), max(origins)
+    stays = res.where(
+        R.not_cancelled() & R.not_deleted() & R.may_stay_in(year_before(first), last + timedelta(days=horizon + 1))
+    ).select("reservation_id", "property_id", "arrival_at", "departure_at")
+    nights = R.nights(R.distinct_reservations(stays, unique), year_before(first), last + timedelta(days=horizon + 1))
+    per_night = nights.groupBy("property_id", "stay_date").agg(F.count(F.lit(1)).alias("n"))
+    sides = [
+        F.struct(
+            F.lit(origin).alias("origin_date"),
+            F.datediff("stay_date", F.lit(anchor)).alias("ahead"),
+            F.when(F.lit(now), F.col("n")).alias("actual"),
+            F.when(F.lit(not now), F.col("n")).alias("last_final"),
+        )
+        for origin in origins
+        for anchor, now in ((origin, True), (year_before(origin), False))
+    ]
+    near = F.filter(F.array(*sides), lambda s: s["ahead"].between(0, horizon))
+    return per_night.select("property_id", F.inline(near))
+
+
+def year_before(first_of_month: date) -> date:
+    return first_of_month.replace(year=first_of_month.year - 1)
+
+
+@presented("region", "origin_date", "horizon")
+def forecast_backtest(
+    spark: SparkSession, source: str | Tables, scope: Scope | None = None, first_origin: date = date(2025, 1, 1)
+) -> DataFrame:
+    """How well the forecast would have done at every month's start since ``first_origin``.
+
+    The rooms on the books then, plus what the same nights of last year still gained, are compared
+    with the rooms sold in the end; so is the naive forecast of last year's rooms.  Errors are summed
+    per region and night, and reported by how far ahead the nights were.
+    """
+    scope = resolve(scope)
+    t = open_tables(spark, source)
+    origins = [d for d in month_starts(first_origin, scope.as_of) if d < scope.as_of]
+    snapshots = sorted({*origins, *map(year_before, origins)})
+    held = positions_at(t.reservations, snapshots, scope.otb_days, t.reservations_unique).withColumn(
+        "ahead", F.datediff("stay_date", "snapshot_date"))
+    now = held.select("property_id", F.col("snapshot_date").alias("origin_date"), "ahead", F.col("rooms_booked").alias("otb"))
+    before = held.select(
+        "property_id", F.add_months("snapshot_date", 12).alias("origin_date"), "ahead", F.col("rooms_booked").alias("last_otb"))
+    later = held_later(t.reservations, origins, scope.otb_days, t.reservations_unique)
+    figures = ("otb", "last_otb", "actual", "last_final")
+    past = F.date_add("origin_date", F.col("ahead")) < F.lit(scope.as_of)
+    stacked = now.unionByName(before, allowMissingColumns=True).unionByName(later, allowMissingColumns=True)
+    nights = stacked.where(past & F.col("origin_date").isin(origins)).groupBy("property_id", "origin_date", "ahead").agg(
+        *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in figures])
+
+    regions = cohort(t.geography, scope, scope.benchmark_anchor).select("property_id", "region")
+    expected = F.greatest(F.col("otb") + F.col("last_final") - F.col("last_otb"), F.lit(0))
+    per_night = nights.join(regions, "property_id").groupBy("region", "origin_date", "ahead").agg(
+        F.sum("actual").alias("actual"), F.sum(expected).alias("forecast"), F.sum("last_final").alias("naive"))
+    # A night on which a region has no rooms at all is still a night.
+    large = M.suppress(regions.groupBy("region").agg(F.count(F.lit(1)).alias("property_count")), scope.min_properties)
+    calendar = large.select("region", F.explode(F.array(*[F.lit(d) for d in origins])).alias("origin_date")).withColumn(
+        "ahead", F.explode(F.sequence(F.lit(0), F.lit(scope.otb_days)))).where(past)
+    complete = calendar.join(per_night, ["region", "origin_date", "ahead"], "left").fillna(0)
+
+    def error(guess: str) -> Column:
+        off = F.sum(F.abs(F.col(guess) - F.col("actual")))
+        return F.lit(100.0) * C.safe_divide(off, F.sum("actual"))
+
+    return complete.groupBy("region", "origin_date", C.bucket_of(F.col("ahead"), L.LEAD_TIME_BUCKETS).alias("horizon")).agg(
+        F.count(F.lit(1)).alias("nights"),
+        F.sum("actual").alias("actual_rooms"),
+        F.sum("forecast").alias("forecast_rooms"),
+        F.sum("naive").alias("naive_rooms"),
+        error("forecast").alias("forecast_error"),
+        error("naive").alias("naive_error"),
+    )

@@ -15,7 +15,7 @@ from pathlib import Path
 from innsight.functions import lookups as L
 
 PACKAGE_DIR = Path(__file__).resolve().parent.parent
-SQL_DIRS = (PACKAGE_DIR / "plans", PACKAGE_DIR / "sources")
+SQL_DIRS = (PACKAGE_DIR / "plans", PACKAGE_DIR / "sources", PACKAGE_DIR / "streaming")
 
 
 def _values(mapping: dict[str, str]) -> str:
