@@ -126,8 +126,8 @@ def weekday_by_region(spark: SparkSession, source: str | Tables, scope: Scope |
         )
         for metric in WEEKDAY_METRICS
     ]
-    per_property = per_property.select("property_id", "_n", F.inline(F.array(*profiles)))
     named = in_cohort(per_property, t, scope, ("region",)).where(F.col("region").isin(NAMED_REGIONS))
+    named = named.select("region", "_n", F.inline(F.array(*profiles)))
     grouped = named.groupBy("region", "metric", "day_of_week", "sort_order").agg(
         F.sum("_n").cast("bigint").alias("reservations")
     )

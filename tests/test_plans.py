@@ -106,6 +106,12 @@ def test_snapshot_dates_reach_the_scan(spark, sf_dir):
     assert "EqualTo(snapshot_date,2026-06-01)" in scan and "EqualTo(snapshot_date,2025-06-01)" in scan
 
 
+def test_lost_revenue_reads_room_facts_between_the_arrivals_only(spark, sf_dir):
+    plan = _formatted(spark, cancellations.cancellation_lost_revenue(spark, sf_dir))
+    scan = next(part for part in plan.split("\n\n") if "room_days.parquet" in part)
+    assert "GreaterThanOrEqual(stay_date" in scan and "LessThanOrEqual(stay_date" in scan
+
+
 def test_headline_figures_scan_each_fact_table_once(spark, sf_dir):
     text = _formatted(spark, market.market_kpis(spark, sf_dir))
     assert text.count("/room_days.parquet]") == 1
