@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +16,19 @@ PATTERNS = (
 )
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-ORDINARY = r"[A-Za-z_-][A-Za-z0-9_-]{7,}"
+PLAIN_WORD = r"[A-Za-z]{3,}"
 TRAINING_STRINGS = 20_000
+TRAINING_TEXTS = 1_000
 MIN_RATIO = 0.5
 SPAN = "array<struct<start:bigint,rank:int,end:bigint,kind:string>>"
 
 
-def spans(text: Column, kind: str, rank: int, pattern: str, group: int, shortest: int) -> Column:
-    """Start and end (exclusive, in code points) of the matches whose ``group`` is long enough."""
+def spans(
+    text: Column, kind: str, rank: int, pattern: str, group: int, shortest: int,
+    accept: Callable[[Column], Column] | None = None,
+) -> Column:
+    """Start and end (exclusive, in code points) of the matches whose ``group`` is long enough and
+    that ``accept`` agrees to."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     steps = F.arrays_zip(
@@ -34,7 +40,8 @@ def spans(text: Column, kind: str, rank: int, pattern: str, group: int, shortest
         start = state["at"] + F.length(step["gap"])
         end = start + F.length(step["m"])
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
-        kept = F.when(F.length(step["v"]) >= shortest, F.array(span).cast(SPAN)).otherwise(none)
+        good = F.length(step["v"]) >= shortest
+        kept = F.when(good & accept(step["v"]) if accept else good, F.array(span).cast(SPAN)).otherwise(none)
         return F.struct(end.cast("bigint").alias("at"), F.concat(state["out"], kept).alias("out"))
 
     walked = F.aggregate(steps, F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("out")), add)
@@ -49,20 +56,39 @@ def pair_codes(value: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda i: code(i) * len(ALPHABET) + code(i + 1))
 
 
+def identifiers(text: Column) -> Column:
+    """Names as people build them, made of neighbouring plain words of the text: joined by an
+    underscore, a hyphen, a slash or a capital, some with a number at the end.  The last word has no
+    neighbour and makes none."""
+    plain = F.regexp_extract_all(text, F.lit(PLAIN_WORD), F.lit(0))
+    joined = F.array(*[F.lit(j) for j in ("_", "-", "/", "")])
+
+    def name(word: Column, after: Column) -> Column:
+        seed = F.abs(F.hash(word, after))
+        second = F.when(seed % 4 == 3, F.initcap(after)).otherwise(after)
+        number = F.when(seed % 3 == 0, F.lit("")).otherwise((seed % 2_100).cast("string"))
+        return F.concat(word, F.get(joined, seed % 4), second, F.when(seed % 5 < 2, F.get(joined, seed % 3)).otherwise(""), number)
+
+    return F.zip_with(plain, F.slice(plain, F.lit(2), F.greatest(F.size(plain) - 1, F.lit(0))), name)
+
+
 def train(docs: DataFrame, strings: int = TRAINING_STRINGS) -> list[float] | None:
     """Log-likelihood ratio of each character pair, random against ordinary.
 
-    Up to ``strings`` pattern matches are the samples of random strings, and as many plain words
-    those of ordinary identifiers.  The table has one entry per pair of the alphabet.  None when
-    the texts hold no sample of a random string.
+    Up to ``strings`` pattern matches are the samples of random strings, and as many identifiers made
+    of the words of ``TRAINING_TEXTS`` texts those of ordinary ones.  All are chosen by hash, so that
+    every cluster takes the same.  The table has one entry per pair of the alphabet.  None when the texts hold no sample
+    of a random string.
     """
     text = F.col("text")
     random = F.concat(*[F.regexp_extract_all(text, F.lit(p), F.lit(g)) for _, p, g, _ in PATTERNS])
-    kinds = [(1, random, 16), (0, F.regexp_extract_all(text, F.lit(ORDINARY), F.lit(0)), 8)]
+    few = docs.orderBy(F.xxhash64("doc_id", "text"), "doc_id").limit(TRAINING_TEXTS)
+    kinds = [(1, docs, random, 16), (0, few, identifiers(text), 8)]
     samples = [
-        docs.select(F.explode(values).alias("s")).where((F.length("s") >= shortest) & ~F.col("s").contains("."))
-        .limit(strings).select(F.lit(label).alias("label"), F.explode(pair_codes(F.col("s"))).alias("pair"))
-        for label, values, shortest in kinds
+        source.select(F.explode(values).alias("s")).where((F.length("s") >= shortest) & ~F.col("s").contains("."))
+        .orderBy(F.xxhash64("s"), "s").limit(strings)
+        .select(F.lit(label).alias("label"), F.explode(pair_codes(F.col("s"))).alias("pair"))
+        for label, source, values, shortest in kinds
     ]
     size = len(ALPHABET)
     counts = [[0.1] * size**2, [0.1] * size**2]
@@ -80,16 +106,12 @@ def train(docs: DataFrame, strings: int = TRAINING_STRINGS) -> list[float] | Non
 def random_spans(text: Column, ratios: list[float]) -> Column:
     """Long strings with a digit whose mean log-likelihood ratio speaks for a random string."""
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
-    chars = F.length(text)
 
-    def is_random(span: Column) -> Column:
-        value = F.substr(text, (span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int"))
+    def is_random(value: Column) -> Column:
         total = F.aggregate(pair_codes(value), F.lit(0.0), lambda a, c: a + F.get(table, c))
         return value.rlike("[0-9]") & (total > MIN_RATIO * F.length(value))
 
-    return F.when(chars > 0, F.filter(spans(text, "random", 3, CANDIDATE, 0, 20), is_random)).otherwise(
-        F.array().cast(SPAN)
-    )
+    return spans(text, "random", 3, CANDIDATE, 0, 20, is_random)
 
 
 def listed(found: Column) -> Column:
