@@ -82,7 +82,9 @@ def train(docs: DataFrame, strings: int = TRAINING_STRINGS) -> list[float] | Non
     """
     text = F.col("text")
     random = F.concat(*[F.regexp_extract_all(text, F.lit(p), F.lit(g)) for _, p, g, _ in PATTERNS])
-    few = docs.orderBy(F.xxhash64("doc_id", "text"), "doc_id").limit(TRAINING_TEXTS)
+    # Only ids are ranked; the texts stay where they are.
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS).distinct()
+    few = docs.join(F.broadcast(chosen), "doc_id", "left_semi")
     kinds = [(1, docs, random, 16), (0, few, identifiers(text), 8)]
     samples = [
         source.select(F.explode(values).alias("s")).where((F.length("s") >= shortest) & ~F.col("s").contains("."))
