@@ -19,11 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from innsight.llm.selection import only
-from innsight.llm.storage import saved
+from innsight.llm.selection import only, sent_if_few
+from innsight.llm.storage import discard, saved
 from innsight.llm.words import words
 from innsight.session import work_folder
 
@@ -125,10 +125,12 @@ def train(trusted: DataFrame) -> Model:
     table = seen.where((n >= MIN_PAIRS) | (F.col("total") >= MIN_PAIRS)).join(owned, "w", "left")
     table = saved(table.select("w", "total", gamma.alias("gamma"), ((n - taken) / F.lit(total or 1) + unknown).alias("q")))
 
-    pairs = kept.join(table.select(F.col("w").alias("v"), "total", "gamma"), "v")
-    pairs = pairs.join(table.select("w", "q"), "w", "left")
+    by_word = sent_if_few(table)
+    pairs = kept.join(by_word.select(F.col("w").alias("v"), "total", "gamma"), "v")
+    pairs = pairs.join(by_word.select("w", "q"), "w", "left")
     backoff = F.col("gamma") * F.coalesce("q", F.lit(unknown))
-    pairs = pairs.select("key", F.log((F.col("own") / F.col("total") + backoff) / backoff).alias("weight"), "n")
+    pairs = saved(pairs.select("key", F.log((F.col("own") / F.col("total") + backoff) / backoff).alias("weight"), "n"))
+    discard(counts, seen)
     single = table.select(
         pair_key(F.lit(0), F.col("w")).alias("key"),
         (F.log(F.col("gamma") * F.col("q")) - math.log(unknown)).alias("weight"), F.col("total").alias("n"),
@@ -184,17 +186,17 @@ def bit_table(keys: DataFrame) -> np.ndarray:
 def perplexity(docs: DataFrame, model: Model, frequent: int = FREQUENT) -> DataFrame:
     """``(doc_id, perplexity, toxicity)`` of each document that has a word.
 
-    The ``frequent`` entries seen most often are looked up in the task that reads a text, all others
-    by a join; the number decides on the work only, not on the result.
+    Up to ``frequent`` entries, those seen most often, are looked up in the task that reads a text,
+    all others by a join; the number decides on the work only, not on the result.
     """
     weights = saved(model.weights)
-    top = weights.orderBy(F.desc("n"), "key").limit(frequent).toArrow().to_pandas().sort_values("key")
+    # The lowest count that still leaves no more than ``frequent`` entries at or above it.
+    above = F.sum("count").over(Window.orderBy(F.desc("n")))
+    cut = weights.groupBy("n").count().select("n", above.alias("above")).where(F.col("above") <= frequent)
+    cut = cut.agg(F.min("n")).first()[0]
+    often = F.lit(False) if cut is None else F.col("n") >= cut
+    top, rare = weights.where(often).toArrow().to_pandas().sort_values("key"), weights.where(~often)
     known, gains = top["key"].to_numpy("i8"), top[["weight", "toxic"]].to_numpy("f8")
-    rare = weights
-    if len(top):
-        n = int(top["n"].min())
-        key = int(top.loc[top["n"] == n, "key"].max())
-        rare = weights.where((F.col("n") < n) | ((F.col("n") == n) & (F.col("key") > key)))
     bits = bit_table(rare)
 
     def sums(batch: pa.RecordBatch) -> pa.RecordBatch:

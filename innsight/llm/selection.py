@@ -17,5 +17,10 @@ def only(table: DataFrame, keys: DataFrame) -> DataFrame:
     joined by a shuffle.
     """
     keys = saved(keys.distinct())
-    few = keys.count() <= MAX_BROADCAST_KEYS
-    return table.join(F.broadcast(keys) if few else keys, keys.columns, "left_semi")
+    return table.join(sent_if_few(keys), keys.columns, "left_semi")
+
+
+def sent_if_few(table: DataFrame) -> DataFrame:
+    """``table``, a saved one of narrow rows, marked for broadcast if it has at most
+    ``MAX_BROADCAST_KEYS`` rows."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_KEYS else table

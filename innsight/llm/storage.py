@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
 from innsight.session import work_folder
 
 
+# Where this process has written each table.
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def saved(table: DataFrame) -> DataFrame:
     """``table`` written to the work folder and read back.
 
@@ -18,4 +23,14 @@ def saved(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     path = f"{work_folder(spark)}/table-{uuid.uuid4().hex}"
     table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    written = spark.read.schema(table.schema).parquet(path)
+    _paths[written] = path
+    return written
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``saved`` returned.  All that was derived from them must be saved itself."""
+    for table in tables:
+        jvm = table.sparkSession.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(_paths.pop(table))
+        path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
