@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm.selection import only
+from innsight.llm.selection import only, sent_if_few
+from innsight.llm.storage import discard, in_steps, saved
 from innsight.llm.words import words
 from innsight.session import work_folder
 
@@ -26,13 +27,15 @@ WORDS_PER_EDIT = 15
 # row, rounded up, which is never less than RUN.
 LONG = 2 * WORDS_PER_EDIT
 RUN, GROUP = 10, 5
+# A character that is not white space.
+WORD = r"[^\x20\x09-\x0D]"
 
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
     """Lines that hold a word, with their place and a 128-bit identity."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "t"))
-    lines = lines.select("doc_id", "line", words(F.col("t")).alias("w")).withColumn("n", F.size("w"))
-    return lines.where(F.col("n") > 0).select(
+    lines = lines.where(F.col("t").rlike(WORD)).select("doc_id", "line", words(F.col("t")).alias("w"))
+    return lines.withColumn("n", F.size("w")).select(
         F.struct("doc_id", "line").alias("at"), "w", "n", F.xxhash64("w").alias("h1"),
         F.xxhash64(F.lit(1), "w").alias("h2"),
     )
@@ -50,15 +53,16 @@ def half_keys(w: Column, n: Column) -> Column:
     return F.array_distinct(F.concat(ends(F.floor(n / 2).cast("int")), ends(F.floor((n - 1) / 2).cast("int"))))
 
 
-def run_keys(w: Column, n: Column) -> Column:
+def run_keys(w: Column) -> Column:
     """For every run of ``RUN`` words, the smallest hash of ``GROUP`` words in a row."""
-    def smallest(hashes: Column) -> Column:
-        span = RUN - GROUP + 1
-        return F.transform(F.sequence(F.lit(1), F.size(hashes) - span + 1), lambda i: F.array_min(F.slice(hashes, i, span)))
+    def along(values: Column, size: int, combine) -> Column:
+        """``combine`` of every ``size`` values in a row."""
+        # As the variable of a function, the values are computed once and not for every place.
+        return F.flatten(F.transform(F.array(values), lambda v: F.transform(
+            F.sequence(F.lit(0), F.size(v) - size), lambda i: combine(*[F.get(v, i + j) for j in range(size)]))))
 
-    hashes = F.transform(F.sequence(F.lit(1), n - GROUP + 1), lambda i: F.xxhash64(F.slice(w, i, GROUP)))
-    # As the variable of a function, the hashes are computed once and not for every run.
-    return F.array_distinct(F.flatten(F.transform(F.array(hashes), smallest)))
+    groups = along(F.transform(w, lambda x: F.xxhash64(x)), GROUP, F.xxhash64)
+    return F.array_distinct(along(groups, RUN - GROUP + 1, F.least))
 
 
 def may_be_long(n: Column) -> Column:
@@ -72,7 +76,7 @@ def xor(values: Column) -> Column:
 
 def near_repeats(first: DataFrame) -> DataFrame:
     """``(h1, h2)`` of the distinct lines ``first(at, w, n, h1, h2)`` that are near an earlier one."""
-    short = near_short_repeats(first.where(F.col("n") < LONG))
+    short = saved(near_short_repeats(first.where(F.col("n") < LONG)))
     return short.union(near_long_repeats(first.where(may_be_long(F.col("n"))))).distinct()
 
 
@@ -81,21 +85,22 @@ def near_long_repeats(first: DataFrame) -> DataFrame:
     # Each word as one character, so that the edit distance of strings counts words.
     code = F.transform("w", lambda x: F.lpad(F.hex(F.pmod(F.xxhash64(x), F.lit(1 << 20)) + (1 << 16)), 8, "0"))
     coded = first.select("at", F.decode(F.unhex(F.array_join(code, "")), "UTF-32").alias("code"))
-    keys = first.select("at", "n", F.explode(run_keys(F.col("w"), F.col("n"))).alias("key")).checkpoint()
+    keys = saved(first.select("at", "n", F.explode(run_keys(F.col("w"))).alias("key")))
     k = F.floor(F.greatest("n", "m") / WORDS_PER_EDIT).cast("int")
 
     def near(pairs: DataFrame) -> DataFrame:
         pairs = pairs.where((F.col("other") < F.col("at")) & (F.abs(F.col("n") - F.col("m")) <= k))
-        pairs = pairs.select("at", "other", k.alias("k")).distinct().join(coded, "at")
+        pairs = saved(pairs.select("at", "other", k.alias("k")).distinct()).join(coded, "at")
         pairs = pairs.join(coded.select(F.col("at").alias("other"), F.col("code").alias("before")), "other")
         return pairs.where(F.call_function("levenshtein", "code", "before", "k") >= 0).select("at").distinct()
 
     # Most lines of a large group are near its earliest; only the others are compared with all.
     earliest = keys.groupBy("key").agg(F.min(F.struct("at", "n")).alias("e"))
-    found = near(keys.join(earliest.select("key", F.col("e.at").alias("other"), F.col("e.n").alias("m")), "key")).checkpoint()
+    found = saved(near(keys.join(earliest.select("key", F.col("e.at").alias("other"), F.col("e.n").alias("m")), "key")))
     others = keys.select("key", F.col("at").alias("other"), F.col("n").alias("m"))
-    found = found.union(near(keys.join(found, "at", "left_anti").join(others, "key")))
-    return first.join(found, "at", "left_semi").select("h1", "h2")
+    rest = saved(near(keys.join(found, "at", "left_anti").join(others, "key")))
+    discard(keys)
+    return first.join(found.union(rest), "at", "left_semi").select("h1", "h2")
 
 
 def near_short_repeats(first: DataFrame) -> DataFrame:
@@ -110,7 +115,7 @@ def near_short_repeats(first: DataFrame) -> DataFrame:
         "at", F.xxhash64("n", "i", F.col("px").bitwiseXOR(F.col("h"))).alias("key")
     )
     earliest = changed.groupBy("key").agg(F.min("at").alias("other"))
-    swaps = changed.join(earliest, "key").where("other < at").select("at", "other")
+    swaps = saved(changed.join(earliest, "key").where("other < at").select("at", "other"))
 
     # One word added: the longer line without it is the shorter line.
     longer = lines.select("at", F.explode("bag").alias("h"), "n", "bx").select(
@@ -120,7 +125,7 @@ def near_short_repeats(first: DataFrame) -> DataFrame:
     adds = longer.join(shorter, "key").select(F.greatest("a", "b").alias("at"), F.least("a", "b").alias("other"))
 
     texts = first.select("at", "w", "h1", "h2")
-    pairs = swaps.union(adds).distinct().join(texts, "at")
+    pairs = saved(swaps.union(adds).distinct()).join(texts, "at")
     pairs = pairs.join(first.select(F.col("at").alias("other"), F.col("w").alias("v")), "other")
     return pairs.where(one_edit(F.col("w"), F.col("v"))).select("h1", "h2").distinct()
 
@@ -142,21 +147,27 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``(doc_id, lines)``: the numbers, from 0, of the lines to remove from each document."""
     lines = corpus_lines(docs)
     w, n = F.col("w"), F.col("n")
-    runs = F.when(may_be_long(n), run_keys(w, n)).otherwise(F.array().cast("array<bigint>"))
+    runs = F.when(may_be_long(n), run_keys(w)).otherwise(F.array().cast("array<bigint>"))
     halves = F.when(n < LONG, half_keys(w, n)).otherwise(F.array().cast("array<bigint>"))
     keys = F.when(n >= min_words, F.concat(halves, runs))
-    marks = lines.select("at", "h1", "h2", keys.alias("keys")).checkpoint()
-    distinct = marks.groupBy("h1", "h2").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    marks = saved(lines.select("at", "h1", "h2", keys.alias("keys")))
+    distinct = saved(marks.groupBy("h1", "h2").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("copies")))
     keys = marks.select("h1", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("h1").alias("lo"), F.max("h1").alias("hi")).where("lo <> hi").select("key")
-    suspects = keys.join(shared, "key", "left_semi").select("h1").distinct()
+    shared = saved(shared)
+    suspects = saved(keys.join(sent_if_few(shared), "key", "left_semi").select("h1").distinct())
     places = distinct.join(suspects, "h1", "left_semi").select(F.col("first").alias("at"))
-    near = near_repeats(only(lines, places).dropDuplicates(["at"]).checkpoint())
+    first = saved(only(lines, places).dropDuplicates(["at"]))
+    near = saved(near_repeats(first))
+    discard(first)
     judged = distinct.join(near.withColumn("near", F.lit(True)), ["h1", "h2"], "left").where("near OR copies > 1")
     repeats = marks.select("at", "h1", "h2").join(judged, ["h1", "h2"]).where("near OR at <> first")
-    return repeats.groupBy("at.doc_id").agg(F.sort_array(F.collect_set("at.line")).alias("lines"))
+    found = saved(repeats.groupBy("at.doc_id").agg(F.sort_array(F.collect_set("at.line")).alias("lines")))
+    discard(marks, distinct, shared, suspects, near)
+    return found
 
 
+@in_steps
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with every line removed that repeats an earlier one, in all its columns.
 
@@ -176,7 +187,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     )
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(runs), "\n"))
     out = docs.join(found, docs["doc_id"] == found["_id"], "left").withColumn("text", text)
-    out = out.where(F.col("_gone").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    out = out.where(F.col("_gone").isNull() | F.col("text").rlike(WORD))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)

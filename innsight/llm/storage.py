@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
@@ -10,6 +12,10 @@ from pyspark.sql import DataFrame
 from innsight.session import work_folder
 
 
+# Deletes the shuffle files of a query when it ends.  Without it they stay until the garbage collector
+# of the driver finds their plans, so the disk holds those of many finished steps.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Where this process has written each table.
 _paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -34,3 +40,22 @@ def discard(*tables: DataFrame) -> None:
         jvm = table.sparkSession.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(_paths.pop(table))
         path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def in_steps(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let ``job(docs, ...)`` run its steps with their shuffle files deleted as each of them ends.
+
+    The table it returns is planned under the caller's own setting, as it may be read repeatedly.
+    """
+    @wraps(job)
+    def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        conf = docs.sparkSession.conf
+        before = conf.get(CLEANUP, "false")
+        conf.set(CLEANUP, "true")
+        try:
+            result = job(docs, *args, **kwargs)
+        finally:
+            conf.set(CLEANUP, before)
+        return result.select("*")
+
+    return run

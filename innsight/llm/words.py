@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACE = r"[\x20\x09-\x0D]+"
+OTHER_SPACE = r"[\x09-\x0D]"
 
 
 def words(text: Column) -> Column:
     """The words of ``text``, split at ASCII white space; none for NULL."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
+    # Splitting at a single character needs no pattern matching, which is slower.
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), OTHER_SPACE, " ")
+    return F.array_remove(F.split(spaced, " "), "")
