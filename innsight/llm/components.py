@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innsight.llm.storage import saved
+from innsight.llm.storage import discard, saved
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -19,10 +19,10 @@ def components(edges: DataFrame) -> DataFrame:
     """
     edges = saved(edges.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL").distinct())
     labels = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
-    labels = labels.withColumn("rep", F.col("node"))
+    labels = saved(labels.withColumn("rep", F.col("node")))
     turn = 0
-    edges = edges.where("a <> b")
-    while not edges.isEmpty():
+    while not edges.where("a <> b").isEmpty():
+        edges_before, labels_before = edges, labels
         both = edges.union(edges.select("b", "a"))
 
         def rank(column: str, turn: int = turn):
@@ -35,6 +35,7 @@ def components(edges: DataFrame) -> DataFrame:
             edges.join(first.toDF("a", "a2"), "a").join(first.toDF("b", "b2"), "b")
             .select(F.col("a2").alias("a"), F.col("b2").alias("b")).where("a <> b").distinct()
         )
+        discard(first, edges_before, labels_before)
         turn += 1
     names = labels.groupBy("rep").agg(F.min("node").alias("component"))
     return labels.join(names, "rep").select("node", "component")

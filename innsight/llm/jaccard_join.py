@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from innsight.llm.components import components
 from innsight.llm.selection import only
-from innsight.llm.storage import saved
+from innsight.llm.storage import discard, in_steps, saved
 
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 FREQUENT, MAX_FREQUENT = 20, 100_000
@@ -103,18 +103,21 @@ def verified(pairs: DataFrame, heads: DataFrame, docs: DataFrame, size: int, per
         return pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
 
     others = [f"p{i}" for i in range(1, len(ORDERS))]
-    pairs = saved(pairs.distinct())
-    passing = with_both(pairs, only(heads, ends(pairs)), others)
+    met = saved(pairs.distinct())
+    passing = with_both(met, only(heads, ends(met)), others)
     for p in others:
         passing = passing.where(F.arrays_overlap(f"a_{p}", f"b_{p}"))
-    pairs = saved(passing.select("a", "b"))
-    sets = per_text(only(docs, ends(pairs)), "tokens array<bigint>", lambda text: (shingle_set(text, size),))
-    pairs = with_both(pairs, sets.dropDuplicates(["doc_id"]), ["tokens"])
+    passed = saved(passing.select("a", "b"))
+    sets = per_text(only(docs, ends(passed)), "tokens array<bigint>", lambda text: (shingle_set(text, size),))
+    pairs = with_both(passed, sets.dropDuplicates(["doc_id"]), ["tokens"])
     shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
     union = F.size("a_tokens") + F.size("b_tokens") - shared
-    return pairs.where(100 * shared >= percent * union).select("a", "b")
+    found = saved(pairs.where(100 * shared >= percent * union).select("a", "b"))
+    discard(met, passed)
+    return found
 
 
+@in_steps
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for each row of ``docs(doc_id, text)``.
 
@@ -160,6 +163,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     pairs = rows.join(right, "t").where((F.col("component") < F.col("c")) & near)
     pairs = pairs.select(F.col("doc_id").alias("a"), "b")
     groups = components(links.union(verified(pairs, heads, docs, size, percent)))
+    discard(heads, met, rows)
 
     named = classes.join(groups.withColumnRenamed("node", "first"), "first", "left")
     named = named.select("h1", "h2", F.coalesce("component", "first").alias("component_id"))
