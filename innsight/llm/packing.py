@@ -23,6 +23,8 @@ CAPACITY = 1024
 OPEN_BINS = 512
 END_ID = 2
 PART_CHARS = 1_000_000
+# Tokens that a task holds before it passes them on.
+HELD_TOKENS = 1 << 18
 # A tokenizer's word never spans a space that follows other text, so long texts are cut there.
 CUT = re.compile(r"(?<=\S)(?= \S)")
 # How byte-level BPE divides text into words before it merges bytes, and its one special token.
@@ -108,18 +110,24 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, open_bi
         tokenizer = load_tokenizer(tokenizer_file)
         bins = OpenBins(capacity, open_bins, TaskContext.get().partitionId() << 36)
         columns = [c.split()[0] for c in SCHEMA.split(", ")]
+
+        def table(rows: list[tuple]) -> pd.DataFrame:
+            return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+
         for batch in batches:
-            out = []
+            out, held = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids: list[int] = []
-                for part in text_parts(text or ""):
-                    ids += tokenizer.encode(part, allowed_special="all")
-                ids.append(END_ID)
-                for n, (start, piece) in enumerate(pieces(np.array(ids, "<u4"), capacity)):
+                parts = [tokenizer.encode_to_numpy(part, allowed_special="all") for part in text_parts(text or "")]
+                ids = np.concatenate([*parts, [END_ID]]).astype("<u4")
+                for n, (start, piece) in enumerate(pieces(ids, capacity)):
                     found, offset = bins.place(len(piece))
                     crc = zlib.crc32(piece.tobytes())
-                    out.append((doc_id, n, start, len(piece), crc, found, offset, piece.astype("i4")))
-            yield pd.DataFrame(out, columns=columns).astype({"doc_id": "Int64"})
+                    out.append((doc_id, n, start, len(piece), crc, found, offset, piece.view("<i4")))
+                    held += len(piece)
+                    if held >= HELD_TOKENS:
+                        yield table(out)
+                        out, held = [], 0
+            yield table(out)
 
     return docs.select("doc_id", "text").mapInPandas(run, SCHEMA)
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innsight.llm.selection import only, sent_if_few
-from innsight.llm.storage import discard, saved
+from innsight.llm.storage import discard, in_steps, saved
 from innsight.llm.words import words
 from innsight.session import work_folder
 
@@ -234,9 +234,13 @@ def perplexity(docs: DataFrame, model: Model, frequent: int = FREQUENT) -> DataF
     whole = parts.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n", "texts", "weight", "toxic")])
     events = F.col("n") - F.col("texts")
     total = F.col("n") * model.unknown + F.col("weight")
-    return whole.select("doc_id", F.exp(-total / events).alias("perplexity"), (F.col("toxic") / events).alias("toxicity"))
+    result = saved(
+        whole.select("doc_id", F.exp(-total / events).alias("perplexity"), (F.col("toxic") / events).alias("toxicity")))
+    discard(weights, scored)
+    return result
 
 
+@in_steps
 def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
     """``(doc_id, perplexity, threshold, toxic, kept)`` for each id of ``docs(doc_id, text, lang)``.
 
@@ -253,7 +257,7 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, mar
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     model = train(only(docs, good.where(~held_out)))
     model = with_toxic_words(model, only(docs, labels.where("toxic = 1").select("doc_id")))
-    scores = saved(perplexity(docs, model))
+    scores = perplexity(docs, model)
     langs = docs.groupBy("doc_id").agg(F.min("lang").alias("lang"))
     scored = langs.join(scores, "doc_id", "left")
     limit = (F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("own")
