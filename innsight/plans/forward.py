@@ -156,27 +156,52 @@ def occupancy_forecast(spark: SparkSession, source: str | Tables, scope: Scope |
     )
 
 
-def held_later(res: DataFrame, origins: Sequence[date], horizon: int, unique: bool = False) -> DataFrame:
-    """Rooms that were in the end held per property and night, for every origin's nights ahead and
-    for the matching nights a year earlier: ``(property_id, origin_date, ahead, actual, last_final)``."""
-    first, last = min(origins), max(origins)
-    stays = res.where(
-        R.not_cancelled() & R.not_deleted() & R.may_stay_in(year_before(first), last + timedelta(days=horizon + 1))
-    ).select("reservation_id", "property_id", "arrival_at", "departure_at")
-    nights = R.nights(R.distinct_reservations(stays, unique), year_before(first), last + timedelta(days=horizon + 1))
-    per_night = nights.groupBy("property_id", "stay_date").agg(F.count(F.lit(1)).alias("n"))
-    sides = [
-        F.struct(
-            F.lit(origin).alias("origin_date"),
-            F.datediff("stay_date", F.lit(anchor)).alias("ahead"),
-            F.when(F.lit(now), F.col("n")).alias("actual"),
-            F.when(F.lit(not now), F.col("n")).alias("last_final"),
-        )
-        for origin in origins
-        for anchor, now in ((origin, True), (year_before(origin), False))
+# Reservations of one task where hotels are looked at night by night.
+TASK_RESERVATIONS = 250_000
+
+
+def positions_and_finals(
+    res: DataFrame, origins: Sequence[date], horizon: int, parts: int, unique: bool = False
+) -> DataFrame:
+    """Rooms per property, origin and night ahead: ``otb`` as held at the origin, ``actual`` as held in
+    the end, ``last_otb`` and ``last_final`` the same a year earlier.
+
+    Origins are first days of months.  Each night of a property is one row that counts the rooms held
+    when its month began, the month before that, and so on.  Only then is it repeated per origin, with
+    all nights of a property in one of ``parts`` partitions, so a task holds few properties at a time.
+    """
+    first, end = year_before(min(origins)), max(origins) + timedelta(days=horizon + 1)
+    stays = res.where(R.not_deleted() & R.may_stay_in(first, end)).select(
+        "reservation_id", "property_id", "created_at", "arrival_at", "departure_at", "canceled_at",
+        R.not_cancelled().alias("_kept"))
+    if not unique:
+        stays = R.distinct_reservations(stays.repartition(parts, "reservation_id"))
+    nights = R.nights(stays, first, end, keep=("created_at", "canceled_at", "_kept"))
+
+    back = range(horizon // 28 + 1)
+    starts = [F.add_months(F.trunc("stay_date", "MM"), -i) for i in back]
+    known = [
+        (F.to_date("created_at") < s) & (F.col("_kept") | (F.to_date("canceled_at") >= s)) for s in starts
     ]
-    near = F.filter(F.array(*sides), lambda s: s["ahead"].between(0, horizon))
-    return per_night.select("property_id", F.inline(near))
+    per_night = nights.groupBy("property_id", "stay_date").agg(
+        F.count(F.when(F.col("_kept"), 1)).alias("final"),
+        *[F.count(F.when(k, 1)).alias(f"held{i}") for i, k in enumerate(known)],
+    ).repartition(parts, "property_id")
+
+    def role(start: Column, held: str, now: bool) -> Column:
+        return F.struct(
+            (start if now else F.add_months(start, 12)).alias("origin_date"),
+            F.datediff("stay_date", start).alias("ahead"),
+            F.when(F.lit(now), F.col(held)).alias("otb"),
+            F.when(F.lit(now), F.col("final")).alias("actual"),
+            F.when(F.lit(not now), F.col(held)).alias("last_otb"),
+            F.when(F.lit(not now), F.col("final")).alias("last_final"),
+        )
+
+    roles = F.array(*[role(s, f"held{i}", now) for i, s in enumerate(starts) for now in (True, False)])
+    near = F.filter(roles, lambda r: (r["ahead"] <= horizon) & r["origin_date"].isin(list(origins)))
+    return per_night.select("property_id", F.inline(near)).groupBy("property_id", "origin_date", "ahead").agg(
+        *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("otb", "actual", "last_otb", "last_final")])
 
 
 def year_before(first_of_month: date) -> date:
@@ -196,18 +221,9 @@ def forecast_backtest(
     scope = resolve(scope)
     t = open_tables(spark, source)
     origins = [d for d in month_starts(first_origin, scope.as_of) if d < scope.as_of]
-    snapshots = sorted({*origins, *map(year_before, origins)})
-    held = positions_at(t.reservations, snapshots, scope.otb_days, t.reservations_unique).withColumn(
-        "ahead", F.datediff("stay_date", "snapshot_date"))
-    now = held.select("property_id", F.col("snapshot_date").alias("origin_date"), "ahead", F.col("rooms_booked").alias("otb"))
-    before = held.select(
-        "property_id", F.add_months("snapshot_date", 12).alias("origin_date"), "ahead", F.col("rooms_booked").alias("last_otb"))
-    later = held_later(t.reservations, origins, scope.otb_days, t.reservations_unique)
-    figures = ("otb", "last_otb", "actual", "last_final")
+    parts = max(spark.sparkContext.defaultParallelism, t.reservations.count() // TASK_RESERVATIONS)
     past = F.date_add("origin_date", F.col("ahead")) < F.lit(scope.as_of)
-    stacked = now.unionByName(before, allowMissingColumns=True).unionByName(later, allowMissingColumns=True)
-    nights = stacked.where(past & F.col("origin_date").isin(origins)).groupBy("property_id", "origin_date", "ahead").agg(
-        *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in figures])
+    nights = positions_and_finals(t.reservations, origins, scope.otb_days, parts, t.reservations_unique).where(past)
 
     regions = cohort(t.geography, scope, scope.benchmark_anchor).select("property_id", "region")
     expected = F.greatest(F.col("otb") + F.col("last_final") - F.col("last_otb"), F.lit(0))

@@ -6,6 +6,7 @@ import datetime as dt
 
 from innsight.plans import forward
 from innsight.scope import Scope
+from innsight.sources.tables import open_tables
 from tests.builders import D, TS, prop, res, room, write_tables
 
 S = D(2025, 3, 1)
@@ -85,3 +86,9 @@ def test_forecast_lines_up_both_years(spark):
     latest_only = write_tables(spark, properties=props, room_days=rooms, otb_snapshots=[o for o in otb if o[1] == now])
     assert forward.occupancy_forecast(spark, latest_only).collect() == []
     assert forward.occupancy_forecast(spark, write_tables(spark)).collect() == []
+
+
+def test_backtest_spreads_properties_over_the_given_tasks(spark, sf_dir):
+    res = open_tables(spark, sf_dir).reservations
+    found = forward.positions_and_finals(res, [D(2025, 1, 1), D(2025, 2, 1)], 274, parts=7)
+    assert found.rdd.getNumPartitions() == 7
