@@ -74,6 +74,12 @@ def xor(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("bigint"), lambda a, h: a.bitwiseXOR(h))
 
 
+def parities(w: Column) -> Column:
+    """Whether an odd number of words falls on each of 64 bits.  One edit changes two of them at most."""
+    one = F.lit(1).cast("bigint")
+    return xor(F.transform(w, lambda x: F.call_function("shiftleft", one, F.pmod(F.xxhash64(x), F.lit(64)).cast("int"))))
+
+
 def near_repeats(first: DataFrame) -> DataFrame:
     """``(h1, h2)`` of the distinct lines ``first(at, w, n, h1, h2)`` that are near an earlier one."""
     short = saved(near_short_repeats(first.where(F.col("n") < LONG)))
@@ -85,19 +91,22 @@ def near_long_repeats(first: DataFrame) -> DataFrame:
     # Each word as one character, so that the edit distance of strings counts words.
     code = F.transform("w", lambda x: F.lpad(F.hex(F.pmod(F.xxhash64(x), F.lit(1 << 20)) + (1 << 16)), 8, "0"))
     coded = first.select("at", F.decode(F.unhex(F.array_join(code, "")), "UTF-32").alias("code"))
-    keys = saved(first.select("at", "n", F.explode(run_keys(F.col("w"))).alias("key")))
+    keys = saved(first.select("at", "n", parities(F.col("w")).alias("bits"), F.explode(run_keys(F.col("w"))).alias("key")))
     k = F.floor(F.greatest("n", "m") / WORDS_PER_EDIT).cast("int")
 
     def near(pairs: DataFrame) -> DataFrame:
+        # Lines that share a passage and little else are told apart here, before their words are moved.
         pairs = pairs.where((F.col("other") < F.col("at")) & (F.abs(F.col("n") - F.col("m")) <= k))
+        pairs = pairs.where(F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= 2 * k)
         pairs = saved(pairs.select("at", "other", k.alias("k")).distinct()).join(coded, "at")
         pairs = pairs.join(coded.select(F.col("at").alias("other"), F.col("code").alias("before")), "other")
         return pairs.where(F.call_function("levenshtein", "code", "before", "k") >= 0).select("at").distinct()
 
     # Most lines of a large group are near its earliest; only the others are compared with all.
-    earliest = keys.groupBy("key").agg(F.min(F.struct("at", "n")).alias("e"))
-    found = saved(near(keys.join(earliest.select("key", F.col("e.at").alias("other"), F.col("e.n").alias("m")), "key")))
-    others = keys.select("key", F.col("at").alias("other"), F.col("n").alias("m"))
+    earliest = keys.groupBy("key").agg(F.min(F.struct("at", "n", "bits")).alias("e")).select("key", "e.*")
+    names = ["key", "other", "m", "other_bits"]
+    found = saved(near(keys.join(earliest.toDF(*names), "key")))
+    others = keys.select("key", "at", "n", "bits").toDF(*names)
     rest = saved(near(keys.join(found, "at", "left_anti").join(others, "key")))
     discard(keys)
     return first.join(found.union(rest), "at", "left_semi").select("h1", "h2")
@@ -186,7 +195,9 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
         lambda i: F.slice(lines, F.get(edges, i) + 2, F.get(edges, i + 1) - F.get(edges, i) - 1),
     )
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(runs), "\n"))
-    out = docs.join(found, docs["doc_id"] == found["_id"], "left").withColumn("text", text)
+    out = docs.join(found, docs["doc_id"] == found["_id"], "left")
+    # As a row of its own, the text is made once and not again for the test and for its length.
+    out = out.select(*[c for c in out.columns if c != "text"], F.explode(F.array(text)).alias("text"))
     out = out.where(F.col("_gone").isNull() | F.col("text").rlike(WORD))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
