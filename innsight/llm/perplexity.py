@@ -172,14 +172,24 @@ def lookup(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, table[at] == keys
 
 
+def collected(table: DataFrame) -> list[np.ndarray]:
+    """The columns of ``table``, with the memory of the transfer given back."""
+    found = table.toArrow()
+    columns = [np.array(column) for column in found.columns]
+    del found
+    pa.default_memory_pool().release_unused()
+    return columns
+
+
 def bit_table(keys: DataFrame) -> np.ndarray:
     """``BITS`` bits, of which those at the remainders of all ``keys(key)`` are set."""
     place = F.pmod("key", F.lit(BITS)).alias("p")
-    found = keys.select(place).groupBy(F.expr("p div 64").alias("i")).agg(
+    found = keys.select(place).groupBy(F.expr("cast(p div 64 as int)").alias("i")).agg(
         F.expr("bit_or(shiftleft(1L, cast(p % 64 as int)))").alias("b")
-    ).toArrow().to_pandas()
+    )
+    i, b = collected(found)
     bits = np.zeros(BITS // 64 + 1, "i8")
-    bits[found["i"].to_numpy("i8")] = found["b"].to_numpy("i8")
+    bits[i] = b
     return bits
 
 
@@ -195,8 +205,11 @@ def perplexity(docs: DataFrame, model: Model, frequent: int = FREQUENT) -> DataF
     cut = weights.groupBy("n").count().select("n", above.alias("above")).where(F.col("above") <= frequent)
     cut = cut.agg(F.min("n")).first()[0]
     often = F.lit(False) if cut is None else F.col("n") >= cut
-    top, rare = weights.where(often).toArrow().to_pandas().sort_values("key"), weights.where(~often)
-    known, gains = top["key"].to_numpy("i8"), top[["weight", "toxic"]].to_numpy("f8")
+    rare = weights.where(~often)
+    known, *gains = collected(weights.where(often).select("key", "weight", "toxic"))
+    order = np.argsort(known)
+    known, gains = known[order], [gain[order] for gain in gains]
+    del order
     bits = bit_table(rare)
 
     def sums(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -209,7 +222,7 @@ def perplexity(docs: DataFrame, model: Model, frequent: int = FREQUENT) -> DataF
         keys = np.concatenate([low, ((w[:-1] << 32) | low[1:])[inside]])
         doc = np.concatenate([doc, doc[1:][inside]])
         at, found = lookup(known, keys)
-        values = [pa.array(np.bincount(doc[found], gains[at[found], i], len(sizes)).astype("f8")) for i in (0, 1)]
+        values = [pa.array(np.bincount(doc[found], gains[i][at[found]], len(sizes)).astype("f8")) for i in (0, 1)]
         place = keys % BITS
         rest = np.flatnonzero(~found & ((bits[place >> 6] >> (place & 63)) & 1 == 1))
         rest = rest[np.argsort(doc[rest], kind="stable")]
