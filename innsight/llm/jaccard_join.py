@@ -19,12 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.llm.components import components
-from innsight.llm.near_keys import TEXTS, first_keys, inside, meetings, mix, parity, part_keys, sums, word_hashes
+from innsight.llm.near_keys import (
+    TEXTS, first_keys, inside, least_differing, meetings, mix, parity, part_keys, sized_parity, sums, word_hashes,
+)
 from innsight.llm.selection import only
 from innsight.llm.storage import discard, in_steps, saved
 
 PIVOT_TURNS = 2
-# 64-bit numbers of parities for each set: few where documents meet, more for the pairs that pass.
+# 64-bit numbers of parities for each set: few where documents meet, more for the pairs that pass, and
+# still more for large sets.
 PARITIES, MORE_PARITIES = 4, 32
 
 
@@ -93,8 +96,8 @@ def per_text(docs: DataFrame, schema: str, size: int, columns) -> DataFrame:
 def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` that are similar enough."""
     def bits(tokens: np.ndarray, sizes: np.ndarray) -> list:
-        rows = np.stack(parity(tokens, sizes, MORE_PARITIES), 1)
-        return [sizes, pa.array([row.tobytes() for row in rows], pa.binary())]
+        differing = 2 * sizes * (100 - percent) / (100 + percent)
+        return [sizes, pa.array(sized_parity(tokens, sizes, differing, MORE_PARITIES), pa.binary())]
 
     def lists(tokens: np.ndarray, sizes: np.ndarray) -> list:
         ends = np.concatenate([np.zeros(1, "i4"), np.cumsum(sizes)]).astype("i4")
@@ -110,9 +113,9 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
 
     def few_differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(f"{c}_bits").to_pylist()), "u8").reshape(-1, MORE_PARITIES) for c in "ab")
+            differing = least_differing(*(batch.column(f"{c}_bits").to_pylist() for c in "ab"))
             n = batch.column("a_n").to_numpy() + batch.column("b_n").to_numpy()
-            near = np.bitwise_count(a ^ b).sum(1, dtype="i8") * (100 + percent) <= n * (100 - percent)
+            near = differing * (100 + percent) <= n * (100 - percent)
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
     tables = [saved(pairs.distinct())]

@@ -50,16 +50,49 @@ def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - sizes]
 
 
+def parity_bits(tokens: np.ndarray, sizes: np.ndarray, longs: np.ndarray) -> np.ndarray:
+    """Whether an odd number of tokens falls on each of ``64 * longs`` bits of their collection, one
+    collection after the other."""
+    bit = mix(tokens, 1) >> np.uint64(40)
+    place = np.repeat(np.cumsum(longs) - longs, sizes) + (bit >> np.uint64(6)).astype("i8") % np.repeat(longs, sizes)
+    found = np.zeros(int(longs.sum()), "u8")
+    np.bitwise_xor.at(found, place, np.uint64(1) << (bit & np.uint64(63)))
+    return found
+
+
 def parity(tokens: np.ndarray, sizes: np.ndarray, longs: int) -> list[np.ndarray]:
     """Whether an odd number of tokens falls on each of ``64 * longs`` bits.  Two collections differ in
     at least as many tokens as bits."""
-    bit = mix(tokens, 1) >> np.uint64(40)
-    place = np.repeat(np.arange(len(sizes)), sizes) * longs + (bit >> np.uint64(6)).astype("i8") % longs
-    found = np.zeros(len(sizes) * longs, "u8")
-    np.bitwise_xor.at(found, place, np.uint64(1) << (bit & np.uint64(63)))
+    found = parity_bits(tokens, sizes, np.full(len(sizes), longs))
     return [found[i::longs].view("i8") for i in range(longs)]
 
 
+def sized_parity(tokens: np.ndarray, sizes: np.ndarray, differing: np.ndarray, least: int) -> list[bytes]:
+    """The parities of each collection on four bits or more for each of the ``differing`` tokens that
+    similar ones may have, and on ``64 * least`` bits at least.  With fewer bits than twice that many
+    tokens, collections without any common token would not stand out.
+
+    The number of bits doubles from step to step, for ``least_differing``.
+    """
+    doublings = np.ceil(np.log2(np.maximum(differing / (16 * least), 1))).astype("i8")
+    longs = least << doublings
+    found, ends = parity_bits(tokens, sizes, longs), np.cumsum(longs)
+    return [found[end - n:end].tobytes() for end, n in zip(ends, longs)]
+
+
+def least_differing(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    """In how many tokens the collections of each pair of ``sized_parity`` differ at least."""
+    lengths = np.array([[len(x) // 8, len(y) // 8] for x, y in zip(a, b)], "i8").reshape(-1, 2)
+    found = np.zeros(len(lengths), "i8")
+    for both in np.unique(lengths, axis=0):
+        at, common = np.flatnonzero((lengths == both).all(1)), both.min()
+        # Parities on more bits, folded, are those on fewer.
+        x, y = (np.bitwise_xor.reduce(np.frombuffer(b"".join([bits[i] for i in at]), "u8").reshape(len(at), -1, common), 1)
+                for bits in (a, b))
+        found[at] = np.bitwise_count(x ^ y).sum(1, dtype="i8")
+    return found
+
+
 def part_keys(tokens: np.ndarray, sizes: np.ndarray, differing: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys for collections of which similar ones have up to ``differing`` tokens not in common, with the
     number of the collection of each key, and which collections have a part without tokens."""

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from innsight.llm.jaccard_join import set_keys, shingle_sets, size_classes
+from innsight.llm.near_keys import least_differing, sized_parity
 
 
 def keys(text, percent=90):
@@ -37,3 +40,23 @@ def test_a_common_passage_brings_no_texts_together():
     texts = [f"{passage} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(300)) for _ in range(30)]
     found = [k for text in texts for k in keys(text)]
     assert len(set(found)) > 0.95 * len(found)
+
+
+def test_parities_tell_large_sets_apart():
+    def bits(tokens):
+        size = np.array([len(tokens)])
+        return sized_parity(tokens.astype("u8") * np.uint64(0x9E3779B97F4A7C15), size, 2 * size * 20 / 180, 32)
+
+    for size in (100, 6_000, 9_000, 40_000):
+        own, similar, other = np.arange(size), np.arange(size // 10, size + size // 12), np.arange(size, 2 * size)
+        near, far = least_differing(bits(own) * 2, bits(similar) + bits(other))
+        assert near <= size // 10 + size // 12
+        assert far > 2 * size * 20 / 180
+
+
+def test_parities_on_different_numbers_of_bits_compare():
+    size = np.array([9_000, 9_300])
+    tokens = np.concatenate([np.arange(9_000), np.arange(9_300)]).astype("u8") * np.uint64(0x9E3779B97F4A7C15)
+    few, many = sized_parity(tokens, size, np.array([2_000, 2_100]), 32)
+    assert len(few) < len(many)
+    assert 200 < least_differing([few, many], [many, few])[0] <= 300
