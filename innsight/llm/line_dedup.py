@@ -80,34 +80,39 @@ def parities(w: Column) -> Column:
     return xor(F.transform(w, lambda x: F.call_function("shiftleft", one, F.pmod(F.xxhash64(x), F.lit(64)).cast("int"))))
 
 
-def near_repeats(first: DataFrame) -> DataFrame:
-    """``(h1, h2)`` of the distinct lines ``first(at, w, n, h1, h2)`` that are near an earlier one."""
+def near_repeats(first: DataFrame, met: DataFrame) -> DataFrame:
+    """``(h1, h2)`` of the distinct lines ``first(at, w, n, h1, h2)`` that are near an earlier one.
+    ``met(h1, key)`` has the keys that a line shares with another."""
     short = saved(near_short_repeats(first.where(F.col("n") < LONG)))
-    return short.union(near_long_repeats(first.where(may_be_long(F.col("n"))))).distinct()
+    return short.union(near_long_repeats(first.where(may_be_long(F.col("n"))), met)).distinct()
 
 
-def near_long_repeats(first: DataFrame) -> DataFrame:
+def near_long_repeats(first: DataFrame, met: DataFrame) -> DataFrame:
     """``(h1, h2)`` of the lines at most one edit per ``WORDS_PER_EDIT`` words from an earlier one."""
     # Each word as one character, so that the edit distance of strings counts words.
     code = F.transform("w", lambda x: F.lpad(F.hex(F.pmod(F.xxhash64(x), F.lit(1 << 20)) + (1 << 16)), 8, "0"))
-    coded = first.select("at", F.decode(F.unhex(F.array_join(code, "")), "UTF-32").alias("code"))
-    keys = saved(first.select("at", "n", parities(F.col("w")).alias("bits"), F.explode(run_keys(F.col("w"))).alias("key")))
+    code = F.decode(F.unhex(F.array_join(code, "")), "UTF-32").alias("code")
+    keys = saved(first.select("h1", "at", "n", parities(F.col("w")).alias("bits")).join(met, "h1").drop("h1"))
     k = F.floor(F.greatest("n", "m") / WORDS_PER_EDIT).cast("int")
 
     def near(pairs: DataFrame) -> DataFrame:
         # Lines that share a passage and little else are told apart here, before their words are moved.
         pairs = pairs.where((F.col("other") < F.col("at")) & (F.abs(F.col("n") - F.col("m")) <= k))
         pairs = pairs.where(F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= 2 * k)
-        pairs = saved(pairs.select("at", "other", k.alias("k")).distinct()).join(coded, "at")
-        pairs = pairs.join(coded.select(F.col("at").alias("other"), F.col("code").alias("before")), "other")
-        return pairs.where(F.call_function("levenshtein", "code", "before", "k") >= 0).select("at").distinct()
+        pairs = saved(pairs.select("at", "other", k.alias("k")).distinct())
+        ends = pairs.select(F.explode(F.array("at", "other")).alias("at"))
+        coded = saved(only(first, ends).select("at", code))
+        both = pairs.join(coded, "at").join(coded.toDF("other", "before"), "other")
+        found = saved(both.where(F.call_function("levenshtein", "code", "before", "k") >= 0).select("at").distinct())
+        discard(pairs, coded)
+        return found
 
     # Most lines of a large group are near its earliest; only the others are compared with all.
     earliest = keys.groupBy("key").agg(F.min(F.struct("at", "n", "bits")).alias("e")).select("key", "e.*")
     names = ["key", "other", "m", "other_bits"]
-    found = saved(near(keys.join(earliest.toDF(*names), "key")))
+    found = near(keys.join(earliest.toDF(*names), "key"))
     others = keys.select("key", "at", "n", "bits").toDF(*names)
-    rest = saved(near(keys.join(found, "at", "left_anti").join(others, "key")))
+    rest = near(keys.join(sent_if_few(found), "at", "left_anti").join(others, "key"))
     discard(keys)
     return first.join(found.union(rest), "at", "left_semi").select("h1", "h2")
 
@@ -164,11 +169,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     keys = marks.select("h1", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("h1").alias("lo"), F.max("h1").alias("hi")).where("lo <> hi").select("key")
     shared = saved(shared)
-    suspects = saved(keys.join(sent_if_few(shared), "key", "left_semi").select("h1").distinct())
+    met = saved(keys.join(sent_if_few(shared), "key", "left_semi").distinct())
+    suspects = saved(met.select("h1").distinct())
     places = distinct.join(suspects, "h1", "left_semi").select(F.col("first").alias("at"))
     first = saved(only(lines, places).dropDuplicates(["at"]))
-    near = saved(near_repeats(first))
-    discard(first)
+    near = saved(near_repeats(first, met))
+    discard(first, met)
     judged = distinct.join(near.withColumn("near", F.lit(True)), ["h1", "h2"], "left").where("near OR copies > 1")
     repeats = marks.select("at", "h1", "h2").join(judged, ["h1", "h2"]).where("near OR at <> first")
     found = saved(repeats.groupBy("at.doc_id").agg(F.sort_array(F.collect_set("at.line")).alias("lines")))
@@ -187,7 +193,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     """
     work_folder(docs.sparkSession)
     found = repeated_lines(docs.select("doc_id", "text").where("doc_id IS NOT NULL"), min_words)
-    found = found.select(F.col("doc_id").alias("_id"), F.col("lines").alias("_gone"))
+    found = sent_if_few(found).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_gone"))
     lines = F.split("text", "\n")
     edges = F.concat(F.array(F.lit(-1)), "_gone", F.array(F.size(lines)))
     runs = F.transform(
